@@ -72,38 +72,61 @@ def _range_bucket(value: Column, bounds: list) -> Column:
     return F.when(value.isNull(), F.lit(-1)).otherwise(F.size(F.filter(arr, lambda b: b < value)))
 
 
+def _buckets(df: DataFrame, order_cols: list, n: int, by_range: bool) -> Column:
+    if not by_range:
+        return F.pmod(F.xxhash64(*order_cols), F.lit(n))
+    first = order_cols[0]
+    dtype = df.select(first).schema.fields[0].dataType
+    value = F.unix_date(first) if isinstance(dtype, DateType) else first
+    levels = [i / n for i in range(1, n)]
+    row = df.select(F.percentile_approx(value, levels, 10000).alias("q")).first()
+    bounds = sorted(set(row["q"] or [])) if row is not None else []
+    return _range_bucket(value, bounds)
+
+
+def running_total(df: DataFrame, out: str, order: list, weight: Column | None = None,
+                  partition_by: list[str] | None = None, buckets: int | None = None,
+                  by_range: bool = True) -> DataFrame:
+    """Add ``out``: the running sum of ``weight`` (default 1) in ``order``
+    within ``partition_by``, inclusive of the current row.
+
+    Rows are cut into buckets (ranges of the first ordering column, or hashes),
+    summed within each bucket by a window, and shifted by the totals of the
+    buckets before them; the per-bucket totals are the only small side.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = list(partition_by or [])
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    w_col = F.lit(1) if weight is None else weight
+    tagged = (df.withColumn("_bucket", _buckets(df, order_cols, n, by_range).cast("int"))
+              .withColumn("_w", w_col))
+    within = (Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    summed = tagged.withColumn("_run", F.sum("_w").over(within))
+    sizes = tagged.groupBy(*parts, "_bucket").agg(F.sum("_w").alias("_n"))
+    # One row per partition and bucket: the running offsets are a small window.
+    offsets = sizes.select(
+        *parts, "_bucket",
+        F.coalesce(F.sum("_n").over(Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return (summed.join(F.broadcast(offsets), parts + ["_bucket"])
+            .withColumn(out, F.col("_offset") + F.col("_run"))
+            .drop("_bucket", "_w", "_run", "_offset"))
+
+
 def assign_dense_keys(df: DataFrame, key: str, order: list, start: int = 1,
-                      buckets: int | None = None, by_range: bool = True) -> DataFrame:
-    """Add ``key`` numbering rows ``start``, ``start``+1, ... in ``order``.
+                      buckets: int | None = None, by_range: bool = True,
+                      partition_by: list[str] | None = None) -> DataFrame:
+    """Add ``key`` numbering rows ``start``, ``start``+1, ... in ``order``
+    (restarting within each ``partition_by`` group).
 
     With ``by_range`` the numbers follow ``order`` exactly (the first column
     must be numeric or a date); otherwise any dense numbering is produced,
     bucketed by a hash of the ordering columns. ``order`` must identify rows
     uniquely for the result to be repeatable.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    if by_range:
-        first = order_cols[0]
-        dtype = df.select(first).schema.fields[0].dataType
-        value = F.unix_date(first) if isinstance(dtype, DateType) else first
-        levels = [i / n for i in range(1, n)]
-        row = df.select(F.percentile_approx(value, levels, 10000).alias("q")).first()
-        bounds = sorted(set(row["q"] or [])) if row is not None else []
-        bucket = _range_bucket(value, bounds)
-    else:
-        bucket = F.pmod(F.xxhash64(*order_cols), F.lit(n))
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
-    numbered = tagged.withColumn("_rn", F.row_number().over(within))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: a tiny window for the running offsets is fine here.
-    offsets = sizes.select(
-        "_bucket",
-        (F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).alias("_offset"))
-    out = (numbered.join(F.broadcast(offsets), "_bucket")
-           .withColumn(key, (F.col("_offset") + F.col("_rn") + F.lit(start - 1)).cast("bigint"))
-           .drop("_bucket", "_rn", "_offset"))
+    numbered = running_total(df, "_position", order, None, partition_by, buckets, by_range)
+    out = numbered.withColumn(key, (F.col("_position") + F.lit(start - 1)).cast("bigint")) \
+        .drop("_position")
     return out.select([key] + [c for c in df.columns if c != key])
