@@ -641,3 +641,9 @@ MISSING_VALUE_PROFILE_SQL = with_ctes(FEATURES, "SELECT * FROM (" + "\nUNION ALL
     for c in ["customer_id"] + _NUMERIC + ["gender", "marital_status", "country", "churned"])
     + ") ORDER BY null_count DESC, column_name")
 
+
+WEEKLY_SALES_TOTALS_SQL = with_ctes([SILVER_SALES_CTE, SALES_STATE_CTE], """
+SELECT CAST(date_trunc('week', sls_order_dt) AS DATE) AS week_start, count(*) AS lines,
+       CAST(sum(sls_sales) AS BIGINT) AS sales, CAST(sum(sls_quantity) AS BIGINT) AS quantity,
+       count(DISTINCT sls_ord_num) AS orders
+FROM silver_sales_state WHERE sls_order_dt IS NOT NULL GROUP BY 1""")
