@@ -14,7 +14,7 @@ import datetime as dt
 import uuid
 import warnings
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import cleanse, merge, quality, star
@@ -74,10 +74,10 @@ def latest_load_status(log: DataFrame) -> DataFrame:
 
 def _write_counted(store: TableStore, layer: str, name: str, df: DataFrame,
                    partition_by=None) -> int:
-    """Replace a table and return its row count, observed during the write."""
-    obs = Observation(f"{layer}_{name}_{uuid.uuid4().hex[:6]}")
-    store.replace(layer, name, df.observe(obs, F.count(F.lit(1)).alias("rows")), partition_by)
-    return int(obs.get["rows"])
+    """Replace a table and return its committed row count (from the Parquet
+    footers of the new version, so the data is not scanned again)."""
+    path = store.replace(layer, name, df, partition_by)
+    return store.spark.read.parquet(path).count()
 
 
 def load_bronze(spark: SparkSession, folder: str, store: TableStore, log: LoadLog) -> DataFrame:
