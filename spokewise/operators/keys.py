@@ -1,9 +1,8 @@
 """Row selection per key and dense surrogate keys, without single-partition steps.
 
-``first_per_key`` keeps one row per key with ``min_by`` over an ordering
-struct: a hash aggregate with map-side partial aggregation, so a key that holds
-a third of all rows is reduced on every executor before the shuffle instead of
-being sorted inside one task.
+``first_per_key`` keeps one row per key with ``row_number() = 1``, which Spark
+plans with a partial per-key limit before the shuffle, so a key that holds a
+third of all rows is reduced on every executor instead of inside one task.
 
 ``assign_dense_keys`` numbers rows 1..N without a global window: rows are cut
 into buckets (ranges of the first ordering column, or hashes when any order
@@ -48,20 +47,31 @@ def ordering_struct(df: DataFrame, order: list) -> Column:
     return F.struct(*fields)
 
 
-def first_per_key(df: DataFrame, keys: list, order: list, keep_null_keys: bool = True) -> DataFrame:
-    """One row per key: the first by ``order`` (NULLs last), as a partial aggregate.
+def _sort_columns(df: DataFrame, order: list) -> list[Column]:
+    cols = []
+    for item in order:
+        name, direction = (item, "asc") if not isinstance(item, tuple) else item
+        c = F.col(name) if isinstance(name, str) else name
+        cols.append(c.desc_nulls_last() if direction == "desc" else c.asc_nulls_last())
+    return cols
+
+
+def first_per_key(df: DataFrame, keys: list, order: list) -> DataFrame:
+    """One row per key: the first by ``order`` (NULLs last).
 
     Columns not named in ``order`` break remaining ties in their table order,
-    so the choice never depends on partitioning.
+    so the choice never depends on partitioning. Written as ``row_number() = 1``,
+    which Spark plans with a partial group limit before the shuffle: each map
+    task forwards at most one row per key, so a key holding a third of all rows
+    is already reduced before it reaches a single task.
     """
     cols = df.columns
     named = {o if isinstance(o, str) else o[0] for o in order}
     full_order = list(order) + [c for c in cols if c not in named]
     key_exprs = [F.col(k) if isinstance(k, str) else k for k in keys]
-    picked = (df.groupBy(*key_exprs)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in cols]),
-                            ordering_struct(df, full_order)).alias("_row")))
-    return picked.select([F.col("_row")[c].alias(c) for c in cols])
+    w = Window.partitionBy(*key_exprs).orderBy(*_sort_columns(df, full_order))
+    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1) \
+        .drop("_first")
 
 
 def _range_bucket(value: Column, bounds: list) -> Column:

@@ -101,18 +101,26 @@ def latest_line_state(cleansed: DataFrame, key: list, batch_col: str = "dwh_batc
     in ascending order of its columns). ``rows_updates`` counts later batches
     whose row differed from the state before them in the ``compare`` columns.
     The result equals applying the batches one by one as upserts.
+
+    All three windows share the partitioning by line key, so the plan has a
+    single shuffle and a single sort.
     """
     cols = [c for c in cleansed.columns if c != extracted_col]
     compare = compare or [c for c in cols if c != batch_col]
-    keyed = cleansed.select(*[k.alias(f"_k{i}") for i, k in enumerate(key)], *cleansed.columns)
     knames = [f"_k{i}" for i in range(len(key))]
-    per_batch = first_per_key(keyed, knames + [batch_col], [(extracted_col, "desc")])
-    w = Window.partitionBy(*knames).orderBy(batch_col)
+    keyed = cleansed.select(*[k.alias(n) for k, n in zip(key, knames)], *cleansed.columns)
+    within_batch = Window.partitionBy(*knames, batch_col).orderBy(
+        F.col(extracted_col).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in cols])
+    per_batch = keyed.withColumn("_pick", F.row_number().over(within_batch)) \
+        .where(F.col("_pick") == 1)
+    by_batch = Window.partitionBy(*knames).orderBy(batch_col)
     row = F.struct(*[F.col(c) for c in compare])
-    prev = F.lag(row).over(w)
-    flagged = per_batch.withColumn(
-        "_changed", F.when(prev.isNotNull() & ~row.eqNullSafe(prev), 1).otherwise(0))
-    state = flagged.groupBy(*knames).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(batch_col)).alias("_row"),
-        F.sum("_changed").cast("int").alias("rows_updates"))
-    return state.select(*[F.col("_row")[c].alias(c) for c in cols], "rows_updates")
+    prev = F.lag(row).over(by_batch)
+    changed = F.when(prev.isNotNull() & ~row.eqNullSafe(prev), 1).otherwise(0)
+    whole_key = Window.partitionBy(*knames)
+    newest = Window.partitionBy(*knames).orderBy(F.col(batch_col).desc())
+    flagged = per_batch.withColumn("_changed", changed)
+    state = (flagged.withColumn("rows_updates", F.sum("_changed").over(whole_key).cast("int"))
+             .withColumn("_last", F.row_number().over(newest))
+             .where(F.col("_last") == 1))
+    return state.select(*cols, "rows_updates")

@@ -2,8 +2,8 @@
 
 ``Layers`` is the composition every job starts from: each property is one
 Spark plan over the extracts of ``folder``. Dimensions and the fact are cut
-from their lineage with a reliable checkpoint in the shared folder the first
-time they are used, so the many reports and features built on the star read
+from their lineage as Parquet tables in the shared folder the first time they
+are used, so the many reports and features built on the star read
 a materialised table instead of re-running the cleansing and key assignment.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import cleanse, features, merge, star
-from spokewise.session import checkpoint_root, run_date, run_timestamp
+from spokewise.session import run_date, run_timestamp, scratch_path
 from spokewise.sources.extracts import read_extract
 
 
@@ -53,10 +53,14 @@ class Layers:
         return read_extract(self.spark, self.folder, name)
 
     def _cut(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` as Parquet in the shared folder and read it back:
+        later plans start from the files (with pruning and pushdown) instead of
+        recomputing the lineage, and a lost executor only re-reads files."""
         if not self.materialize:
             return df
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        path = scratch_path(self.spark, "layer")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # -- silver ---------------------------------------------------------
     @cached_property
