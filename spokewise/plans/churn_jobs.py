@@ -11,72 +11,72 @@ from spokewise.plans.layers import Layers
 
 
 def churn_snapshot(spark: SparkSession, folder: str, window_days: int = 365) -> DataFrame:
-    layers = Layers(spark, folder, window_days=window_days)
+    layers = Layers.of(spark, folder, window_days=window_days)
     return features.snapshot_frame(spark, layers.snapshot)
 
 
 def churn_training_set(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).training_set
+    return Layers.of(spark, folder).training_set
 
 
 def churn_scoring_set(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).scoring_set
+    return Layers.of(spark, folder).scoring_set
 
 
 def reorder_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).reorder_gaps
+    return Layers.of(spark, folder).reorder_gaps
 
 
 def reorder_gap_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return features.gap_percentiles(Layers(spark, folder).reorder_gaps)
+    return features.gap_percentiles(Layers.of(spark, folder).reorder_gaps)
 
 
 def approx_reorder_gap_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return features.approx_gap_percentiles(Layers(spark, folder).reorder_gaps)
+    return features.approx_gap_percentiles(Layers.of(spark, folder).reorder_gaps)
 
 
 def order_history_span(spark: SparkSession, folder: str) -> DataFrame:
-    return features.history_span(Layers(spark, folder).fact_sales)
+    return features.history_span(Layers.of(spark, folder).fact_sales)
 
 
 def churn_class_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return features.class_balance(Layers(spark, folder).training_set)
+    return features.class_balance(Layers.of(spark, folder).training_set)
 
 
 def churn_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and churn rate per country of the training set, largest first."""
-    return features.churn_rate_by(Layers(spark, folder).training_set, "country")
+    return features.churn_rate_by(Layers.of(spark, folder).training_set, "country")
 
 
 # -- training-set profiles -------------------------------------------------
 
 def feature_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.describe_numeric(Layers(spark, folder).training_set, NUMERIC_FEATURES + [LABEL])
+    return profile.describe_numeric(Layers.of(spark, folder).training_set, NUMERIC_FEATURES + [LABEL])
 
 
 def feature_categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.describe_categorical(Layers(spark, folder).training_set, CATEGORICAL_FEATURES)
+    return profile.describe_categorical(Layers.of(spark, folder).training_set, CATEGORICAL_FEATURES)
 
 
 def feature_histograms(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
-    return profile.histogram(Layers(spark, folder).training_set, NUMERIC_FEATURES, bins)
+    return profile.histogram(Layers.of(spark, folder).training_set, NUMERIC_FEATURES, bins)
 
 
 def feature_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.box_stats(Layers(spark, folder).training_set, NUMERIC_FEATURES, LABEL)
+    return profile.box_stats(Layers.of(spark, folder).training_set, NUMERIC_FEATURES, LABEL)
 
 
 def feature_means_by_label(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.mean_by_label(Layers(spark, folder).training_set, NUMERIC_FEATURES, LABEL)
+    return profile.mean_by_label(Layers.of(spark, folder).training_set, NUMERIC_FEATURES, LABEL)
 
 
 def churn_crosstab(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.crosstab_pct(Layers(spark, folder).training_set,
+    return profile.crosstab_pct(Layers.of(spark, folder).training_set,
                                 ["gender", "marital_status"], LABEL)
 
 
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.correlation_matrix(Layers(spark, folder).training_set, NUMERIC_FEATURES + [LABEL])
+    return profile.correlation_matrix(Layers.of(spark, folder).training_set, NUMERIC_FEATURES + [LABEL])
 
 
 def label_correlations(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,16 +84,16 @@ def label_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_range_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.range_checks(Layers(spark, folder).training_set)
+    return profile.range_checks(Layers.of(spark, folder).training_set)
 
 
 def training_set_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.dataset_summary(Layers(spark, folder).training_set, LABEL)
+    return profile.dataset_summary(Layers.of(spark, folder).training_set, LABEL)
 
 
 def country_value_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.value_counts(Layers(spark, folder).training_set, "country", top=10)
+    return profile.value_counts(Layers.of(spark, folder).training_set, "country", top=10)
 
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.missing_profile(Layers(spark, folder).training_set)
+    return profile.missing_profile(Layers.of(spark, folder).training_set)

@@ -20,6 +20,21 @@ from spokewise.session import run_date, run_timestamp, scratch_path
 from spokewise.sources.extracts import read_extract
 
 
+def _delivery_fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Names, sizes and modification times of the files under ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ()
+    files = fs.listFiles(path, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def sales_line_key():
     """The order-line key: order number and upper-cased product number."""
     return [F.col("sls_ord_num"), F.upper(F.col("sls_prd_key"))]
@@ -30,8 +45,24 @@ class Layers:
 
     ``as_of`` is the run date (future birth dates are dropped against it) and
     ``run_ts`` the one timestamp stamped on every row of the run.
+
+    ``Layers.of`` returns one shared instance per session, folder and run date
+    while the extract files are unchanged, so a series of jobs on one delivery
+    builds and materialises the star once.
     """
 
+    _shared: dict = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, **options) -> "Layers":
+        key = (id(spark), folder.rstrip("/"), run_date(), tuple(sorted(options.items())),
+               _delivery_fingerprint(spark, folder))
+        layers = cls._shared.get(key)
+        if layers is None:
+            layers = cls(spark, folder, **options)
+            cls._shared[key] = layers
+        return layers
+
     def __init__(self, spark: SparkSession, folder: str, as_of: dt.date | None = None,
                  run_ts: dt.datetime | None = None, calendar_start=star.CALENDAR_START,
                  calendar_end=star.CALENDAR_END, window_days: int = 365,

@@ -9,65 +9,65 @@ from spokewise.plans.layers import Layers
 
 
 def headline_sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return measures.headline_kpis(layers.fact_sales, layers.dim_customers)
 
 
 def average_customer_age(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.average_age(Layers(spark, folder).scoring_set)
+    return measures.average_age(Layers.of(spark, folder).scoring_set)
 
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.customers_by_country(Layers(spark, folder).dim_customers)
+    return measures.customers_by_country(Layers.of(spark, folder).dim_customers)
 
 
 def customer_demographics_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.demographics_mix(Layers(spark, folder).dim_customers)
+    return measures.demographics_mix(Layers.of(spark, folder).dim_customers)
 
 
 def new_customers_by_period(spark: SparkSession, folder: str, grain: str = "month") -> DataFrame:
-    return measures.new_customers(Layers(spark, folder).dim_customers, grain)
+    return measures.new_customers(Layers.of(spark, folder).dim_customers, grain)
 
 
 def customer_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.customer_growth(Layers(spark, folder).dim_customers)
+    return measures.customer_growth(Layers.of(spark, folder).dim_customers)
 
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.repeat_purchase_rate(Layers(spark, folder).fact_sales)
+    return measures.repeat_purchase_rate(Layers.of(spark, folder).fact_sales)
 
 
 def purchase_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.purchase_behavior(Layers(spark, folder).fact_sales)
+    return measures.purchase_behavior(Layers.of(spark, folder).fact_sales)
 
 
 def orders_by_date_role(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return measures.orders_by_date_role(layers.fact_sales, layers.dim_dates)
 
 
 def sales_by_product_level(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return measures.sales_by_product_level(layers.fact_sales, layers.dim_products)
 
 
 def top_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return measures.top_products(layers.fact_sales, layers.dim_products, n)
 
 
 def products_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.products_per_category(Layers(spark, folder).dim_products)
+    return measures.products_per_category(Layers.of(spark, folder).dim_products)
 
 
 def sales_by_customer_attribute(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return measures.sales_by_customer_attribute(layers.fact_sales, layers.dim_customers)
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.monthly_sales_trend(Layers(spark, folder).fact_sales)
+    return measures.monthly_sales_trend(Layers.of(spark, folder).fact_sales)
 
 
 def sales_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.sales_year_over_year(Layers(spark, folder).fact_sales)
+    return measures.sales_year_over_year(Layers.of(spark, folder).fact_sales)

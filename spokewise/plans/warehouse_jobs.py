@@ -23,55 +23,55 @@ SALES_OUTPUT = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sl
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     """One current, cleansed record per customer id."""
-    return Layers(spark, folder).silver_customers
+    return Layers.of(spark, folder).silver_customers
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
     """Every product version with split key, default cost, decoded line and rebuilt end date."""
-    return Layers(spark, folder).silver_products
+    return Layers.of(spark, folder).silver_products
 
 
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered order line, cleansed (full reload)."""
-    return Layers(spark, folder).silver_sales.select(SALES_OUTPUT)
+    return Layers.of(spark, folder).silver_sales.select(SALES_OUTPUT)
 
 
 def silver_demographics(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).silver_demographics.select("cid", "bdate", "gen")
+    return Layers.of(spark, folder).silver_demographics.select("cid", "bdate", "gen")
 
 
 def silver_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).silver_locations.select("cid", "cntry")
+    return Layers.of(spark, folder).silver_locations.select("cid", "cntry")
 
 
 def silver_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).silver_categories.select("id", "cat", "subcat", "maintenance")
+    return Layers.of(spark, folder).silver_categories.select("id", "cat", "subcat", "maintenance")
 
 
 def silver_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Latest state of every order line after the weekly extracts, with update counts."""
-    return Layers(spark, folder).silver_sales_state
+    return Layers.of(spark, folder).silver_sales_state
 
 
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).dim_customers
+    return Layers.of(spark, folder).dim_customers
 
 
 def gold_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).dim_products
+    return Layers.of(spark, folder).dim_products
 
 
 def gold_dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).dim_dates
+    return Layers.of(spark, folder).dim_dates
 
 
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).fact_sales
+    return Layers.of(spark, folder).fact_sales
 
 
 def gold_star_views(spark: SparkSession, folder: str) -> DataFrame:
     """The view form of the star, registered for SQL clients; returns the fact view."""
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     publish_star_views(layers)
     return layers.fact_sales_view
 
@@ -90,24 +90,24 @@ def publish_star_views(layers: Layers) -> None:
 
 def gold_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per declared key constraint of the gold tables."""
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return quality.constraint_report(layers.dim_customers, layers.dim_products, layers.fact_sales)
 
 
 # -- quality checks ---------------------------------------------------------
 
 def dq_customer_checks(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return quality.customer_checks(layers.dim_customers, layers.as_of) \
         .select(quality.RESULT_COLUMNS)
 
 
 def dq_product_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.product_checks(Layers(spark, folder).dim_products).select(quality.RESULT_COLUMNS)
+    return quality.product_checks(Layers.of(spark, folder).dim_products).select(quality.RESULT_COLUMNS)
 
 
 def dq_fact_checks(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return quality.fact_checks(layers.fact_sales, layers.dim_customers, layers.dim_products) \
         .select(quality.RESULT_COLUMNS)
 
@@ -115,7 +115,7 @@ def dq_fact_checks(spark: SparkSession, folder: str) -> DataFrame:
 def dq_check_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """All nineteen checks as one run (not yet appended; see ``warehouse``)."""
     import uuid
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     out = quality.run_checks(layers.dim_customers, layers.dim_products, layers.fact_sales,
                              layers.as_of, run_id or str(uuid.uuid4()), layers.run_ts)
     return out.select("run_id", "layer", "table_name", "check_name", "check_category",
@@ -125,38 +125,38 @@ def dq_check_run(spark: SparkSession, folder: str, run_id: str | None = None) ->
 # -- validation probes ------------------------------------------------------
 
 def gender_resolution_preview(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return quality.resolution_preview(layers.silver_customers, layers.silver_demographics)
 
 
 def join_fanout_keys(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return quality.join_fanout(layers.silver_customers,
                                {"demographics": layers.silver_demographics,
                                 "locations": layers.silver_locations})
 
 
 def unmatched_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     return quality.unmatched_rows(layers.fact_sales, {
         "customers": (layers.dim_customers, "customer_key"),
         "products": (layers.dim_products, "product_key")})
 
 
 def orders_with_many_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.multi_valued(Layers(spark, folder).fact_sales, "order_number",
+    return quality.multi_valued(Layers.of(spark, folder).fact_sales, "order_number",
                                 "customer_key", "customers")
 
 
 def orders_with_many_products(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.multi_valued(Layers(spark, folder).fact_sales, "order_number",
+    return quality.multi_valued(Layers.of(spark, folder).fact_sales, "order_number",
                                 "product_key", "products")
 
 
 # -- source profiling -------------------------------------------------------
 
 def source_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     names = ["crm_cust_info", "crm_prd_info", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
     parts = [profile.duplicate_keys(layers.extract(n), SOURCE_KEYS[n][0], n) for n in names]
     return reduce(DataFrame.unionByName, parts).orderBy(
@@ -164,22 +164,22 @@ def source_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_key_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.rows_with_duplicate_key(Layers(spark, folder).extract("crm_cust_info"),
+    return profile.rows_with_duplicate_key(Layers.of(spark, folder).extract("crm_cust_info"),
                                            "cst_id")
 
 
 def null_key_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.null_key_rows(Layers(spark, folder).extract("crm_cust_info"), "cst_id")
+    return profile.null_key_rows(Layers.of(spark, folder).extract("crm_cust_info"), "cst_id")
 
 
 def whitespace_profile(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     parts = [profile.whitespace_profile(layers.extract(n), n) for n in SOURCE_SCHEMAS]
     return reduce(DataFrame.unionByName, parts)
 
 
 def source_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers.of(spark, folder)
     parts = [profile.duplicate_counts(layers.extract(n), n, SOURCE_KEYS[n]) for n in SOURCE_SCHEMAS]
     return reduce(DataFrame.unionByName, parts)
 
@@ -190,7 +190,7 @@ def sales_extract_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     A line is re-sent when its key appeared in an earlier extract: the first
     extract of every key comes from one grouped aggregate, joined back on the key.
     """
-    raw = Layers(spark, folder).extract("crm_sales_details")
+    raw = Layers.of(spark, folder).extract("crm_sales_details")
     lines = raw.select(
         "dwh_batch_id",
         fx.parse_int_date("sls_order_dt").alias("order_date"),
