@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from spokewise.operators.keys import assign_dense_keys, running_total
+from spokewise.operators.stats import exact_percentiles
 
 TRAIN, TEST = "train", "test"
 FEATURES_COL = "features"
@@ -289,9 +290,12 @@ LOW, MEDIUM, HIGH = "Low", "Medium", "High"
 
 def quantile_tiers(df: DataFrame, score: str, levels=(0.7, 0.9), out: str = "risk_tier") -> DataFrame:
     """Low up to and including the first percentile, Medium up to the second,
-    else High; interpolated percentiles of all non-NULL scores, ties share a tier."""
-    row = df.agg(F.percentile(F.col(score).cast("double"), list(levels)).alias("q")).first()
-    cuts = row["q"] if row is not None and row["q"] is not None else [None, None]
+    else High; interpolated percentiles of all non-NULL scores, ties share a tier.
+
+    The cuts are exact and computed with a distributed ranking, so scoring
+    any number of customers never gathers the scores in one task.
+    """
+    cuts = exact_percentiles(df, score, list(levels))
     s = F.col(score)
     tier = (F.when(s.isNull(), F.lit(None).cast("string"))
             .when(s <= F.lit(cuts[0]), LOW).when(s <= F.lit(cuts[1]), MEDIUM).otherwise(HIGH))

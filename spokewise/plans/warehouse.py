@@ -43,17 +43,27 @@ def _now() -> dt.datetime:
 
 
 class LoadLog:
-    """Append-only record of every table load: status, counts, times, error."""
+    """Append-only record of every table load: status, counts, times, error.
+
+    Rows of one stage are buffered and appended together when the stage ends
+    (or fails), so the log costs one small write per stage.
+    """
 
     def __init__(self, store: TableStore, run_id: str):
         self.store = store
         self.run_id = run_id
+        self._rows: list[tuple] = []
 
     def record(self, table: str, layer: str, status: str, inserted: int | None,
                updated: int | None, started: dt.datetime, error: str | None = None) -> None:
-        row = [(self.run_id, table, layer, status, inserted, updated, error, started, _now())]
-        self.store.append("meta", "load_log",
-                          self.store.spark.createDataFrame(row, LOG_SCHEMA))
+        self._rows.append((self.run_id, table, layer, status, inserted, updated, error, started,
+                           _now()))
+
+    def flush(self) -> None:
+        if self._rows:
+            self.store.append("meta", "load_log",
+                              self.store.spark.createDataFrame(self._rows, LOG_SCHEMA))
+            self._rows = []
 
 
 def latest_load_status(log: DataFrame) -> DataFrame:
@@ -103,7 +113,11 @@ def bronze_ingest(spark: SparkSession, folder: str, target: str | None = None) -
     checkpoint folder.
     """
     store = TableStore(spark, target or scratch_path(spark, "warehouse"))
-    return load_bronze(spark, folder, store, LoadLog(store, str(uuid.uuid4())))
+    log = LoadLog(store, str(uuid.uuid4()))
+    try:
+        return load_bronze(spark, folder, store, log)
+    finally:
+        log.flush()
 
 
 def _silver_sources(layers: Layers) -> dict[str, DataFrame]:
@@ -233,8 +247,8 @@ def upsert_fact(current: DataFrame | None, lines: DataFrame, run_ts) -> DataFram
 
 def _publish(store: TableStore, layers: Layers, name: str, df: DataFrame, log: LoadLog,
              partition_by=None) -> tuple:
+    """Write an already materialised table as the next version and log its counts."""
     started = _now()
-    df = layers._cut(df)
     counts = {r["action"]: r["count"] for r in df.groupBy("action").count().collect()}
     rows = _write_counted(store, "gold", name, df.drop("action"), partition_by)
     log.record(name, "gold", "SUCCESS", counts.get(merge.INSERT, 0), counts.get(merge.UPDATE, 0),
@@ -269,6 +283,7 @@ def load_gold(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
     written.append(_publish(store, layers, "dim_customers", customers, log))
     written.append(_publish(store, layers, "dim_products", products, log))
     fact_out = fact.withColumn("order_year", F.floor(F.col("order_date_key") / 10000).cast("int"))
+    # The fact is stored by order year, so readers filtering on a year prune files.
     written.append(_publish(store, layers, "fact_sales", fact_out, log, ["order_year"]))
     return written
 
@@ -319,14 +334,17 @@ def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=No
             continue
         if stage == fail_at:
             raise RuntimeError(f"refresh stopped before stage {stage}")
-        if stage == "bronze":
-            load_bronze(spark, folder, store, log)
-        elif stage == "silver":
-            load_silver(layers, store, log)
-        elif stage == "gold":
-            load_gold(layers, store, log)
-        elif stage == "quality":
-            run_quality(layers, store, str(uuid.uuid4()))
+        try:
+            if stage == "bronze":
+                load_bronze(spark, folder, store, log)
+            elif stage == "silver":
+                load_silver(layers, store, log)
+            elif stage == "gold":
+                load_gold(layers, store, log)
+            elif stage == "quality":
+                run_quality(layers, store, str(uuid.uuid4()))
+        finally:
+            log.flush()
         store.append("meta", "refresh_stages", spark.createDataFrame(
             [(refresh_id, stage, "DONE", _now())], STAGE_SCHEMA))
     _publish_views(store)

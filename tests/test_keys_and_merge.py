@@ -75,3 +75,16 @@ def test_duplicate_groups_and_surplus(spark):
     assert quality.duplicate_groups(df, ["k"]).first()[0] == 2
     counts = profile.duplicate_counts(df, "t", ["k"]).first()
     assert (counts.rows, counts.surplus_rows, counts.surplus_keys) == (6, 3, 2)
+
+
+def test_exact_percentiles_match_interpolation(spark):
+    from spokewise.operators.stats import exact_percentiles
+    vals = [10, 20, 40, 100]
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "g int")
+    got = exact_percentiles(df, "g", [0.5, 0.9])
+    assert abs(got[0] - 30.0) < 1e-9 and abs(got[1] - 82.0) < 1e-9
+    rows = [((i * 37) % 101 / 7.0,) for i in range(1000)]
+    big = spark.createDataFrame(rows, "x double")
+    got = exact_percentiles(big, "x", [0.0, 0.3, 0.7, 1.0])
+    ref = big.agg(F.percentile("x", [0.0, 0.3, 0.7, 1.0])).first()[0]
+    assert all(abs(a - b) < 1e-9 for a, b in zip(got, ref))
