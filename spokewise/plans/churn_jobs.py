@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokewise.operators import features, profile
 from spokewise.operators.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES

@@ -647,3 +647,45 @@ SELECT CAST(date_trunc('week', sls_order_dt) AS DATE) AS week_start, count(*) AS
        CAST(sum(sls_sales) AS BIGINT) AS sales, CAST(sum(sls_quantity) AS BIGINT) AS quantity,
        count(DISTINCT sls_ord_num) AS orders
 FROM silver_sales_state WHERE sls_order_dt IS NOT NULL GROUP BY 1""")
+
+_LONG_NUMERIC = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, churned, CAST({c} AS DOUBLE) AS value FROM training "
+    f"WHERE {c} IS NOT NULL" for c in _NUMERIC)
+
+FEATURE_HISTOGRAMS_SQL = with_ctes(FEATURES + [
+    f"long AS ({_LONG_NUMERIC})",
+    "bounds AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM long GROUP BY feature)",
+    """binned AS (
+  SELECT l.feature, CASE WHEN b.hi = b.lo THEN 1
+         ELSE least(CAST(floor((l.value - b.lo) / ((b.hi - b.lo) / 30)) AS INTEGER) + 1, 30) END
+         AS bin
+  FROM long l JOIN bounds b USING (feature))"""], """
+SELECT b.feature, CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * ((b.hi - b.lo) / 30) AS lower,
+       CASE WHEN g.bin = 30 THEN b.hi ELSE b.lo + g.bin * ((b.hi - b.lo) / 30) END AS upper,
+       (SELECT count(*) FROM binned x WHERE x.feature = b.feature AND x.bin = g.bin) AS count
+FROM bounds b, range(1, 31) g(bin)""")
+
+FEATURE_BOX_STATS_SQL = with_ctes(FEATURES + [
+    f"long AS ({_LONG_NUMERIC})",
+    """q AS (SELECT feature, churned, quantile_cont(value, 0.25) AS q1,
+                  quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+           FROM long GROUP BY feature, churned)"""], """
+SELECT q.feature, q.churned, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       min(l.value) FILTER (WHERE l.value >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(l.value) FILTER (WHERE l.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE l.value < q.q1 - 1.5 * (q.q3 - q.q1)
+                          OR l.value > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN long l USING (feature, churned)
+GROUP BY q.feature, q.churned, q.q1, q.median, q.q3""")
+
+_CORR = _NUMERIC + ["churned"]
+FEATURE_CORRELATIONS_SQL = with_ctes(FEATURES, "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS x, '{b}' AS y, CASE WHEN count({a}::DOUBLE * {b}::DOUBLE) >= 2 "
+    f"AND stddev_samp(CASE WHEN {b} IS NOT NULL THEN {a}::DOUBLE END) > 0 "
+    f"AND stddev_samp(CASE WHEN {a} IS NOT NULL THEN {b}::DOUBLE END) > 0 "
+    f"THEN corr({a}::DOUBLE, {b}::DOUBLE) END AS r FROM training"
+    for a in _CORR for b in _CORR))
+
+LABEL_CORRELATIONS_SQL = with_ctes(FEATURES, "SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS feature, corr({a}::DOUBLE, churned::DOUBLE) AS r FROM training"
+    for a in _NUMERIC) + ") ORDER BY abs(r) DESC NULLS LAST, feature")

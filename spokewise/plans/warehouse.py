@@ -17,8 +17,8 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.operators import cleanse, merge, quality, star
-from spokewise.plans.layers import Layers, sales_line_key
+from spokewise.operators import merge, quality, star
+from spokewise.plans.layers import Layers
 from spokewise.session import run_timestamp, scratch_path
 from spokewise.sources.extracts import read_extract
 from spokewise.sources.schemas import SOURCE_SCHEMAS
@@ -317,6 +317,16 @@ def _publish_views(store: TableStore) -> None:
 STAGES = ["bronze", "silver", "gold", "quality"]
 
 
+def init_warehouse(spark: SparkSession, store: TableStore) -> None:
+    """Create the bronze tables (empty, with their declared types) and the
+    calendar when absent, so readers find every layer before the first load."""
+    for name, schema in SOURCE_SCHEMAS.items():
+        if not store.exists("bronze", name):
+            store.replace("bronze", name, spark.createDataFrame([], schema))
+    if not store.exists("gold", "dim_dates"):
+        store.replace("gold", "dim_dates", star.dim_dates(spark))
+
+
 def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=None,
             fail_at: str | None = None) -> DataFrame:
     """Run bronze, silver, gold and quality in order; resume an unfinished refresh.
@@ -325,6 +335,7 @@ def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=No
     ``fail_at`` names a stage to stop before, for exercising restarts.
     """
     store = TableStore(spark, target)
+    init_warehouse(spark, store)
     layers = Layers(spark, folder, as_of=as_of, run_ts=run_ts or run_timestamp())
     refresh_id, done = _resume_point(store)
     log = LoadLog(store, refresh_id)

@@ -7,6 +7,7 @@ writing loaders in :mod:`spokewise.plans.warehouse` use the same plans.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,7 +115,6 @@ def dq_fact_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_check_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """All nineteen checks as one run (not yet appended; see ``warehouse``)."""
-    import uuid
     layers = Layers.of(spark, folder)
     out = quality.run_checks(layers.dim_customers, layers.dim_products, layers.fact_sales,
                              layers.as_of, run_id or str(uuid.uuid4()), layers.run_ts)

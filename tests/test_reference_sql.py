@@ -3,8 +3,6 @@ and plan checks: no Python evaluation, filters and pruning at the scan."""
 
 import datetime as dt
 import decimal
-import math
-import os
 
 import duckdb
 import pytest
