@@ -61,6 +61,11 @@ def feature_histograms(spark: SparkSession, folder: str, bins: int = 30) -> Data
     return profile.histogram(Layers.of(spark, folder).training_set, NUMERIC_FEATURES, bins)
 
 
+def feature_density(spark: SparkSession, folder: str, points: int = 50) -> DataFrame:
+    """Kernel density curve of each numeric feature on an even grid."""
+    return profile.density_curve(Layers.of(spark, folder).training_set, NUMERIC_FEATURES, points)
+
+
 def feature_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return profile.box_stats(Layers.of(spark, folder).training_set, NUMERIC_FEATURES, LABEL)
 

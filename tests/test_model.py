@@ -99,3 +99,11 @@ def test_planted_signal_and_reload(spark, tmp_path):
     # An unseen country encodes as all zeros rather than failing.
     odd = test.limit(1).withColumn("country", F.lit("Atlantis"))
     assert ml.churn_probability(model, odd).count() == 1
+
+
+def test_density_integrates_to_one(spark):
+    from spokewise.operators import profile
+    df = spark.createDataFrame([(float(i % 17),) for i in range(500)], "v double")
+    curve = sorted((r.x, r.density) for r in profile.density_curve(df, ["v"], 200).collect())
+    area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(curve, curve[1:]))
+    assert 0.85 < area < 1.0
