@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from spokewise.operators.keys import assign_dense_keys, running_total
-from spokewise.operators.stats import exact_percentiles
+from spokewise.operators.stats import exact_percentiles, exact_percentiles_by
 
 TRAIN, TEST = "train", "test"
 FEATURES_COL = "features"
@@ -71,12 +71,17 @@ def _sql_literal(v) -> str:
 
 
 def fill_statistics(train: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES):
-    """Training medians (interpolated) of the numeric inputs and modes (ties to
-    the smallest value) of the categorical ones, as one small aggregate."""
-    aggs = [F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in numeric]
-    aggs += [F.mode(F.col(c), True).alias(c) for c in categorical]
-    row = train.agg(*aggs).first()
-    return {c: row[c] for c in list(numeric) + list(categorical)}
+    """Training medians (interpolated, from one distributed ranking of all
+    numeric inputs) and modes (ties to the smallest value) of the categorical
+    ones; only these few values reach the driver."""
+    long = train.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+        for c in numeric])).alias("p")).select("p.*")
+    medians = exact_percentiles_by(long, ["feature"], "value", [0.5])
+    row = train.agg(*[F.mode(F.col(c), True).alias(c) for c in categorical]).first()
+    stats = {c: medians.get((c,), [None])[0] for c in numeric}
+    stats.update({c: row[c] for c in categorical})
+    return stats
 
 
 def preprocessing_stages(train: DataFrame, numeric=NUMERIC_FEATURES,

@@ -40,3 +40,38 @@ def exact_percentiles(df: DataFrame, col: str, levels) -> list[float | None]:
         lo, hi = picked[math.floor(h) + 1], picked[math.ceil(h) + 1]
         out.append(lo + (h - math.floor(h)) * (hi - lo))
     return out
+
+
+def exact_percentiles_by(df: DataFrame, groups: list[str], col: str, levels) -> dict:
+    """Linear-interpolation percentiles of ``col`` within each group.
+
+    One distributed ranking serves every group; only the group sizes and the
+    ranks next to each level reach the driver. Returns
+    ``{group tuple: [value per level]}`` for groups with at least one value.
+    """
+    values = df.select(*groups, F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    sizes = {tuple(r[g] for g in groups): r["_n"]
+             for r in values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).collect()}
+    if not sizes:
+        return {}
+    wanted = []
+    for key, n in sizes.items():
+        for p in levels:
+            h = (n - 1) * p
+            wanted += [key + (math.floor(h) + 1,), key + (math.ceil(h) + 1,)]
+    spark = df.sparkSession
+    schema = values.select(*groups).schema.add("_rank", "long")
+    picks = spark.createDataFrame(sorted(set(wanted), key=str), schema)
+    ranked = assign_dense_keys(values, "_rank", ["v"], partition_by=groups)
+    # One row per group, level and neighbouring rank: a bounded broadcast.
+    got = {tuple(r[g] for g in groups) + (r["_rank"],): r["v"] for r in
+           ranked.join(F.broadcast(picks), groups + ["_rank"]).collect()}
+    out = {}
+    for key, n in sizes.items():
+        vals = []
+        for p in levels:
+            h = (n - 1) * p
+            lo, hi = got[key + (math.floor(h) + 1,)], got[key + (math.ceil(h) + 1,)]
+            vals.append(lo + (h - math.floor(h)) * (hi - lo))
+        out[key] = vals
+    return out
