@@ -15,36 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampType
-
-
-def _orderable(df: DataFrame, c: str | Column, descending: bool) -> Column:
-    expr = F.col(c) if isinstance(c, str) else c
-    if not descending:
-        return expr
-    dtype = df.select(expr).schema.fields[0].dataType
-    if isinstance(dtype, DateType):
-        return -F.unix_date(expr)
-    if isinstance(dtype, TimestampType):
-        return -F.unix_micros(expr)
-    if isinstance(dtype, NumericType):
-        return -expr
-    raise TypeError(f"descending order needs a numeric or date column, got {dtype}")
-
-
-def ordering_struct(df: DataFrame, order: list) -> Column:
-    """A struct that sorts rows by ``order``, NULLs last in every position.
-
-    ``order`` holds column names (ascending) or ``(name, "desc")`` pairs.
-    """
-    fields = []
-    for i, item in enumerate(order):
-        name, direction = (item, "asc") if not isinstance(item, tuple) else item
-        value = _orderable(df, name, direction == "desc")
-        raw = F.col(name) if isinstance(name, str) else name
-        fields.append(raw.isNull().alias(f"n{i}"))
-        fields.append(value.alias(f"v{i}"))
-    return F.struct(*fields)
+from pyspark.sql.types import DateType
 
 
 def _sort_columns(df: DataFrame, order: list) -> list[Column]:
