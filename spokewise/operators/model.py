@@ -8,6 +8,7 @@ and a handful of statistics reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -341,15 +342,20 @@ def fold_metrics(scored: DataFrame, label: str = LABEL, score: str = "probabilit
 
 
 def cross_validate(df: DataFrame, build, weighted: bool, k: int = 5,
-                   label: str = LABEL) -> list[dict]:
-    """One fit per fold on the other folds (preprocessing refitted each time)."""
-    results = []
-    for fold in range(k):
+                   label: str = LABEL, parallelism: int = 5) -> list[dict]:
+    """One fit per fold on the other folds (preprocessing refitted each time).
+
+    Folds are fitted concurrently from a thread pool, as MLlib's own
+    cross-validator does, so the cluster runs several fits' jobs at once.
+    """
+    def one(fold: int) -> dict:
         train = df.where(F.col("fold") != fold)
         test = df.where(F.col("fold") == fold)
         model = fit_pipeline(train, build(), weighted)
-        results.append(fold_metrics(churn_probability(model, test)))
-    return results
+        return fold_metrics(churn_probability(model, test))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(one, range(k)))
 
 
 def summarize_folds(spark, model_name: str, results: list[dict]) -> DataFrame:

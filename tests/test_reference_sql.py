@@ -102,3 +102,12 @@ def test_plans_stay_in_the_jvm_and_prune(spark, small_folder):
     plan = _plan(sales)
     assert "PushedFilters: [IsNotNull(sls_cust_id), EqualTo(sls_cust_id,11000)]" in plan
     assert "ReadSchema: struct<sls_ord_num:string,sls_cust_id:bigint>" in plan
+
+
+@pytest.mark.parametrize("job,sql", [(warehouse_jobs.silver_customers, R.SILVER_CUSTOMERS_SQL),
+                                     (warehouse_jobs.silver_products, R.SILVER_PRODUCTS_SQL)],
+                         ids=["silver_customers", "silver_products"])
+def test_stamped_silver_tables_match(spark, small_folder, duck, job, sql):
+    df = job(spark, small_folder)
+    assert df.select("dwh_create_date").distinct().count() == 1
+    assert _rows(df.drop("dwh_create_date").collect()) == _rows(duck.execute(sql).fetchall())
