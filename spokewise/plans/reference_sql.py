@@ -689,3 +689,13 @@ FEATURE_CORRELATIONS_SQL = with_ctes(FEATURES, "\nUNION ALL\n".join(
 LABEL_CORRELATIONS_SQL = with_ctes(FEATURES, "SELECT * FROM (" + "\nUNION ALL\n".join(
     f"SELECT '{a}' AS feature, corr({a}::DOUBLE, churned::DOUBLE) AS r FROM training"
     for a in _NUMERIC) + ") ORDER BY abs(r) DESC NULLS LAST, feature")
+
+_WHATIF = ["recency_days", "frequency", "monetary", "avg_order_value", "tenure_days", "age",
+           "gender", "marital_status", "country"]
+_REASONS = ([f"CASE WHEN {c} IS NULL THEN 'missing:{c}' END" for c in _WHATIF]
+            + [f"CASE WHEN {c} < 0 THEN 'negative:{c}' END" for c in _WHATIF[:5]]
+            + ["CASE WHEN age < 0 OR age > 120 THEN 'age_out_of_range' END"])
+WHATIF_VALIDATION_SQL = f"""
+SELECT request_id, len(r) = 0 AS valid, r AS reasons FROM (
+  SELECT request_id, list_filter([{', '.join(_REASONS)}], lambda x: x IS NOT NULL) AS r
+  FROM churn_whatif_requests)"""
