@@ -133,6 +133,8 @@ def history_span(fact: DataFrame) -> DataFrame:
 
 
 def class_balance(training: DataFrame, label: str = LABEL) -> DataFrame:
+    """Customers and their share per label value."""
+    # One row per label value: the share is a window over two rows.
     total = F.sum("customers").over(Window.partitionBy())
     return (training.groupBy(label).agg(F.count(F.lit(1)).alias("customers"))
             .select(label, "customers", (100.0 * F.col("customers") / total).alias("pct")))
