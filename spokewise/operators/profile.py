@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from spokewise.operators.stats import exact_percentiles_by
+
 
 def _unpivot_row(row_df: DataFrame, names: list[str], name_col: str, value_cols: dict) -> DataFrame:
     """Explode a one-row aggregate into one row per name.
@@ -79,20 +81,29 @@ def duplicate_counts(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
 # -- training-set profiles ------------------------------------------------
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max."""
+    """Count, mean, sample deviation, min, interpolated quartiles and max.
+
+    Quartiles come from one distributed ranking of all columns (no column is
+    gathered in one task); the other figures from one aggregate.
+    """
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"),
                  F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"hi{i}")]
+                 F.max(x).alias(f"hi{i}")]
     row = df.agg(*aggs)
     out = _unpivot_row(row, cols, "feature", {"count": "n{}", "mean": "m{}", "std": "s{}",
-                                              "min": "lo{}", "q": "q{}", "max": "hi{}"})
-    return out.select("feature", F.col("count").cast("bigint"), "mean",
-                      F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-                      F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
-                      F.col("q")[2].alias("q75"), "max")
+                                              "min": "lo{}", "max": "hi{}"})
+    quart = exact_percentiles_by(_long(df, cols, "double"), ["feature"], "value",
+                                 [0.25, 0.5, 0.75])
+    q = df.sparkSession.createDataFrame(
+        [(c, *quart.get((c,), [None, None, None])) for c in cols],
+        "feature string, q25 double, q50 double, q75 double")
+    # One row per column: a bounded broadcast.
+    return out.join(F.broadcast(q), "feature").select(
+        "feature", F.col("count").cast("bigint"), "mean",
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "q50", "q75", "max")
 
 
 def _long(df: DataFrame, cols: list[str], value_type: str = "string", keep=()) -> DataFrame:
@@ -148,22 +159,27 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
 
 
 def box_stats(df: DataFrame, cols: list[str], by: str) -> DataFrame:
-    """Quartiles, 1.5-IQR whiskers and outlier counts per column and group."""
+    """Quartiles, 1.5-IQR whiskers and outlier counts per column and group.
+
+    Quartiles come from one distributed ranking per (column, group); whiskers
+    and outliers from one pass against the broadcast quartiles.
+    """
     long = _long(df, cols, "double", keep=(by,)).where(F.col("value").isNotNull())
-    quart = long.groupBy("feature", by).agg(
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"))
-    quart = quart.select("feature", by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                         F.col("q")[2].alias("q3"))
-    quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
+    quart = exact_percentiles_by(long, ["feature", by], "value", [0.25, 0.5, 0.75])
+    by_type = df.select(by).schema.fields[0].dataType.simpleString()
+    q = df.sparkSession.createDataFrame(
+        [(f, g, *v) for (f, g), v in quart.items()],
+        f"feature string, {by} {by_type}, q1 double, median double, q3 double")
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
     # One row of quartiles per feature and group: small enough to broadcast.
-    j = long.join(F.broadcast(quart), ["feature", by])
+    j = long.join(F.broadcast(q), ["feature", by])
     extra = j.groupBy("feature", by).agg(
         F.min(F.when(F.col("value") >= lo_f, F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= hi_f, F.col("value"))).alias("upper_whisker"),
         F.count_if((F.col("value") < lo_f) | (F.col("value") > hi_f)).alias("outliers"))
-    return quart.join(extra, ["feature", by]).select(
+    return q.join(extra, ["feature", by]).select(
         "feature", F.col(by).cast("int").alias(by), "q1", "median", "q3", "iqr",
         "lower_whisker", "upper_whisker", F.col("outliers").cast("bigint"))
 
