@@ -82,6 +82,16 @@ def latest_load_status(log: DataFrame) -> DataFrame:
         .alias("duration_seconds"))
 
 
+def _unchanged(store: TableStore, layer: str, name: str, counts: dict | None) -> bool:
+    """True when a merge changed nothing in a table that already exists."""
+    return (counts is not None and store.exists(layer, name)
+            and not counts.get(merge.INSERT, 0) and not counts.get(merge.UPDATE, 0))
+
+
+def _current_count(store: TableStore, layer: str, name: str) -> int:
+    return store.spark.read.parquet(store.current_path(layer, name)).count()
+
+
 def _write_counted(store: TableStore, layer: str, name: str, df: DataFrame,
                    partition_by=None) -> int:
     """Replace a table and return its committed row count (from the Parquet
@@ -172,7 +182,10 @@ def load_silver(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
         m = layers._cut(m)
         c = m.groupBy("action").count().collect()
         counts = {r["action"]: r["count"] for r in c}
-        rows = _write_counted(store, "silver", name, m.drop("action"))
+        # Nothing inserted or updated: the current version stays, no rewrite.
+        rows = (_current_count(store, "silver", name)
+                if _unchanged(store, "silver", name, counts if current[name] is not None else None)
+                else _write_counted(store, "silver", name, m.drop("action")))
         log.record(name, "silver", "SUCCESS", counts.get(merge.INSERT, 0),
                    counts.get(merge.UPDATE, 0), started)
         written.append(("silver", name, rows))
@@ -190,7 +203,10 @@ def load_silver(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
     else:
         out = state.withColumn("dwh_create_date", F.lit(layers.run_ts).cast("timestamp"))
         counts = None
-    rows = _write_counted(store, "silver", "crm_sales_details", out.drop("_pn"))
+    if _unchanged(store, "silver", "crm_sales_details", counts):
+        rows = _current_count(store, "silver", "crm_sales_details")
+    else:
+        rows = _write_counted(store, "silver", "crm_sales_details", out.drop("_pn"))
     inserted = rows if counts is None else counts.get(merge.INSERT, 0)
     log.record("crm_sales_details", "silver", "SUCCESS", inserted,
                0 if counts is None else counts.get(merge.UPDATE, 0), started)
@@ -250,7 +266,9 @@ def _publish(store: TableStore, layers: Layers, name: str, df: DataFrame, log: L
     """Write an already materialised table as the next version and log its counts."""
     started = _now()
     counts = {r["action"]: r["count"] for r in df.groupBy("action").count().collect()}
-    rows = _write_counted(store, "gold", name, df.drop("action"), partition_by)
+    # A table whose merge changed nothing keeps its current version.
+    rows = (_current_count(store, "gold", name) if _unchanged(store, "gold", name, counts)
+            else _write_counted(store, "gold", name, df.drop("action"), partition_by))
     log.record(name, "gold", "SUCCESS", counts.get(merge.INSERT, 0), counts.get(merge.UPDATE, 0),
                started)
     return ("gold", name, rows)
@@ -278,7 +296,9 @@ def load_gold(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
     fact = layers._cut(upsert_fact(old_fact, lines, layers.run_ts))
     quality.enforce_constraints(quality.constraint_report(
         customers.drop("action"), products.drop("action"), fact.drop("action")))
-    written = [("gold", "dim_dates", _write_counted(store, "gold", "dim_dates", layers.dim_dates))]
+    dates = (_current_count(store, "gold", "dim_dates") if store.exists("gold", "dim_dates")
+             else _write_counted(store, "gold", "dim_dates", layers.dim_dates))
+    written = [("gold", "dim_dates", dates)]
     log.record("dim_dates", "gold", "SUCCESS", None, None, _now())
     written.append(_publish(store, layers, "dim_customers", customers, log))
     written.append(_publish(store, layers, "dim_products", products, log))
