@@ -1,0 +1 @@
+"""Sales warehousing and customer-churn analytics on Spark."""

@@ -1,0 +1 @@
+"""Column expressions for cleansing and the calendar."""

@@ -1,0 +1,2 @@
+"""DataFrame operators: cleansing, keys, merges, star, quality, features, measures,
+profiles, model, risk and statistics."""

@@ -1,0 +1 @@
+"""Jobs composed from the operators, one function per query."""

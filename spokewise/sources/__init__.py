@@ -1,0 +1 @@
+"""Extract schemas, readers and the table store."""
