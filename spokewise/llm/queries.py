@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spokewise.llm import byte_bpe, language_id, quality_classifier, quality_rules
+from spokewise.llm import (byte_bpe, language_id, quality_classifier, quality_rules, sharding,
+                           source_mixing, url_filter)
+
+WORD = r"[^\x20\x09-\x0D]+"
+
+# What is known of some hosts and their sections.
+LISTED_URLS = (url_filter.UrlRule("net/", "||net/", "block"),
+               url_filter.UrlRule("example.net/en/", "||example.net/en/", "allow"),
+               url_filter.UrlRule("example.com/de/", "||example.com/de/", "block"),
+               url_filter.UrlRule("org/fr/", "||org/fr/", "allow"))
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +64,33 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.train(docs, _table(spark, folder, "labels").where(~_held_out()))
     return (docs.select("doc_id", _held_out().alias("held_out"), quality_classifier.score("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of all documents with equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(rows, "doc_id", 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the listed rules, else by unwanted words."""
+    host, path = url_filter.host_and_path("url")
+    pages = _table(spark, folder, "pages").select("page_id", host.alias("host"), path.alias("path"))
+    pages = pages.withColumn("address", F.concat("host", "path"))
+    counts = url_filter.word_counts(pages, "address", LISTED_URLS + url_filter.UNWANTED)
+    return (pages.withColumn("listed", url_filter.judge("address", LISTED_URLS, counts))
+            .withColumn("unwanted", url_filter.judge("address", url_filter.UNWANTED, counts))
+            .select("page_id", "host", "path", "listed.rule",
+                    F.coalesce("listed.verdict", "unwanted.verdict", F.lit("allow")).alias("verdict")))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix with source weights 1, 2, 3 takes."""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = _table(spark, folder, "documents").select("doc_id", "source", words.alias("size"))
+    return source_mixing.mix_sources(sized, "size", "source", (1, 2, 3)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
