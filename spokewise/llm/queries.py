@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from spokewise.llm import (byte_bpe, language_id, quality_classifier, quality_rules, sharding,
-                           source_mixing, url_filter)
+                           simhash_dedup, source_mixing, substring_dedup, url_filter)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -94,3 +94,19 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     sized = _table(spark, folder, "documents").select("doc_id", "source", words.alias("size"))
     return source_mixing.mix_sources(sized, "size", "source", (1, 2, 3)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the first document of its near-duplicate class."""
+    found = simhash_dedup.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_distance=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                        F.col("component").alias("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that started earlier."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return substring_dedup.remove_repeats(docs, 100).select(
+        "doc_id", size.alias("n_bytes"), "repeats.n_removed", "repeats.n_spans",
+        F.sha2("repeats.kept", 256).alias("kept_sha256"))

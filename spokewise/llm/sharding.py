@@ -22,7 +22,7 @@ def _ring(spark: SparkSession, shards: int, virtual_nodes: int) -> tuple[DataFra
              .select((F.col("id") % shards).cast("int").alias("shard"), F.floor(F.col("id") / shards).alias("copy"))
              .groupBy(F.pmod(F.xxhash64("shard", "copy"), F.lit(RING_POINTS)).alias("node"))
              .agg(F.min("shard").alias("shard")))
-    ahead = Window.orderBy("point").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ahead = Window.orderBy(F.desc("point")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     points = (spark.range(RING_POINTS).withColumnRenamed("id", "point")
               .join(nodes, F.col("point") == F.col("node"), "left")
               .select("point", F.coalesce(F.min("node").over(ahead), F.min("node").over(Window.partitionBy()))
