@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from spokewise.llm import (byte_bpe, language_id, quality_classifier, quality_rules, sharding,
-                           simhash_dedup, source_mixing, substring_dedup, url_filter)
+                           simhash_dedup, source_mixing, substring_dedup, url_filter,
+                           vector_search)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -110,3 +111,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return substring_dedup.remove_repeats(docs, 100).select(
         "doc_id", size.alias("n_bytes"), "repeats.n_removed", "repeats.n_spans",
         F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

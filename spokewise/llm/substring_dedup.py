@@ -299,6 +299,15 @@ def remove_spans(text: Column | str, runs: Column | str, length: int = LENGTH) -
     return removed(text, runs)
 
 
+def as_text(kept: Column | str) -> Column:
+    """Bytes as text, without the rest of characters that were cut."""
+    @F.arrow_udf("string")
+    def decoded(values: pa.Array) -> pa.Array:
+        return pa.array([(value.as_py() or b"").decode("utf-8", "ignore") for value in values], pa.string())
+
+    return decoded(kept)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with a struct ``repeats``: what ``remove_spans`` gives for each document.
 
