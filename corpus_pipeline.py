@@ -1,5 +1,67 @@
-"""From raw documents to token ids: the stages of the training corpus, in order."""
+"""From raw documents to token ids: the stages of a training corpus, in order.
+
+Each stage takes the documents that the one before kept, as ``(spark, docs,
+folder)``. All but the last return the columns of ``documents``.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from spokewise.llm import byte_bpe, quality_rules, simhash_dedup, source_mixing, substring_dedup
+from spokewise.llm.queries import WORD
+from spokewise.llm.tables import stored
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that the quality rules reject."""
+    model = quality_rules.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return (docs.withColumn("verdict", quality_rules.judge("text", model))
+            .where("verdict.kept").select(*docs.columns))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the first document of each near-duplicate class."""
+    classes = simhash_dedup.near_duplicates(docs, shingle_words=4, max_distance=4)
+    return docs.join(classes.where("component <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut passages of 100 bytes or more that an earlier document has."""
+    text = substring_dedup.as_text("repeats.kept")
+    return (substring_dedup.remove_repeats(docs, 100).withColumn("text", text)
+            .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Take each document as often as the target weights of the sources ask for."""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+    mixed = source_mixing.mix_sources(docs.withColumn("size", words), "size", "source", (1, 2, 3))
+    return (mixed.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
+            .select(*docs.columns))
+
+
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its text."""
+    ranks = byte_bpe.read_ranks()
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return (docs.withColumn("ids", byte_bpe.encode("text", ranks))
+            .select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                    (byte_bpe.decode("ids", ranks) == text).alias("round_trip")))
+
+
+STAGES = [
+    ("quality_rules", keep_good_quality),
+    ("simhash_near_dedup", drop_near_duplicates),
+    ("repeated_passages", cut_repeated_passages),
+    ("source_mixing", mix_sources),
+    ("byte_level_bpe", encode),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over ``documents``; each result is written down before the next."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, folder), name)
+    return docs
