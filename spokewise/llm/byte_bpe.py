@@ -31,8 +31,9 @@ NEVER = float("inf")
 # joins two of these, so their encodings can be put together.
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(rf" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 500_000
+DECODED_IDS = 1 << 18
 
 
 def read_ranks(path: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
@@ -48,6 +49,8 @@ class Vocabulary:
         pairs = [line.split() for line in ranks.splitlines() if line]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.sizes = np.zeros(max(self.tokens) + 1, np.int32)
+        self.sizes[list(self.tokens)] = [len(token) for token in self.tokens.values()]
         self.longest = max(map(len, self.ranks))
         # Every ending of a token; those that are tokens themselves have their rank.
         self.endings = {token[i:]: -1 for token in self.ranks for i in range(len(token))} | self.ranks
@@ -205,6 +208,30 @@ def text_encoder(ranks: bytes) -> TextEncoder:
     return TextEncoder(Vocabulary(ranks))
 
 
+def encode_texts(texts: pa.Array, encoder: TextEncoder) -> pa.ListArray:
+    found = []
+    for row, _, offsets in text_blocks(texts):
+        found += encoder.encode([text or "" for text in texts.slice(row, len(offsets) - 1).to_pylist()])
+    bounds = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
+def decode_ids(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    tokens, values = vocabulary.tokens, lists.flatten().to_numpy(zero_copy_only=False)
+    counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    offsets = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    bounds, parts, size, row = [np.zeros(1, np.int32)], [], 0, 0
+    while row < len(lists):  # a limited number of ids at a time
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + DECODED_IDS, "right")) - 1)
+        part = values[offsets[row]:offsets[stop]]
+        ends = np.concatenate([[0], np.cumsum(vocabulary.sizes[part])])
+        bounds.append((size + ends[offsets[row + 1:stop + 1] - offsets[row]]).astype(np.int32))
+        parts.append(b"".join(map(tokens.__getitem__, part.tolist())))
+        size, row = size + len(parts[-1]), stop
+    return pa.Array.from_buffers(pa.binary(), len(lists), [
+        None, pa.py_buffer(np.concatenate(bounds)), pa.py_buffer(b"".join(parts))])
+
+
 def encode(text: Column | str, ranks: bytes) -> Column:
     """Token ids of each whole text as ``array<int>``; null counts as empty: no ids.
 
@@ -213,15 +240,8 @@ def encode(text: Column | str, ranks: bytes) -> Column:
     """
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = text_encoder(ranks)
         for texts in batches:
-            found = []
-            for row, data, offsets in text_blocks(texts):
-                block = texts.slice(row, len(offsets) - 1).to_pylist()
-                found += encoder.encode([text or "" for text in block])
-            bounds = np.cumsum([0, *map(len, found)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
-                                           pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield encode_texts(texts, text_encoder(ranks))
 
     return encoded(text)
 
@@ -230,16 +250,19 @@ def decode(ids: Column | str, ranks: bytes) -> Column:
     """The bytes that each array of token ids stands for; null gives no bytes."""
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = text_encoder(ranks).vocabulary.tokens
-        sizes = np.zeros(max(tokens) + 1, np.int64)
-        sizes[list(tokens)] = [len(token) for token in tokens.values()]
         for lists in batches:
-            values = lists.flatten().to_numpy(zero_copy_only=False)
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            ends = np.concatenate([[0], np.cumsum(sizes[values])])
-            bounds = ends[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
-            data = b"".join(map(tokens.__getitem__, values.tolist()))
-            yield pa.Array.from_buffers(pa.binary(), len(lists),
-                                        [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+            yield decode_ids(lists, text_encoder(ranks).vocabulary)
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column | str, ranks: bytes) -> Column:
+    """``ids`` of each text and the bytes they are ``decoded`` to, in one pass."""
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = text_encoder(ranks)
+        for texts in batches:
+            ids = encode_texts(texts, encoder)
+            yield pa.StructArray.from_arrays([ids, decode_ids(ids, encoder.vocabulary)], ["ids", "decoded"])
+
+    return coded(text)

@@ -52,11 +52,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number and checksum of every document's token ids, and of their decoded bytes."""
     ranks = byte_bpe.read_ranks()
-    encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+    coded = _table(spark, folder, "documents").select(
+        "doc_id", byte_bpe.encode_and_decode("text", byte_bpe.read_ranks()).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
