@@ -43,11 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ranks = byte_bpe.read_ranks()
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return (docs.withColumn("ids", byte_bpe.encode("text", ranks))
-            .select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                    (byte_bpe.decode("ids", ranks) == text).alias("round_trip")))
+    return (docs.withColumn("coded", byte_bpe.encode_and_decode("text", byte_bpe.read_ranks()))
+            .select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"),
+                    (F.col("coded.decoded") == text).alias("round_trip")))
 
 
 STAGES = [
