@@ -242,7 +242,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 .repartition("key").sortWithinPartitions("key", "doc_id", "start"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key", 2 << 20):
+        for table in whole_groups(batches, "key", 1 << 19):
             doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
             order = np.lexsort((start, doc))
             once = np.ones(len(order), bool)  # a row given twice is no repetition of itself
@@ -276,9 +276,12 @@ def _window_hashes(texts: pa.Array, text: np.ndarray, start: np.ndarray, length:
     return found
 
 
-def remove_spans(text: Column | str, runs: Column | str, length: int = LENGTH) -> Column:
-    """``kept`` bytes, ``n_removed`` and ``n_spans`` (maximal removed stretches)."""
-    @F.arrow_udf("kept binary, n_removed bigint, n_spans bigint")
+def remove_spans(text: Column | str, runs: Column | str, length: int = LENGTH, as_text: bool = False) -> Column:
+    """``kept`` bytes, ``n_removed`` and ``n_spans`` (maximal removed stretches).
+
+    With ``as_text``, ``kept`` is a string without the rest of cut characters.
+    """
+    @F.arrow_udf(f"kept {'string' if as_text else 'binary'}, n_removed bigint, n_spans bigint")
     def removed(texts: pa.Array, runs: pa.Array) -> pa.Array:
         kept, lost, spans = [], [], []
         for text, found in zip(texts, runs.to_pylist()):
@@ -293,22 +296,15 @@ def remove_spans(text: Column | str, runs: Column | str, length: int = LENGTH) -
             kept.append(b"".join([*parts, data[end:]]))
             lost.append(len(data) - len(kept[-1]))
             spans.append(stretches)
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(lost, pa.int64()),
+        kept = (pa.array([data.decode("utf-8", "ignore") for data in kept], pa.string()) if as_text
+                else pa.array(kept, pa.binary()))
+        return pa.StructArray.from_arrays([kept, pa.array(lost, pa.int64()),
                                            pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])
 
     return removed(text, runs)
 
 
-def as_text(kept: Column | str) -> Column:
-    """Bytes as text, without the rest of characters that were cut."""
-    @F.arrow_udf("string")
-    def decoded(values: pa.Array) -> pa.Array:
-        return pa.array([(value.as_py() or b"").decode("utf-8", "ignore") for value in values], pa.string())
-
-    return decoded(kept)
-
-
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """``docs`` with a struct ``repeats``: what ``remove_spans`` gives for each document.
 
     A null text counts as empty. A column of that name is replaced.
@@ -318,4 +314,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "repeats"]).alias("row"),
                        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"))
     return rows.join(runs, "doc", "left").select(
-        "row.*", remove_spans("row.text", "runs", length).alias("repeats"))
+        "row.*", remove_spans("row.text", "runs", length, as_text).alias("repeats"))

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.session import scratch_path
 
+BATCH_ROWS = 2000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let Python receive fewer rows at once than Spark's default, as texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def stored(table: DataFrame, name: str) -> DataFrame:
     """``table`` written once to the folder all executors share, and read from there.
