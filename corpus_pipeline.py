@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spokewise.llm import byte_bpe, quality_rules, simhash_dedup, source_mixing, substring_dedup
 from spokewise.llm.queries import WORD
-from spokewise.llm.tables import stored
+from spokewise.llm.tables import limit_batches, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
+    limit_batches(spark)
     model = quality_rules.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return (docs.withColumn("verdict", quality_rules.judge("text", model))
             .where("verdict.kept").select(*docs.columns))
@@ -22,19 +23,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each near-duplicate class."""
+    limit_batches(spark)
     classes = simhash_dedup.near_duplicates(docs, shingle_words=4, max_distance=4)
     return docs.join(classes.where("component <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document has."""
-    text = substring_dedup.as_text("repeats.kept")
-    return (substring_dedup.remove_repeats(docs, 100).withColumn("text", text)
+    limit_batches(spark)
+    return (substring_dedup.remove_repeats(docs, 100, as_text=True).withColumn("text", F.col("repeats.kept"))
             .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the target weights of the sources ask for."""
+    limit_batches(spark)
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
     mixed = source_mixing.mix_sources(docs.withColumn("size", words), "size", "source", (1, 2, 3))
     return (mixed.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
@@ -43,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
+    limit_batches(spark)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return (docs.withColumn("coded", byte_bpe.encode_and_decode("text", byte_bpe.read_ranks()))
             .select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"),
