@@ -26,4 +26,5 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Mode
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(fit(table))], pa.binary())})
 
     ordered = sample.repartition(1).sortWithinPartitions(*sample.columns)
-    return pickle.loads(bytes(ordered.mapInArrow(run, "model binary").first()["model"]))
+    fitted = ordered.mapInArrow(run, "model binary").first()
+    return pickle.loads(bytes(fitted["model"])) if fitted else fit(schema.empty_table())

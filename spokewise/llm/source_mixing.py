@@ -50,7 +50,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.astype(np.int64)
-    taken = counts * budget // total
+    taken = np.maximum(counts * budget // total - 2, 0)  # a few are held back to close the gap with
     gap = int(budget - (sizes * taken).sum())
     order = np.argsort(-sizes.astype(np.int64), kind="stable")
     close = 2 * int(sizes.max())
