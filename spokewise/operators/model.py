@@ -266,7 +266,7 @@ def classification_metrics(df: DataFrame, label: str = "label", score: str = "pr
                         null_l.alias("fn"), null_l.alias("tn"),
                         mean("precision", weighted).alias("precision"),
                         mean("recall", weighted).alias("recall"),
-                        mean("f1", weighted).alias("f1"), n.alias("support"))
+                        mean("f1", weighted).alias("f1"), null_l.alias("support"))
 
     stacked = rows.select(F.explode(F.array(
         F.col("c0"), F.col("c1"), summary("macro", False), summary("weighted", True))).alias("r"),
@@ -275,7 +275,7 @@ def classification_metrics(df: DataFrame, label: str = "label", score: str = "pr
     overall = rows.select(F.lit("all").alias("class"), null_l.alias("tp"), null_l.alias("fp"),
                           null_l.alias("fn"), null_l.alias("tn"), null_d.alias("precision"),
                           null_d.alias("recall"), null_d.alias("f1"),
-                          (F.col("c0.support") + F.col("c1.support")).alias("support"),
+                          null_l.alias("support"),
                           F.col("accuracy").cast("double").alias("accuracy"))
     overall = overall.unionByName(auc.select(
         F.lit("all").alias("class"), null_l.alias("tp"), null_l.alias("fp"), null_l.alias("fn"),

@@ -143,11 +143,15 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
     long = _long(df, cols, "double").where(F.col("value").isNotNull())
     bounds = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
-    binned = long.join(F.broadcast(bounds), "feature").select(
-        "feature",
-        F.when(F.col("hi") == F.col("lo"), 1).otherwise(
-            F.least(F.floor((F.col("value") - F.col("lo")) / width).cast("int") + 1,
-                    F.lit(bins))).alias("bin"))
+    near = F.least(F.floor((F.col("value") - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
+    # Division may round a value on an edge into the bin below or above it.
+    exact = (F.when((F.col("near") < bins) & (F.col("value") >= F.col("lo") + F.col("near") * width),
+                    F.col("near") + 1)
+             .when(F.col("value") < F.col("lo") + (F.col("near") - 1) * width, F.col("near") - 1)
+             .otherwise(F.col("near")))
+    binned = (long.join(F.broadcast(bounds), "feature")
+              .withColumn("near", F.when(F.col("hi") == F.col("lo"), 1).otherwise(near))
+              .select("feature", F.when(F.col("hi") == F.col("lo"), 1).otherwise(exact).alias("bin")))
     counts = binned.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select("feature", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, ["feature", "bin"], "left").select(

@@ -77,8 +77,8 @@ def latest_load_status(log: DataFrame) -> DataFrame:
         r["rows_inserted"].alias("rows_inserted"), r["rows_updated"].alias("rows_updated"),
         r["error_message"].alias("error_message"),
         F.when(r["run_ended_at"].isNotNull(),
-               F.floor(F.unix_micros(r["run_ended_at"]) / 1_000_000)
-               - F.floor(F.unix_micros(r["run_started_at"]) / 1_000_000)).cast("bigint")
+               F.floor((F.unix_micros(r["run_ended_at"]) - F.unix_micros(r["run_started_at"]))
+                       / 1_000_000)).cast("bigint")
         .alias("duration_seconds"))
 
 
@@ -108,7 +108,7 @@ def load_bronze(spark: SparkSession, folder: str, store: TableStore, log: LoadLo
         try:
             rows = _write_counted(store, "bronze", name, read_extract(spark, folder, name))
         except Exception as exc:
-            log.record(name, "bronze", "FAILED", None, None, started, str(exc)[:2000])
+            log.record(name, "bronze", "FAILED", None, None, started, str(exc))
             results.append((name, None, "FAILED"))
             raise
         log.record(name, "bronze", "SUCCESS", rows, 0, started)
@@ -194,9 +194,17 @@ def load_silver(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
     src = state.withColumn("_pn", F.upper("sls_prd_key"))
     if store.exists("silver", "crm_sales_details"):
         cur = store.read("silver", "crm_sales_details").withColumn("_pn", F.upper("sls_prd_key"))
+        # An extract delivered again does not replace the state that a later one left.
+        stored = cur.select(F.col("sls_ord_num").alias("_order"), F.col("_pn").alias("_product"),
+                            F.col("dwh_batch_id").alias("_batch"))
+        src = src.join(stored, src["sls_ord_num"].eqNullSafe(stored["_order"])
+                       & src["_pn"].eqNullSafe(stored["_product"])
+                       & (src["dwh_batch_id"] < stored["_batch"]), "left_anti")
         tracked = [c for c in state.columns if c not in ("sls_ord_num",)]
         m = merge.upsert(cur.drop("dwh_update_date"), src, ["sls_ord_num", "_pn"],
                          tracked).drop("_pn")
+        m = m.withColumn("dwh_create_date", F.when(
+            F.col("action") == merge.INSERT, F.lit(layers.run_ts).cast("timestamp")).otherwise(F.col("dwh_create_date")))
         m = layers._cut(m)
         counts = {r["action"]: r["count"] for r in m.groupBy("action").count().collect()}
         out = m.drop("action")

@@ -7,6 +7,7 @@ writing loaders in :mod:`spokewise.plans.warehouse` use the same plans.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
@@ -117,7 +118,8 @@ def dq_check_run(spark: SparkSession, folder: str, run_id: str | None = None) ->
     """All nineteen checks as one run (not yet appended; see ``warehouse``)."""
     layers = Layers.of(spark, folder)
     out = quality.run_checks(layers.dim_customers, layers.dim_products, layers.fact_sales,
-                             layers.as_of, run_id or str(uuid.uuid4()), layers.run_ts)
+                             layers.as_of, run_id or str(uuid.uuid4()),
+                             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     return out.select("run_id", "layer", "table_name", "check_name", "check_category",
                       "severity", "failed_records", "status", "check_description", "executed_at")
 

@@ -9,6 +9,7 @@ developer laptop, a unit test) gets a fresh temporary folder.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 import uuid
 
@@ -58,7 +59,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[|$)", sc.master):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="spokewise-")
     sc.setCheckpointDir(folder)
