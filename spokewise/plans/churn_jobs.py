@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators import features, profile
+from spokewise.operators import customers, features, profile
 from spokewise.operators.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from spokewise.plans.layers import Layers
 
 
 def churn_snapshot(spark: SparkSession, folder: str, window_days: int = 365) -> DataFrame:
-    layers = Layers.of(spark, folder, window_days=window_days)
-    return features.snapshot_frame(spark, layers.snapshot)
+    return features.snapshot_frame(spark, features.snapshot(Layers.of(spark, folder).fact_sales, window_days))
+
+
+def churn_window_comparison(spark: SparkSession, folder: str, windows=(180, 365, 540)) -> DataFrame:
+    """Training-set size, churn rate and needed history of several churn windows."""
+    return customers.window_comparison(Layers.of(spark, folder).fact_sales, windows)
 
 
 def churn_training_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -699,3 +699,72 @@ WHATIF_VALIDATION_SQL = f"""
 SELECT request_id, len(r) = 0 AS valid, r AS reasons FROM (
   SELECT request_id, list_filter([{', '.join(_REASONS)}], lambda x: x IS NOT NULL) AS r
   FROM churn_whatif_requests)"""
+
+MONTHLY_GROSS_MARGIN_SQL = with_ctes(STAR + [
+    "lines AS MATERIALIZED (SELECT row_number() OVER () AS line, * FROM fact_dated)",
+    """line_costs AS (SELECT l.line, CAST(p.prd_cost AS DECIMAL(18,2)) AS unit_cost,
+                row_number() OVER (PARTITION BY l.line ORDER BY p.prd_start_dt DESC, p.prd_id DESC) AS rn
+         FROM lines l JOIN silver_products p
+           ON upper(p.prd_key) = upper(l.product_number) AND p.prd_start_dt <= l.order_date)""",
+    """costed AS (SELECT l.*, d.category, c.unit_cost,
+                c.line IS NOT NULL AND l.sales_amount IS NOT NULL AND l.quantity IS NOT NULL AS has_cost
+         FROM lines l LEFT JOIN line_costs c ON c.line = l.line AND c.rn = 1
+         LEFT JOIN dim_products d ON d.product_key = l.product_key)""",
+    """totals AS (SELECT strftime(order_date, '%Y-%m') AS year_month, category,
+                coalesce(sum(sales_amount), 0) AS sales,
+                coalesce(sum(sales_amount) FILTER (has_cost), 0) AS costed_sales,
+                coalesce(sum(quantity * unit_cost) FILTER (has_cost), 0) AS cost
+         FROM costed GROUP BY ALL)"""], """
+SELECT *, costed_sales - cost AS margin FROM totals""")
+
+SALES_RECONCILIATION_SQL = with_ctes(STAR + [
+    f"""delivered AS (SELECT CAST({_key(_int_date('sls_order_dt'))} AS VARCHAR) AS k, count(*) AS n,
+                coalesce(sum(sls_sales), 0) AS sales FROM crm_sales_details GROUP BY ALL)""",
+    f"""cleansed AS (SELECT CAST({_key('sls_order_dt')} AS VARCHAR) AS k,
+                coalesce(sum(sls_sales), 0) AS sales FROM silver_sales GROUP BY ALL)""",
+    """gold AS (SELECT CAST(order_date_key AS VARCHAR) AS k, count(*) AS n,
+                coalesce(sum(sales_amount), 0) AS sales FROM fact_sales GROUP BY ALL)""",
+    """stacked AS (SELECT k, n AS delivered_rows, sales AS delivered_sales, 0 AS cleansed_sales,
+                0 AS gold_lines, 0 AS gold_sales FROM delivered
+         UNION ALL SELECT k, 0, 0, sales, 0, 0 FROM cleansed
+         UNION ALL SELECT k, 0, 0, 0, n, sales FROM gold)"""], """
+SELECT substr(k, 1, 4) || '-' || substr(k, 5, 2) AS year_month,
+       sum(delivered_rows) AS delivered_rows, sum(delivered_sales) AS delivered_sales,
+       sum(cleansed_sales) AS cleansed_sales, sum(gold_lines) AS gold_lines, sum(gold_sales) AS gold_sales,
+       sum(cleansed_sales) - sum(delivered_sales) AS repair_effect,
+       sum(gold_sales) - sum(cleansed_sales) AS resend_effect
+FROM stacked GROUP BY 1""")
+
+CUSTOMER_COHORT_RETENTION_SQL = with_ctes(STAR + [
+    """months AS (SELECT DISTINCT customer_key, date_trunc('month', order_date) AS m
+         FROM fact_dated WHERE customer_key IS NOT NULL)""",
+    "firsts AS (SELECT customer_key, min(m) AS cohort FROM months GROUP BY 1)",
+    "cohorts AS (SELECT cohort, count(*) AS customers FROM firsts GROUP BY 1)",
+    """spine AS (SELECT cohort, customers, unnest(range(0, datediff('month', cohort,
+                (SELECT max(m) FROM months)) + 1)) AS months_since FROM cohorts)""",
+    """active AS (SELECT cohort, datediff('month', cohort, m) AS months_since, count(*) AS active
+         FROM months JOIN firsts USING (customer_key) GROUP BY ALL)"""], """
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(months_since AS INTEGER) AS months_since, customers,
+       coalesce(active, 0) AS active_customers, coalesce(active, 0) / customers AS retention
+FROM spine LEFT JOIN active USING (cohort, months_since)""")
+
+CUSTOMER_RFM_SEGMENTS_SQL = with_ctes(FEATURES, "SELECT customer_id, " + ", ".join(
+    f"""CASE WHEN {c} IS NOT NULL THEN CAST(1 + 5 * (rank() OVER (ORDER BY {c} {order} NULLS LAST) - 1)
+        // count({c}) OVER () AS INTEGER) END AS {name}_score"""
+    for name, c, order in (("recency", "recency_days", "DESC"), ("frequency", "frequency", "ASC"),
+                           ("monetary", "monetary", "ASC"))) + " FROM scoring")
+
+CHURN_WINDOW_COMPARISON_SQL = with_ctes(STAR + [
+    "span AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM fact_dated)",
+    """snapshots AS (SELECT w AS window_days, lo, hi, CAST(hi - to_days(w) AS DATE) AS snapshot_date
+         FROM span, (SELECT unnest([180, 365, 540]) AS w))""",
+    """members AS (SELECT s.window_days, f.customer_key,
+                max(CASE WHEN f.order_date > s.snapshot_date THEN 0 ELSE 1 END)
+                  FILTER (f.order_date <= s.snapshot_date) AS member,
+                bool_or(f.order_date > s.snapshot_date) AS returned
+         FROM fact_dated f, snapshots s WHERE f.customer_key IS NOT NULL GROUP BY ALL)"""], """
+SELECT window_days, snapshot_date, count(member) AS customers,
+       count(member) FILTER (NOT returned) AS churned,
+       count(member) FILTER (NOT returned) / nullif(count(member), 0) AS churn_rate,
+       datediff('day', lo, snapshot_date) AS feature_days, datediff('day', lo, hi) >= 2 * window_days AS supported
+FROM snapshots LEFT JOIN members USING (window_days) GROUP BY window_days, snapshot_date, lo, hi""")

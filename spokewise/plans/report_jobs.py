@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators import measures
+from spokewise.operators import customers, margin, measures
 from spokewise.plans.layers import Layers
 
 
@@ -71,3 +71,25 @@ def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     return measures.sales_year_over_year(Layers.of(spark, folder).fact_sales)
+
+
+def monthly_gross_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin per month and category at the product cost valid on the order date."""
+    layers = Layers.of(spark, folder)
+    return margin.monthly_gross_margin(layers.fact_sales, layers.silver_products, layers.dim_products)
+
+
+def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Why monthly report totals differ from the delivered extract."""
+    layers = Layers.of(spark, folder)
+    return margin.reconcile_sales(layers.extract("crm_sales_details"), layers.fact_sales)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers who order again in each month after their first order."""
+    return customers.cohort_retention(Layers.of(spark, folder).fact_sales)
+
+
+def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying customers scored 1 to 5 by recency, frequency and spend."""
+    return customers.rfm_scores(Layers.of(spark, folder).scoring_set)

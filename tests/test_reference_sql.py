@@ -34,6 +34,11 @@ CASES = [
     (report_jobs.sales_by_product_level, R.SALES_BY_PRODUCT_LEVEL_SQL),
     (report_jobs.monthly_sales_trend, R.MONTHLY_SALES_TREND_SQL),
     (report_jobs.customer_growth, R.CUSTOMER_GROWTH_SQL),
+    (report_jobs.monthly_gross_margin, R.MONTHLY_GROSS_MARGIN_SQL),
+    (report_jobs.sales_reconciliation, R.SALES_RECONCILIATION_SQL),
+    (report_jobs.customer_cohort_retention, R.CUSTOMER_COHORT_RETENTION_SQL),
+    (report_jobs.customer_rfm_segments, R.CUSTOMER_RFM_SEGMENTS_SQL),
+    (churn_jobs.churn_window_comparison, R.CHURN_WINDOW_COMPARISON_SQL),
 ]
 
 
