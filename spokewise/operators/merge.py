@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spokewise.operators.keys import assign_dense_keys, first_per_key
 
 INSERT, UPDATE, UNCHANGED, RETAINED = "INSERT", "UPDATE", "UNCHANGED", "RETAINED"
+RESTAMPED = "RESTAMPED"  # only bookkeeping columns differ: written, but no update
 
 
 def reduce_source(source: DataFrame, keys: list) -> DataFrame:
@@ -33,12 +34,13 @@ def differs(left: dict, right: dict, tracked: list[str]) -> Column:
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], tracked: list[str],
-           run_ts=None, updated_col: str | None = None) -> DataFrame:
+           run_ts=None, updated_col: str | None = None, bookkeeping: tuple = ()) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``.
 
     Returns the merged table with an ``action`` column. Matched rows take the
     source's values; target-only columns (surrogate keys, creation stamps) are
-    kept. ``updated_col`` is set to ``run_ts`` on updated rows.
+    kept. ``updated_col`` is set to ``run_ts`` on updated rows. A change of
+    ``bookkeeping`` columns alone is taken over without counting as an update.
     """
     t = {c: f"_t_{c}" for c in target.columns}
     s = {c: f"_s_{c}" for c in source.columns}
@@ -49,9 +51,10 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], tracked: list[
     joined = tgt.join(src, cond, "full_outer")
     in_t, in_s = F.col("_in_t").isNotNull(), F.col("_in_s").isNotNull()
     action = (F.when(~in_t, F.lit(INSERT)).when(~in_s, F.lit(RETAINED))
-              .when(differs(t, s, tracked), F.lit(UPDATE)).otherwise(F.lit(UNCHANGED)))
+              .when(differs(t, s, tracked), F.lit(UPDATE))
+              .when(differs(t, s, list(bookkeeping)), F.lit(RESTAMPED)).otherwise(F.lit(UNCHANGED)))
     joined = joined.withColumn("_action", action)
-    take_source = F.col("_action").isin(INSERT, UPDATE)
+    take_source = F.col("_action").isin(INSERT, UPDATE, RESTAMPED)
     cols = []
     for c in target.columns:
         if c in source.columns:
@@ -100,12 +103,14 @@ def latest_line_state(cleansed: DataFrame, key: list, batch_col: str = "dwh_batc
     Within a batch, the row with the latest extract time wins (then the first
     in ascending order of its columns). ``rows_updates`` counts later batches
     whose row differed from the state before them in the ``compare`` columns.
-    The result equals applying the batches one by one as upserts.
+    The result equals applying the batches one by one as upserts. Rows that are
+    such a state already bring their ``rows_updates`` along.
 
-    All three windows share the partitioning by line key, so the plan has a
-    single shuffle and a single sort.
+    Rows are reduced per key and batch before the shuffle by key.
     """
-    cols = [c for c in cleansed.columns if c != extracted_col]
+    if "rows_updates" not in cleansed.columns:
+        cleansed = cleansed.withColumn("rows_updates", F.lit(0))
+    cols = [c for c in cleansed.columns if c not in (extracted_col, "rows_updates")]
     compare = compare or [c for c in cols if c != batch_col]
     knames = [f"_k{i}" for i in range(len(key))]
     keyed = cleansed.select(*[k.alias(n) for k, n in zip(key, knames)], *cleansed.columns)
@@ -120,7 +125,37 @@ def latest_line_state(cleansed: DataFrame, key: list, batch_col: str = "dwh_batc
     whole_key = Window.partitionBy(*knames)
     newest = Window.partitionBy(*knames).orderBy(F.col(batch_col).desc())
     flagged = per_batch.withColumn("_changed", changed)
-    state = (flagged.withColumn("rows_updates", F.sum("_changed").over(whole_key).cast("int"))
+    state = (flagged.withColumn("rows_updates", F.sum(F.col("_changed") + F.col("rows_updates")).over(whole_key).cast("int"))
              .withColumn("_last", F.row_number().over(newest))
              .where(F.col("_last") == 1))
     return state.select(*cols, "rows_updates")
+
+
+def advance_line_state(state: DataFrame, cleansed: DataFrame, key: list, batch_col: str = "dwh_batch_id",
+                       extracted_col: str = "dwh_extracted_at") -> DataFrame:
+    """The new state of the lines that ``cleansed`` has later batches of.
+
+    ``state`` is an earlier result of ``latest_line_state``. Batches up to a
+    line's stored one were applied before and change nothing.
+    """
+    names = [f"_k{i}" for i in range(len(key))]
+
+    def same(left: DataFrame, right: DataFrame) -> Column:
+        return reduce(lambda a, b: a & b, [left[n].eqNullSafe(right[f"{n}_"]) for n in names])
+
+    def keys(table: DataFrame, *more: Column) -> DataFrame:
+        return table.select(*[k.alias(f"{n}_") for k, n in zip(key, names)], *more)
+
+    def keyed(table: DataFrame) -> DataFrame:
+        return table.select("*", *[k.alias(n) for k, n in zip(key, names)])
+
+    stored, delivered = keyed(state), keyed(cleansed)
+    applied = keys(state, F.col(batch_col).alias("_applied"))
+    later = delivered.join(applied, same(delivered, applied) & (delivered[batch_col] <= applied["_applied"]),
+                           "left_anti").drop(*names)
+    new_keys = keys(later)
+    before = stored.join(new_keys, same(stored, new_keys), "left_semi").select(
+        *[c for c in cleansed.columns if c != extracted_col], "rows_updates")
+    return latest_line_state(
+        later.withColumn("rows_updates", F.lit(0)).unionByName(before, allowMissingColumns=True), key,
+        batch_col, extracted_col)

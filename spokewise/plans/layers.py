@@ -20,7 +20,7 @@ from spokewise.session import run_date, run_timestamp, scratch_path
 from spokewise.sources.extracts import read_extract
 
 
-def _delivery_fingerprint(spark: SparkSession, folder: str) -> tuple:
+def delivery_fingerprint(spark: SparkSession, folder: str) -> tuple:
     """Names, sizes and modification times of the files under ``folder``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -56,7 +56,7 @@ class Layers:
     @classmethod
     def of(cls, spark: SparkSession, folder: str, **options) -> "Layers":
         key = (id(spark), folder.rstrip("/"), run_date(), tuple(sorted(options.items())),
-               _delivery_fingerprint(spark, folder))
+               delivery_fingerprint(spark, folder))
         layers = cls._shared.get(key)
         if layers is None:
             layers = cls(spark, folder, **options)
@@ -110,8 +110,12 @@ class Layers:
     @cached_property
     def silver_sales_state(self) -> DataFrame:
         """Latest state per order line after applying the weekly extracts in order."""
-        cleansed = cleanse.clean_sales(self.extract("crm_sales_details"), keep_extract_time=True)
-        return merge.latest_line_state(cleansed, sales_line_key())
+        return merge.latest_line_state(self.timed_sales, sales_line_key())
+
+    @cached_property
+    def timed_sales(self) -> DataFrame:
+        """Every delivered line, cleansed, with the time of its extract."""
+        return cleanse.clean_sales(self.extract("crm_sales_details"), keep_extract_time=True)
 
     @cached_property
     def silver_demographics(self) -> DataFrame:

@@ -11,14 +11,17 @@ current version and replaced atomically (see :mod:`spokewise.sources.store`).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import merge, quality, star
-from spokewise.plans.layers import Layers
+from spokewise.plans.layers import Layers, delivery_fingerprint, sales_line_key
 from spokewise.session import run_timestamp, scratch_path
 from spokewise.sources.extracts import read_extract
 from spokewise.sources.schemas import SOURCE_SCHEMAS
@@ -27,7 +30,7 @@ from spokewise.sources.store import TableStore
 LOG_SCHEMA = ("run_id string, table_name string, layer string, status string, "
               "rows_inserted bigint, rows_updated bigint, error_message string, "
               "run_started_at timestamp, run_ended_at timestamp")
-STAGE_SCHEMA = "refresh_id string, stage string, status string, finished_at timestamp"
+STAGE_SCHEMA = "refresh_id string, delivery string, stage string, status string, finished_at timestamp"
 
 SILVER_KEYS = {
     "crm_cust_info": ["cst_id"],
@@ -59,6 +62,16 @@ class LoadLog:
         self._rows.append((self.run_id, table, layer, status, inserted, updated, error, started,
                            _now()))
 
+    @contextmanager
+    def watching(self, table: str, layer: str) -> Iterator[None]:
+        """Log the table as failed, with the whole error, if what is inside raises."""
+        started = _now()
+        try:
+            yield
+        except Exception as exc:
+            self.record(table, layer, "FAILED", None, None, started, str(exc))
+            raise
+
     def flush(self) -> None:
         if self._rows:
             self.store.append("meta", "load_log",
@@ -85,7 +98,7 @@ def latest_load_status(log: DataFrame) -> DataFrame:
 def _unchanged(store: TableStore, layer: str, name: str, counts: dict | None) -> bool:
     """True when a merge changed nothing in a table that already exists."""
     return (counts is not None and store.exists(layer, name)
-            and not counts.get(merge.INSERT, 0) and not counts.get(merge.UPDATE, 0))
+            and not any(counts.get(a, 0) for a in (merge.INSERT, merge.UPDATE, merge.RESTAMPED)))
 
 
 def _current_count(store: TableStore, layer: str, name: str) -> int:
@@ -171,54 +184,72 @@ def silver_upsert_counts(layers: Layers, current: dict[str, DataFrame | None]) -
     return merged, out
 
 
+RELOADED = ("erp_cust_az12", "erp_loc_a101")  # may repeat keys, and are kept as delivered
+LINE_FACTS = ["sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
+
+
+def _reload_silver(layers: Layers, store: TableStore, name: str, source: DataFrame) -> tuple[int, int]:
+    """Replace a table by its cleansed extract if they differ; rows now and new rows."""
+    columns = [c for c in source.columns if not c.startswith("dwh_")]
+    source = layers._cut(source.select(columns))
+    rows = new = source.count()
+    if store.exists("silver", name):
+        current = store.read("silver", name).select(columns)
+        new = source.exceptAll(current).count()
+        if not new and current.count() == rows:
+            return rows, 0
+    store.replace("silver", name, source.withColumn("dwh_create_date", F.lit(layers.run_ts).cast("timestamp")))
+    return rows, new
+
+
+def upsert_lines(current: DataFrame | None, layers: Layers) -> DataFrame:
+    """Apply the delivered sales batches to the stored lines, with an ``action`` per line.
+
+    Lines keep their creation stamp and count their changes over all deliveries.
+    """
+    created = F.lit(layers.run_ts).cast("timestamp")
+    if current is None:
+        return layers.silver_sales_state.withColumn("dwh_create_date", created).withColumn("action", F.lit(merge.INSERT))
+    state = merge.advance_line_state(current, layers.timed_sales, sales_line_key())
+    product = F.upper("sls_prd_key")
+    merged = merge.upsert(current.withColumn("_product", product), state.withColumn("_product", product),
+                          ["sls_ord_num", "_product"], LINE_FACTS,
+                          bookkeeping=("sls_prd_key", "dwh_batch_id", "rows_updates"))
+    return merged.drop("_product").withColumn(
+        "dwh_create_date", F.when(F.col("action") == merge.INSERT, created).otherwise(F.col("dwh_create_date")))
+
+
+def _publish(store: TableStore, layer: str, name: str, df: DataFrame, log: LoadLog,
+             partition_by=None) -> tuple:
+    """Write an already materialised table as the next version and log its counts."""
+    started = _now()
+    with log.watching(name, layer):
+        counts = {r["action"]: r["count"] for r in df.groupBy("action").count().collect()}
+        # A table whose merge changed nothing keeps its current version.
+        rows = (_current_count(store, layer, name) if _unchanged(store, layer, name, counts)
+                else _write_counted(store, layer, name, df.drop("action"), partition_by))
+    log.record(name, layer, "SUCCESS", counts.get(merge.INSERT, 0), counts.get(merge.UPDATE, 0), started)
+    return (layer, name, rows)
+
+
 def load_silver(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
-    """Upsert the five keyed silver tables and the sales line state."""
+    """Upsert the keyed silver tables and the sales lines; reload the ERP customer tables."""
     written = []
-    current = {n: store.read("silver", n) if store.exists("silver", n) else None
-               for n in SILVER_KEYS}
-    merged, _ = silver_upsert_counts(layers, current)
-    for name, m in merged.items():
+    for name, source in _silver_sources(layers).items():
         started = _now()
-        m = layers._cut(m)
-        c = m.groupBy("action").count().collect()
-        counts = {r["action"]: r["count"] for r in c}
-        # Nothing inserted or updated: the current version stays, no rewrite.
-        rows = (_current_count(store, "silver", name)
-                if _unchanged(store, "silver", name, counts if current[name] is not None else None)
-                else _write_counted(store, "silver", name, m.drop("action")))
-        log.record(name, "silver", "SUCCESS", counts.get(merge.INSERT, 0),
-                   counts.get(merge.UPDATE, 0), started)
-        written.append(("silver", name, rows))
-    started = _now()
-    state = layers.silver_sales_state
-    src = state.withColumn("_pn", F.upper("sls_prd_key"))
-    if store.exists("silver", "crm_sales_details"):
-        cur = store.read("silver", "crm_sales_details").withColumn("_pn", F.upper("sls_prd_key"))
-        # An extract delivered again does not replace the state that a later one left.
-        stored = cur.select(F.col("sls_ord_num").alias("_order"), F.col("_pn").alias("_product"),
-                            F.col("dwh_batch_id").alias("_batch"))
-        src = src.join(stored, src["sls_ord_num"].eqNullSafe(stored["_order"])
-                       & src["_pn"].eqNullSafe(stored["_product"])
-                       & (src["dwh_batch_id"] < stored["_batch"]), "left_anti")
-        tracked = [c for c in state.columns if c not in ("sls_ord_num",)]
-        m = merge.upsert(cur.drop("dwh_update_date"), src, ["sls_ord_num", "_pn"],
-                         tracked).drop("_pn")
-        m = m.withColumn("dwh_create_date", F.when(
-            F.col("action") == merge.INSERT, F.lit(layers.run_ts).cast("timestamp")).otherwise(F.col("dwh_create_date")))
-        m = layers._cut(m)
-        counts = {r["action"]: r["count"] for r in m.groupBy("action").count().collect()}
-        out = m.drop("action")
-    else:
-        out = state.withColumn("dwh_create_date", F.lit(layers.run_ts).cast("timestamp"))
-        counts = None
-    if _unchanged(store, "silver", "crm_sales_details", counts):
-        rows = _current_count(store, "silver", "crm_sales_details")
-    else:
-        rows = _write_counted(store, "silver", "crm_sales_details", out.drop("_pn"))
-    inserted = rows if counts is None else counts.get(merge.INSERT, 0)
-    log.record("crm_sales_details", "silver", "SUCCESS", inserted,
-               0 if counts is None else counts.get(merge.UPDATE, 0), started)
-    written.append(("silver", "crm_sales_details", rows))
+        with log.watching(name, "silver"):
+            if name in RELOADED:
+                rows, new = _reload_silver(layers, store, name, source)
+                log.record(name, "silver", "SUCCESS", new, 0, started)
+                written.append(("silver", name, rows))
+                continue
+            current = store.read("silver", name) if store.exists("silver", name) else None
+            merged = layers._cut(upsert_silver(current, source, SILVER_KEYS[name], layers.run_ts))
+        written.append(_publish(store, "silver", name, merged, log))
+    name = "crm_sales_details"
+    with log.watching(name, "silver"):
+        lines = layers._cut(upsert_lines(store.read("silver", name) if store.exists("silver", name) else None, layers))
+    written.append(_publish(store, "silver", name, lines, log))
     return written
 
 
@@ -269,50 +300,44 @@ def upsert_fact(current: DataFrame | None, lines: DataFrame, run_ts) -> DataFram
     return merged.where(F.col("action") != merge.INSERT).unionByName(inserts).drop("_pn")
 
 
-def _publish(store: TableStore, layers: Layers, name: str, df: DataFrame, log: LoadLog,
-             partition_by=None) -> tuple:
-    """Write an already materialised table as the next version and log its counts."""
-    started = _now()
-    counts = {r["action"]: r["count"] for r in df.groupBy("action").count().collect()}
-    # A table whose merge changed nothing keeps its current version.
-    rows = (_current_count(store, "gold", name) if _unchanged(store, "gold", name, counts)
-            else _write_counted(store, "gold", name, df.drop("action"), partition_by))
-    log.record(name, "gold", "SUCCESS", counts.get(merge.INSERT, 0), counts.get(merge.UPDATE, 0),
-               started)
-    return ("gold", name, rows)
-
-
 def load_gold(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
-    """Dates, customers and products, then the fact against the merged keys;
-    constraints are checked before anything is published."""
+    """Dates, customers and products, then the fact against the merged keys, all
+    from the stored silver tables; constraints are checked before anything is published."""
     def current(name):
         return store.read("gold", name) if store.exists("gold", name) else None
 
-    customers = layers._cut(upsert_customer_dimension(
-        current("dim_customers"),
-        star.customer_members(layers.silver_customers, layers.silver_demographics,
-                              layers.silver_locations, layers.run_ts), layers.run_ts))
-    products = layers._cut(upsert_product_dimension(
-        current("dim_products"),
-        star.product_members(layers.silver_products, layers.silver_categories, layers.run_ts),
-        layers.run_ts))
-    lines = star.fact_lines(layers.silver_sales_state, customers, products, layers.run_ts,
-                            layers.calendar_start, layers.calendar_end)
-    old_fact = current("fact_sales")
-    if old_fact is not None:
-        old_fact = old_fact.drop("order_year")
-    fact = layers._cut(upsert_fact(old_fact, lines, layers.run_ts))
-    quality.enforce_constraints(quality.constraint_report(
-        customers.drop("action"), products.drop("action"), fact.drop("action")))
-    dates = (_current_count(store, "gold", "dim_dates") if store.exists("gold", "dim_dates")
-             else _write_counted(store, "gold", "dim_dates", layers.dim_dates))
+    def silver(name):
+        return store.read("silver", name)
+
+    with log.watching("dim_customers", "gold"):
+        customers = layers._cut(upsert_customer_dimension(
+            current("dim_customers"),
+            star.customer_members(silver("crm_cust_info"), silver("erp_cust_az12"), silver("erp_loc_a101"),
+                                  layers.run_ts), layers.run_ts))
+    with log.watching("dim_products", "gold"):
+        products = layers._cut(upsert_product_dimension(
+            current("dim_products"),
+            star.product_members(silver("crm_prd_info"), silver("erp_px_cat_g1v2"), layers.run_ts),
+            layers.run_ts))
+    with log.watching("fact_sales", "gold"):
+        lines = star.fact_lines(silver("crm_sales_details"), customers, products, layers.run_ts,
+                                layers.calendar_start, layers.calendar_end)
+        old_fact = current("fact_sales")
+        if old_fact is not None:
+            old_fact = old_fact.drop("order_year")
+        fact = layers._cut(upsert_fact(old_fact, lines, layers.run_ts))
+        quality.enforce_constraints(quality.constraint_report(
+            customers.drop("action"), products.drop("action"), fact.drop("action")))
+    with log.watching("dim_dates", "gold"):
+        dates = (_current_count(store, "gold", "dim_dates") if store.exists("gold", "dim_dates")
+                 else _write_counted(store, "gold", "dim_dates", layers.dim_dates))
     written = [("gold", "dim_dates", dates)]
     log.record("dim_dates", "gold", "SUCCESS", None, None, _now())
-    written.append(_publish(store, layers, "dim_customers", customers, log))
-    written.append(_publish(store, layers, "dim_products", products, log))
+    written.append(_publish(store, "gold", "dim_customers", customers, log))
+    written.append(_publish(store, "gold", "dim_products", products, log))
     fact_out = fact.withColumn("order_year", F.floor(F.col("order_date_key") / 10000).cast("int"))
     # The fact is stored by order year, so readers filtering on a year prune files.
-    written.append(_publish(store, layers, "fact_sales", fact_out, log, ["order_year"]))
+    written.append(_publish(store, "gold", "fact_sales", fact_out, log, ["order_year"]))
     return written
 
 
@@ -365,7 +390,8 @@ def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=No
     store = TableStore(spark, target)
     init_warehouse(spark, store)
     layers = Layers(spark, folder, as_of=as_of, run_ts=run_ts or run_timestamp())
-    refresh_id, done = _resume_point(store)
+    delivery = hashlib.sha256(repr(delivery_fingerprint(spark, folder)).encode()).hexdigest()
+    refresh_id, done = _resume_point(store, delivery)
     log = LoadLog(store, refresh_id)
     written = []
     for stage in STAGES:
@@ -385,7 +411,7 @@ def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=No
         finally:
             log.flush()
         store.append("meta", "refresh_stages", spark.createDataFrame(
-            [(refresh_id, stage, "DONE", _now())], STAGE_SCHEMA))
+            [(refresh_id, delivery, stage, "DONE", _now())], STAGE_SCHEMA))
     _publish_views(store)
     for layer, names in (("bronze", list(SOURCE_SCHEMAS)),
                          ("silver", list(SOURCE_SCHEMAS)),
@@ -402,12 +428,12 @@ def warehouse_refresh(spark: SparkSession, folder: str, target: str | None = Non
     return refresh(spark, folder, target or scratch_path(spark, "warehouse"))
 
 
-def _resume_point(store: TableStore) -> tuple[str, set]:
-    """The unfinished refresh to resume (and its finished stages), or a new one."""
+def _resume_point(store: TableStore, delivery: str) -> tuple[str, set]:
+    """The refresh to resume, if the last one left this delivery unfinished, or a new one."""
     if store.has_log("meta", "refresh_stages"):
         stages = store.read_log("meta", "refresh_stages")
         last = stages.orderBy(F.desc("finished_at")).first()
-        if last is not None and last["stage"] != STAGES[-1]:
+        if last is not None and last["stage"] != STAGES[-1] and last["delivery"] == delivery:
             rid = last["refresh_id"]
             done = {r["stage"] for r in stages.where(F.col("refresh_id") == rid).collect()}
             return rid, done

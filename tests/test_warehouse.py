@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.plans import warehouse
+from spokewise.plans.layers import Layers
 from spokewise.sources import schemas
 from spokewise.sources.extracts import ingest_csv
 from spokewise.sources.store import TableStore
@@ -32,6 +33,51 @@ def test_refresh_resumes_and_reruns_cleanly(spark, small_folder, tmp_path):
     assert status.where("last_run_status <> 'SUCCESS'").count() == 0
 
 
+def test_deliveries_add_up_to_one_full_load(spark, small_folder):
+    sales = spark.read.parquet(f"{small_folder}/crm_sales_details.parquet")
+    middle = sales.agg(F.percentile_approx("dwh_batch_id", 0.5)).first()[0]
+    older, newer = sales.where(F.col("dwh_batch_id") < middle), sales.where(F.col("dwh_batch_id") >= middle)
+    lines = None
+    for delivered in (older, newer, older):  # the first is sent once more
+        layers = Layers(spark, small_folder, extracts={"crm_sales_details": delivered})
+        applied = layers._cut(warehouse.upsert_lines(lines, layers))
+        lines = applied.drop("action")
+    assert {r.action for r in applied.select("action").distinct().collect()} == {"RETAINED"}
+    expected = Layers(spark, small_folder).silver_sales_state
+    assert lines.where("dwh_create_date is null").count() == 0
+    assert lines.count() == expected.count()
+    assert lines.select(expected.columns).exceptAll(expected).count() == 0
+
+
+def test_reloaded_tables_keep_repeated_rows(spark, small_folder, tmp_path):
+    store, layers = TableStore(spark, str(tmp_path)), Layers(spark, small_folder)
+    rows = layers.silver_locations.count()
+    assert warehouse._reload_silver(layers, store, "erp_loc_a101", layers.silver_locations) == (rows, rows)
+    assert warehouse._reload_silver(layers, store, "erp_loc_a101", layers.silver_locations) == (rows, 0)
+    assert store.read("silver", "erp_loc_a101").count() == rows and len(store.versions("silver", "erp_loc_a101")) == 1
+
+
+def test_only_the_stopped_delivery_is_resumed(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.append("meta", "refresh_stages", spark.createDataFrame(
+        [("run", "monday", "bronze", "DONE", warehouse._now())], warehouse.STAGE_SCHEMA))
+    assert warehouse._resume_point(store, "monday") == ("run", {"bronze"})
+    assert warehouse._resume_point(store, "tuesday")[1] == set()
+
+
+def test_failed_silver_load_is_logged(spark, small_folder, tmp_path, monkeypatch):
+    def broken(*_):
+        raise ValueError("no such column")
+
+    monkeypatch.setattr(warehouse, "upsert_lines", broken)
+    with pytest.raises(ValueError):
+        warehouse.refresh(spark, small_folder, str(tmp_path / "wh"))
+    log = TableStore(spark, str(tmp_path / "wh")).read_log("meta", "load_log")
+    failed = log.where("status = 'FAILED'").collect()
+    assert [(r.table_name, r.layer, r.error_message) for r in failed] == [
+        ("crm_sales_details", "silver", "no such column")]
+
+
 def test_csv_landing_keeps_spaces_and_nulls(spark, tmp_path):
     path = tmp_path / "prd_info.csv"
     # Made-up product rows for the test.
