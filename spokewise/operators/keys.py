@@ -13,6 +13,8 @@ broadcast, and the bucket count is a parameter, so both stay bounded.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -91,9 +93,11 @@ def running_total(df: DataFrame, out: str, order: list, weight: Column | None =
         *parts, "_bucket",
         F.coalesce(F.sum("_n").over(Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (summed.join(F.broadcast(offsets), parts + ["_bucket"])
+    of = {c: f"_of_{c}" for c in (*parts, "_bucket")}  # a NULL partition has offsets too
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(o)) for c, o in of.items()])
+    return (summed.join(F.broadcast(offsets.withColumnsRenamed(of)), same)
             .withColumn(out, F.col("_offset") + F.col("_run"))
-            .drop("_bucket", "_w", "_run", "_offset"))
+            .drop("_bucket", "_w", "_run", "_offset", *of.values()))
 
 
 def assign_dense_keys(df: DataFrame, key: str, order: list, start: int = 1,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import cleanse, features, merge, star
-from spokewise.session import run_date, run_timestamp, scratch_path
+from spokewise.session import materialise, run_date, run_timestamp
 from spokewise.sources.extracts import read_extract
 
 
@@ -89,9 +89,7 @@ class Layers:
         recomputing the lineage, and a lost executor only re-reads files."""
         if not self.materialize:
             return df
-        path = scratch_path(self.spark, "layer")
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return materialise(df, "layer")
 
     # -- silver ---------------------------------------------------------
     @cached_property

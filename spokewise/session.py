@@ -13,7 +13,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clock, adaptive execution for runtime
 # re-planning (partition coalescing, skew-join splitting, broadcast
@@ -72,6 +72,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back from there.
+
+    Later plans start from the files instead of computing ``df`` again, and a
+    lost executor costs no more than reading them anew.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_timestamp() -> _dt.datetime:
     """One UTC timestamp for a whole run, stamped on every row it writes."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)

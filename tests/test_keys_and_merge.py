@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokewise.operators import keys, merge, quality, profile
+from spokewise.operators.stats import exact_percentiles, exact_percentiles_by
 
 
 def test_dense_keys_equal_global_row_number(spark):
@@ -88,3 +91,15 @@ def test_exact_percentiles_match_interpolation(spark):
     got = exact_percentiles(big, "x", [0.0, 0.3, 0.7, 1.0])
     ref = big.agg(F.percentile("x", [0.0, 0.3, 0.7, 1.0])).first()[0]
     assert all(abs(a - b) < 1e-9 for a, b in zip(got, ref))
+
+
+def test_percentiles_of_mostly_equal_values(spark):
+    values = [7.0] * 900 + [float(i) for i in range(100)]
+    table = spark.createDataFrame([("a" if i % 3 else None, v) for i, v in enumerate(values)] + [("a", None)],
+                                  "g string, v double")
+    levels = [0.0, 0.05, 0.5, 0.9, 0.975, 1.0]
+    assert exact_percentiles(table, "v", levels) == pytest.approx(np.percentile(values, [100 * p for p in levels]))
+    found = exact_percentiles_by(table, ["g"], "v", levels)
+    for group, own in (("a", [v for i, v in enumerate(values) if i % 3]), (None, values[::3])):
+        assert found[(group,)] == pytest.approx(np.percentile(own, [100 * p for p in levels]))
+    assert exact_percentiles(table.limit(0), "v", [0.5]) == [None]
