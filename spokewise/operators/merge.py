@@ -95,13 +95,28 @@ def upsert_dimension(target: DataFrame, source: DataFrame, natural_key: str, sur
     return existing.unionByName(inserts)
 
 
+def line_state_per_batch(cleansed: DataFrame, key: list, batch_col: str = "dwh_batch_id",
+                         extracted_col: str = "dwh_extracted_at") -> DataFrame:
+    """The row that each batch leaves for each line key it holds.
+
+    The latest extract time wins, then the first row in ascending order of its
+    columns. The key is added as ``_k0``, ``_k1``, ...
+    """
+    names = [f"_k{i}" for i in range(len(key))]
+    cols = [c for c in cleansed.columns if c not in (extracted_col, "rows_updates")]
+    keyed = cleansed.select(*[k.alias(n) for k, n in zip(key, names)], *cleansed.columns)
+    within_batch = Window.partitionBy(*names, batch_col).orderBy(
+        F.col(extracted_col).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in cols])
+    return keyed.withColumn("_pick", F.row_number().over(within_batch)).where(F.col("_pick") == 1).drop("_pick")
+
+
 def latest_line_state(cleansed: DataFrame, key: list, batch_col: str = "dwh_batch_id",
                       extracted_col: str = "dwh_extracted_at",
                       compare: list[str] | None = None) -> DataFrame:
     """Latest state per line key after applying batches in ascending order.
 
-    Within a batch, the row with the latest extract time wins (then the first
-    in ascending order of its columns). ``rows_updates`` counts later batches
+    Within a batch, one row per line wins (see ``line_state_per_batch``).
+    ``rows_updates`` counts later batches
     whose row differed from the state before them in the ``compare`` columns.
     The result equals applying the batches one by one as upserts. Rows that are
     such a state already bring their ``rows_updates`` along.
@@ -113,11 +128,7 @@ def latest_line_state(cleansed: DataFrame, key: list, batch_col: str = "dwh_batc
     cols = [c for c in cleansed.columns if c not in (extracted_col, "rows_updates")]
     compare = compare or [c for c in cols if c != batch_col]
     knames = [f"_k{i}" for i in range(len(key))]
-    keyed = cleansed.select(*[k.alias(n) for k, n in zip(key, knames)], *cleansed.columns)
-    within_batch = Window.partitionBy(*knames, batch_col).orderBy(
-        F.col(extracted_col).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in cols])
-    per_batch = keyed.withColumn("_pick", F.row_number().over(within_batch)) \
-        .where(F.col("_pick") == 1)
+    per_batch = line_state_per_batch(cleansed, key, batch_col, extracted_col)
     by_batch = Window.partitionBy(*knames).orderBy(batch_col)
     row = F.struct(*[F.col(c) for c in compare])
     prev = F.lag(row).over(by_batch)

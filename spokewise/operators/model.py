@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from spokewise.operators.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from spokewise.operators.keys import assign_dense_keys, running_total
 from spokewise.operators.stats import exact_percentiles, exact_percentiles_by
+from spokewise.session import materialise
 
 TRAIN, TEST = "train", "test"
 FEATURES_COL = "features"
@@ -352,7 +353,7 @@ def cross_validate(df: DataFrame, build, weighted: bool, k: int = 5,
         train = df.where(F.col("fold") != fold)
         test = df.where(F.col("fold") == fold)
         model = fit_pipeline(train, build(), weighted)
-        return fold_metrics(churn_probability(model, test))
+        return fold_metrics(materialise(churn_probability(model, test).select(label, "probability_churn"), "fold"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(one, range(k)))

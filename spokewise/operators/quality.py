@@ -2,8 +2,8 @@
 
 The row rules of one table are fused into a single aggregate (one scan), and
 each rule is one ``count_if``. Uniqueness rules count duplicated groups with a
-partial aggregate; referential rules are anti-joins. The results are unpivoted
-into one row per check.
+partial aggregate; referential rules are anti-joins of counted keys. Each
+result is unpivoted as a whole into one row per check.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import cleansing as fx
@@ -38,37 +38,41 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def _rows(table: str, checks: list[Check], counts: DataFrame) -> DataFrame:
-    """Turn a one-row frame of counts (one column per check) into one row per check."""
-    items = [F.struct(F.lit(c.name).alias("check_name"), F.lit(table).alias("table_name"),
-                      F.lit(c.category).alias("check_category"),
-                      F.lit(c.severity).alias("severity"),
-                      F.col(f"c{i}").cast("bigint").alias("failed_records"),
-                      F.lit(c.description).alias("check_description"))
-             for i, c in enumerate(checks)]
-    out = counts.select(F.explode(F.array(*items)).alias("r")).select("r.*")
-    return out.withColumn("status", F.when(F.col("failed_records") == 0, PASS).otherwise(FAIL))
+def _rows(table: str, checks: list[Check], *counts: DataFrame) -> DataFrame:
+    """One row per check from one-row frames of counts.
 
+    The column ``c3`` holds the count of the fourth check. Every frame is
+    unpivoted as a whole, so it is computed once for all its checks. Other
+    columns are kept.
+    """
+    names = [f"c{i}" for i in range(len(checks))]
+
+    def unpivoted(frame: DataFrame) -> DataFrame:
+        others = [c for c in frame.columns if c not in names]
+        items = [F.struct(F.lit(c.name).alias("check_name"), F.lit(table).alias("table_name"),
+                          F.lit(c.category).alias("check_category"), F.lit(c.severity).alias("severity"),
+                          F.col(f"c{i}").cast("bigint").alias("failed_records"),
+                          F.lit(c.description).alias("check_description"))
+                 for i, c in enumerate(checks) if f"c{i}" in frame.columns]
+        return frame.select(*others, F.explode(F.array(*items)).alias("r")).select(*others, "r.*")
+
+    return reduce(DataFrame.unionByName, map(unpivoted, counts)).withColumn(
+        "status", F.when(F.col("failed_records") == 0, PASS).otherwise(FAIL))
 
-def duplicate_groups(df: DataFrame, keys: list) -> DataFrame:
+
+def duplicate_groups(df: DataFrame, keys: list, out: str = "c") -> DataFrame:
     """Number of key values held by more than one row (NULL keys group together)."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.count_if(F.col("_n") > 1).alias("c")))
-
+            .agg(F.count_if(F.col("_n") > 1).alias(out)))
 
-def orphans(df: DataFrame, key: str, dim: DataFrame) -> DataFrame:
-    """Rows whose non-NULL key is absent from the dimension."""
-    return (df.where(F.col(key).isNotNull()).select(key)
-            .join(dim.select(key), key, "left_anti").agg(F.count(F.lit(1)).alias("c")))
 
+def orphans(df: DataFrame, key: str, dim: DataFrame, out: str = "c") -> DataFrame:
+    """Number of rows whose non-NULL key is absent from the dimension.
 
-def _combine(parts: list[DataFrame]) -> DataFrame:
-    """Side-by-side union of one-value frames: c0, c1, ... as one row."""
-    tagged = [p.select(F.lit(i).alias("_i"), F.col("c").cast("bigint").alias("_c"))
-              for i, p in enumerate(parts)]
-    stacked = reduce(DataFrame.unionByName, tagged)
-    return stacked.agg(*[F.sum(F.when(F.col("_i") == i, F.col("_c"))).alias(f"c{i}")
-                         for i in range(len(parts))])
+    Rows are counted per key first, so a frequent key is one row of the join.
+    """
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .join(dim.select(key), key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(out)))
 
 
 CUSTOMER_CHECKS = [
@@ -81,14 +85,12 @@ CUSTOMER_CHECKS = [
 
 
 def customer_checks(customers: DataFrame, as_of) -> DataFrame:
-    dup = duplicate_groups(customers, ["customer_id"])
     rules = customers.agg(
-        F.count_if(_blank(F.col("customer_number"))).alias("c"),
-        F.count_if(F.col("gender").isNull() | ~F.col("gender").isin(GENDERS)).alias("g"),
-        F.count_if(F.col("birth_date") > F.lit(as_of)).alias("b"),
-        F.count_if(F.col("country").isNull() | (F.col("country") == fx.NOT_AVAILABLE)).alias("n"))
-    parts = [dup] + [rules.select(F.col(x).alias("c")) for x in ("c", "g", "b", "n")]
-    return _rows("dim_customers", CUSTOMER_CHECKS, _combine(parts))
+        F.count_if(_blank(F.col("customer_number"))).alias("c1"),
+        F.count_if(F.col("gender").isNull() | ~F.col("gender").isin(GENDERS)).alias("c2"),
+        F.count_if(F.col("birth_date") > F.lit(as_of)).alias("c3"),
+        F.count_if(F.col("country").isNull() | (F.col("country") == fx.NOT_AVAILABLE)).alias("c4"))
+    return _rows("dim_customers", CUSTOMER_CHECKS, duplicate_groups(customers, ["customer_id"], "c0"), rules)
 
 
 PRODUCT_CHECKS = [
@@ -100,14 +102,11 @@ PRODUCT_CHECKS = [
 
 
 def product_checks(products: DataFrame) -> DataFrame:
-    dup = duplicate_groups(products, ["product_id"])
     rules = products.agg(
-        F.count_if(F.col("product_cost") < 0).alias("a"),
-        F.count_if(_blank(F.col("product_name"))).alias("b"),
-        F.count_if(F.col("product_line").isNull()
-                   | ~F.col("product_line").isin(PRODUCT_LINES)).alias("d"))
-    parts = [dup] + [rules.select(F.col(x).alias("c")) for x in ("a", "b", "d")]
-    return _rows("dim_products", PRODUCT_CHECKS, _combine(parts))
+        F.count_if(F.col("product_cost") < 0).alias("c1"),
+        F.count_if(_blank(F.col("product_name"))).alias("c2"),
+        F.count_if(F.col("product_line").isNull() | ~F.col("product_line").isin(PRODUCT_LINES)).alias("c3"))
+    return _rows("dim_products", PRODUCT_CHECKS, duplicate_groups(products, ["product_id"], "c0"), rules)
 
 
 FACT_CHECKS = [
@@ -128,23 +127,52 @@ FACT_CHECKS = [
 ]
 
 
-def fact_checks(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def fact_rules() -> dict[str, Column]:
+    """The fact checks that a line fails or passes on its own, by their place in FACT_CHECKS."""
     zero = F.lit(0).cast("decimal(18,2)")
-    s = F.coalesce(F.col("sales_amount"), zero)
-    qp = F.coalesce(F.col("quantity"), F.lit(0)).cast("decimal(18,2)") * F.coalesce(F.col("price"), zero)
-    rules = fact.agg(
-        F.count_if(F.col("customer_key").isNull()).alias("a"),
-        F.count_if(F.col("product_key").isNull()).alias("b"),
-        F.count_if(F.col("sales_amount").isNull() | (F.col("sales_amount") <= 0)).alias("d"),
-        F.count_if(F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("e"),
-        F.count_if(F.abs(s - qp) > F.lit(0.01)).alias("f"),
-        F.count_if(F.col("shipping_date_key") < F.col("order_date_key")).alias("h"),
-        F.count_if(F.col("due_date_key") < F.col("order_date_key")).alias("i"))
-    parts = [orphans(fact, "customer_key", customers), orphans(fact, "product_key", products)]
-    parts += [rules.select(F.col(x).alias("c")) for x in ("a", "b", "d", "e", "f")]
-    parts += [duplicate_groups(fact, ["order_number", "product_key"])]
-    parts += [rules.select(F.col(x).alias("c")) for x in ("h", "i")]
-    return _rows("fact_sales", FACT_CHECKS, _combine(parts))
+    sales = F.coalesce(F.col("sales_amount"), zero)
+    expected = F.coalesce(F.col("quantity"), F.lit(0)).cast("decimal(18,2)") * F.coalesce(F.col("price"), zero)
+    return {
+        "c2": F.col("customer_key").isNull(),
+        "c3": F.col("product_key").isNull(),
+        "c4": F.col("sales_amount").isNull() | (F.col("sales_amount") <= 0),
+        "c5": F.col("quantity").isNull() | (F.col("quantity") <= 0),
+        "c6": F.abs(sales - expected) > F.lit(0.01),
+        "c8": F.col("shipping_date_key") < F.col("order_date_key"),
+        "c9": F.col("due_date_key") < F.col("order_date_key")}
+
+
+def fact_checks(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    return _rows("fact_sales", FACT_CHECKS,
+                 orphans(fact, "customer_key", customers, "c0"), orphans(fact, "product_key", products, "c1"),
+                 fact.agg(*[F.count_if(fails).alias(name) for name, fails in fact_rules().items()]),
+                 duplicate_groups(fact, ["order_number", "product_key"], "c7"))
+
+
+def fact_checks_per_batch(lines: DataFrame, batch: str = "dwh_batch_id") -> DataFrame:
+    """The fact checks as they stood after each batch, with the column ``batch``.
+
+    ``lines`` holds the fact line that each batch left for every order line it
+    delivered, with keys looked up in the dimensions (so none is orphaned). A
+    line changes a check's count only in a batch that delivers it, so the counts
+    are running sums of those changes, from one pass over all batches.
+    """
+    rules = {name: F.coalesce(fails, F.lit(False)).cast("int") for name, fails in fact_rules().items()}
+    lines = lines.select(batch, "order_number", "product_key", F.upper("product_number").alias("_pn"),
+                         *[fails.alias(name) for name, fails in rules.items()])
+    states = Window.partitionBy("order_number", "_pn").orderBy(batch)
+    changes = lines.select(
+        batch, "order_number", "product_key", (F.row_number().over(states) == 1).alias("arrived"),
+        *[(F.col(name) - F.lag(name, 1, 0).over(states)).alias(name) for name in rules])
+    # An order line's key becomes a duplicate when the second line with it arrives.
+    arrivals = Window.partitionBy("order_number", "product_key").orderBy(batch)
+    doubled = (changes.where("arrived").withColumn("nth", F.row_number().over(arrivals)).where(F.col("nth") == 2)
+               .groupBy(batch).agg(F.count(F.lit(1)).alias("c7")))
+    per_batch = changes.groupBy(batch).agg(*[F.sum(name).alias(name) for name in rules]).join(doubled, batch, "left")
+    so_far = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)  # one row per batch
+    return _rows("fact_sales", FACT_CHECKS, per_batch.select(
+        batch, F.lit(0).alias("c0"), F.lit(0).alias("c1"),
+        *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in (*rules, "c7")]))
 
 
 def run_checks(customers: DataFrame, products: DataFrame, fact: DataFrame, as_of,
@@ -153,10 +181,20 @@ def run_checks(customers: DataFrame, products: DataFrame, fact: DataFrame, as_of
     results = (customer_checks(customers, as_of)
                .unionByName(product_checks(products))
                .unionByName(fact_checks(fact, customers, products)))
-    return results.select(F.lit(run_id).alias("run_id"), F.lit(layer).alias("layer"),
+    return as_run(results, F.lit(run_id), F.lit(executed_at).cast("timestamp"), layer)
+
+
+def as_run(results: DataFrame, run_id: Column, executed_at: Column, layer: str = "gold") -> DataFrame:
+    """Check results as rows of the check history."""
+    return results.select(run_id.alias("run_id"), F.lit(layer).alias("layer"),
                           "table_name", "check_name", "check_category", "severity",
-                          "failed_records", "status", "check_description",
-                          F.lit(executed_at).cast("timestamp").alias("executed_at"))
+                          "failed_records", "status", "check_description", executed_at.alias("executed_at"))
+
+
+def check_trend(history: DataFrame) -> DataFrame:
+    """``history`` with ``change``: failed records against the same check's run before."""
+    runs = Window.partitionBy("check_name").orderBy("executed_at", "run_id")
+    return history.withColumn("change", F.col("failed_records") - F.lag("failed_records").over(runs))
 
 
 def check_summary(history: DataFrame) -> DataFrame:
@@ -230,40 +268,33 @@ def multi_valued(fact: DataFrame, group: str, value: str, out: str) -> DataFrame
 
 # -- key constraints before publishing -----------------------------------
 
-def surplus_duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows beyond the first per key value (NULLs equal)."""
+def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``missing``: rows without the first key; ``surplus``: rows beyond the first
+    per key value (NULLs equal)."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.sum(F.col("_n") - 1).alias("c")))
+            .agg(F.sum(F.when(F.col(keys[0]).isNull(), F.col("_n"))).alias("missing"),
+                 F.sum(F.col("_n") - 1).alias("surplus")))
 
 
 def constraint_report(customers: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
     """Violations per declared constraint of the three gold tables."""
-    def nulls(df, c):
-        return df.agg(F.count_if(F.col(c).isNull()).alias("c"))
-
-    specs = [
-        ("dim_customers", "customer_key not null", nulls(customers, "customer_key")),
-        ("dim_customers", "customer_key unique", surplus_duplicates(customers, ["customer_key"])),
-        ("dim_customers", "customer_id unique", surplus_duplicates(customers, ["customer_id"])),
-        ("dim_products", "product_key not null", nulls(products, "product_key")),
-        ("dim_products", "product_key unique", surplus_duplicates(products, ["product_key"])),
-        ("dim_products", "product_number unique", surplus_duplicates(products, ["product_number"])),
-        ("fact_sales", "sales_key not null", nulls(fact, "sales_key")),
-        ("fact_sales", "sales_key unique", surplus_duplicates(fact, ["sales_key"])),
-        ("fact_sales", "order line unique",
-         surplus_duplicates(fact.withColumn("_pn", F.upper("product_number")),
-                            ["order_number", "_pn"])),
-        ("fact_sales", "customer_key references dim_customers",
-         orphans(fact, "customer_key", customers)),
-        ("fact_sales", "product_key references dim_products",
-         orphans(fact, "product_key", products)),
-    ]
-    combined = _combine([s[2] for s in specs])
-    items = [F.struct(F.lit(t).alias("table_name"), F.lit(n).alias("constraint_name"),
-                      F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("bigint").alias("violations"))
-             for i, (t, n, _) in enumerate(specs)]
-    out = combined.select(F.explode(F.array(*items)).alias("r")).select("r.*")
-    return out.withColumn("passed", F.col("violations") == 0)
+    def rows(table: str, counts: DataFrame, **constraints: str) -> DataFrame:
+        items = [F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
+                          F.coalesce(F.col(count), F.lit(0)).cast("bigint").alias("violations"))
+                 for count, name in constraints.items()]
+        return counts.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+
+    lines = fact.withColumn("_pn", F.upper("product_number"))
+    parts = [rows(table, key_violations(df, [key]), missing=f"{key} not null", surplus=f"{key} unique")
+             for table, df, key in (("dim_customers", customers, "customer_key"),
+                                    ("dim_products", products, "product_key"), ("fact_sales", fact, "sales_key"))]
+    parts += [
+        rows("dim_customers", key_violations(customers, ["customer_id"]), surplus="customer_id unique"),
+        rows("dim_products", key_violations(products, ["product_number"]), surplus="product_number unique"),
+        rows("fact_sales", key_violations(lines, ["order_number", "_pn"]), surplus="order line unique"),
+        rows("fact_sales", orphans(fact, "customer_key", customers, "c"), c="customer_key references dim_customers"),
+        rows("fact_sales", orphans(fact, "product_key", products, "c"), c="product_key references dim_products")]
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("violations") == 0)
 
 
 class ConstraintViolation(RuntimeError):

@@ -119,9 +119,10 @@ def _lookup_keys(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 
 def fact_lines(sales_state: DataFrame, customers: DataFrame, products: DataFrame, run_ts,
-               start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+               start=CALENDAR_START, end=CALENDAR_END, keep: tuple = ()) -> DataFrame:
     """One row per order line of the latest sales state with its dimension and
-    date keys, before the line gets its own surrogate key."""
+    date keys, before the line gets its own surrogate key. Columns named in
+    ``keep`` are passed on."""
     return _lookup_keys(sales_state, customers, products).select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_number"),
@@ -134,7 +135,7 @@ def fact_lines(sales_state: DataFrame, customers: DataFrame, products: DataFrame
         F.col("sls_price").cast("decimal(18,2)").alias("price"),
         F.col("sls_sales").cast("decimal(18,2)").alias("sales_amount"),
         F.lit(run_ts).cast("timestamp").alias("created_at"),
-        F.lit(None).cast("timestamp").alias("updated_at"))
+        F.lit(None).cast("timestamp").alias("updated_at"), *keep)
 
 
 def fact_sales(sales_state: DataFrame, customers: DataFrame, products: DataFrame, run_ts,

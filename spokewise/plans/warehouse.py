@@ -16,14 +16,15 @@ import uuid
 import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import merge, quality, star
 from spokewise.plans.layers import Layers, delivery_fingerprint, sales_line_key
-from spokewise.session import run_timestamp, scratch_path
-from spokewise.sources.extracts import read_extract
+from spokewise.session import materialise, run_timestamp, scratch_path
+from spokewise.sources.extracts import read_csv_lines, read_extract
 from spokewise.sources.schemas import SOURCE_SCHEMAS
 from spokewise.sources.store import TableStore
 
@@ -32,6 +33,7 @@ LOG_SCHEMA = ("run_id string, table_name string, layer string, status string, "
               "run_started_at timestamp, run_ended_at timestamp")
 STAGE_SCHEMA = "refresh_id string, delivery string, stage string, status string, finished_at timestamp"
 
+CHECK_HISTORY = "dq_check_results"
 SILVER_KEYS = {
     "crm_cust_info": ["cst_id"],
     "crm_prd_info": ["prd_id"],
@@ -101,6 +103,12 @@ def _unchanged(store: TableStore, layer: str, name: str, counts: dict | None) ->
             and not any(counts.get(a, 0) for a in (merge.INSERT, merge.UPDATE, merge.RESTAMPED)))
 
 
+def _stored(store: TableStore, layer: str, name: str) -> DataFrame | None:
+    """The current table, or None before anything was loaded into it."""
+    table = store.read(layer, name) if store.exists(layer, name) else None
+    return None if table is None or table.isEmpty() else table
+
+
 def _current_count(store: TableStore, layer: str, name: str) -> int:
     return store.spark.read.parquet(store.current_path(layer, name)).count()
 
@@ -129,6 +137,42 @@ def load_bronze(spark: SparkSession, folder: str, store: TableStore, log: LoadLo
     return spark.createDataFrame(results, "table_name string, rows_loaded bigint, status string")
 
 
+def load_bronze_csv(spark: SparkSession, folder: str, store: TableStore, log: LoadLog) -> DataFrame:
+    """Land each extract from the comma-separated files in ``{folder}/{name}.csv``.
+
+    Rejected lines are appended to ``meta.rejected_lines`` with their file name.
+    Returns loaded and rejected rows and the NULL fields of the loaded ones.
+    """
+    results = []
+    for name, schema in SOURCE_SCHEMAS.items():
+        started = _now()
+        with log.watching(name, "bronze"):
+            lines = materialise(read_csv_lines(spark, f"{folder.rstrip('/')}/{name}.csv", schema), "csv-lines")
+            good, bad = lines.where("rejected_line is null"), lines.where("rejected_line is not null")
+            nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in schema.names])
+            loaded, null_fields = good.agg(F.count(F.lit(1)), F.coalesce(F.sum(nulls), F.lit(0))).first()
+            rejected = bad.count()
+            if rejected:
+                store.append("meta", "rejected_lines", bad.select(
+                    F.lit(name).alias("table_name"), "file_name", "rejected_line", F.lit(started).alias("rejected_at")))
+            store.replace("bronze", name, good.select(schema.names))
+        log.record(name, "bronze", "SUCCESS", loaded, 0, started)
+        results.append((name, loaded, rejected, null_fields))
+    return spark.createDataFrame(
+        results, "table_name string, rows_loaded bigint, rows_rejected bigint, null_fields bigint")
+
+
+def csv_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land comma-separated extracts as bronze tables of the warehouse ``target``
+    (by default a new one), with the loaded and rejected rows per table."""
+    store = TableStore(spark, target or scratch_path(spark, "warehouse"))
+    log = LoadLog(store, str(uuid.uuid4()))
+    try:
+        return load_bronze_csv(spark, folder, store, log)
+    finally:
+        log.flush()
+
+
 def bronze_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land the six extracts as bronze tables and report rows loaded per table.
 
@@ -243,12 +287,11 @@ def load_silver(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
                 log.record(name, "silver", "SUCCESS", new, 0, started)
                 written.append(("silver", name, rows))
                 continue
-            current = store.read("silver", name) if store.exists("silver", name) else None
-            merged = layers._cut(upsert_silver(current, source, SILVER_KEYS[name], layers.run_ts))
+            merged = layers._cut(upsert_silver(_stored(store, "silver", name), source, SILVER_KEYS[name], layers.run_ts))
         written.append(_publish(store, "silver", name, merged, log))
     name = "crm_sales_details"
     with log.watching(name, "silver"):
-        lines = layers._cut(upsert_lines(store.read("silver", name) if store.exists("silver", name) else None, layers))
+        lines = layers._cut(upsert_lines(_stored(store, "silver", name), layers))
     written.append(_publish(store, "silver", name, lines, log))
     return written
 
@@ -304,7 +347,7 @@ def load_gold(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
     """Dates, customers and products, then the fact against the merged keys, all
     from the stored silver tables; constraints are checked before anything is published."""
     def current(name):
-        return store.read("gold", name) if store.exists("gold", name) else None
+        return _stored(store, "gold", name)
 
     def silver(name):
         return store.read("silver", name)
@@ -347,17 +390,20 @@ def run_quality(layers: Layers, store: TableStore, run_id: str) -> DataFrame:
     customers = store.read("gold", "dim_customers")
     products = store.read("gold", "dim_products")
     fact = store.read("gold", "fact_sales").drop("order_year")
-    results = quality.run_checks(customers, products, fact, layers.as_of, run_id, layers.run_ts)
-    results = layers._cut(results)
-    prior = store.read_log("meta", "dq_check_results").agg(F.max("check_id")).first()[0] \
-        if store.has_log("meta", "dq_check_results") else 0
-    numbered = star.assign_dense_keys(results, "check_id", ["table_name", "check_name"],
+    return append_checks(store, quality.run_checks(customers, products, fact, layers.as_of, run_id, _now()))
+
+
+def append_checks(store: TableStore, results: DataFrame, warn: bool = True) -> DataFrame:
+    """Append check results to the history with increasing ids; CRITICAL failures warn."""
+    results = materialise(results, "checks")
+    prior = store.read_log("meta", CHECK_HISTORY).agg(F.max("check_id")).first()[0] \
+        if store.has_log("meta", CHECK_HISTORY) else 0
+    numbered = star.assign_dense_keys(results, "check_id", ["run_id", "table_name", "check_name"],
                                       start=(prior or 0) + 1, by_range=False)
-    store.append("meta", "dq_check_results", numbered)
-    critical = results.where((F.col("status") == quality.FAIL)
-                             & (F.col("severity") == quality.CRITICAL)).count()
-    if critical:
-        warnings.warn(f"{critical} CRITICAL quality checks failed in run {run_id}")
+    store.append("meta", CHECK_HISTORY, numbered)
+    failed = (F.col("status") == quality.FAIL) & (F.col("severity") == quality.CRITICAL)
+    for run in results.where(failed).groupBy("run_id").count().collect() if warn else ():
+        warnings.warn(f"{run['count']} CRITICAL quality checks failed in run {run['run_id']}")
     return results
 
 
@@ -371,25 +417,43 @@ STAGES = ["bronze", "silver", "gold", "quality"]
 
 
 def init_warehouse(spark: SparkSession, store: TableStore) -> None:
-    """Create the bronze tables (empty, with their declared types) and the
-    calendar when absent, so readers find every layer before the first load."""
-    for name, schema in SOURCE_SCHEMAS.items():
-        if not store.exists("bronze", name):
-            store.replace("bronze", name, spark.createDataFrame([], schema))
-    if not store.exists("gold", "dim_dates"):
-        store.replace("gold", "dim_dates", star.dim_dates(spark))
+    """Create empty tables with the types of every layer, and the calendar, when
+    absent, so readers find every layer before the first load."""
+    if store.exists("gold", "dim_dates"):  # created last
+        return
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
+    layers = Layers(spark, "", extracts=empty, materialize=False)
+    sources = _silver_sources(layers)
+    silver = {name: upsert_silver(None, source, SILVER_KEYS[name], layers.run_ts) for name, source in sources.items()}
+    silver |= {name: sources[name] for name in RELOADED}
+    silver["crm_sales_details"] = layers.silver_sales_state.withColumn(
+        "dwh_create_date", F.lit(layers.run_ts).cast("timestamp"))
+    customers = upsert_customer_dimension(None, star.customer_members(
+        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], layers.run_ts), layers.run_ts)
+    products = upsert_product_dimension(None, star.product_members(
+        silver["crm_prd_info"], silver["erp_px_cat_g1v2"], layers.run_ts), layers.run_ts)
+    fact = upsert_fact(None, star.fact_lines(silver["crm_sales_details"], customers, products, layers.run_ts),
+                       layers.run_ts).withColumn("order_year", F.lit(None).cast("int"))
+    gold = {"dim_customers": customers, "dim_products": products, "fact_sales": fact}
+    for layer, tables in (("bronze", empty), ("silver", silver), ("gold", gold)):
+        for name, table in tables.items():
+            if not store.exists(layer, name):
+                store.replace(layer, name, spark.createDataFrame([], table.drop("action").schema))
+    store.replace("gold", "dim_dates", star.dim_dates(spark))
 
 
 def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=None,
-            fail_at: str | None = None) -> DataFrame:
+            fail_at: str | None = None, land=load_bronze) -> DataFrame:
     """Run bronze, silver, gold and quality in order; resume an unfinished refresh.
 
-    Returns one row per written table: layer, table_name, row_count.
-    ``fail_at`` names a stage to stop before, for exercising restarts.
+    Every layer is built from the stored one before it. ``land`` loads the
+    delivery into bronze: ``load_bronze`` or ``load_bronze_csv``. Returns one row
+    per written table: layer, table_name, row_count. ``fail_at`` names a stage
+    to stop before, for exercising restarts.
     """
     store = TableStore(spark, target)
     init_warehouse(spark, store)
-    layers = Layers(spark, folder, as_of=as_of, run_ts=run_ts or run_timestamp())
+    run_ts = run_ts or run_timestamp()
     delivery = hashlib.sha256(repr(delivery_fingerprint(spark, folder)).encode()).hexdigest()
     refresh_id, done = _resume_point(store, delivery)
     log = LoadLog(store, refresh_id)
@@ -401,8 +465,10 @@ def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=No
             raise RuntimeError(f"refresh stopped before stage {stage}")
         try:
             if stage == "bronze":
-                load_bronze(spark, folder, store, log)
-            elif stage == "silver":
+                land(spark, folder, store, log)
+            layers = Layers(spark, folder, as_of=as_of, run_ts=run_ts,
+                            extracts={name: store.read("bronze", name) for name in SOURCE_SCHEMAS})
+            if stage == "silver":
                 load_silver(layers, store, log)
             elif stage == "gold":
                 load_gold(layers, store, log)
@@ -422,6 +488,23 @@ def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=No
     return spark.createDataFrame(written, "layer string, table_name string, row_count bigint")
 
 
+def load_deliveries(spark: SparkSession, folders: list[str], target: str) -> DataFrame:
+    """Load deliveries one after another and report what each did to the order lines.
+
+    One row per delivery (from 1) and layer: lines inserted, lines updated, and
+    lines the layer holds afterwards.
+    """
+    results = []
+    for number, folder in enumerate(folders, 1):
+        rows = {(r.layer, r.table_name): r.row_count for r in refresh(spark, folder, target).collect()}
+        log = TableStore(spark, target).read_log("meta", "load_log")
+        for r in latest_load_status(log).where("table_name in ('crm_sales_details', 'fact_sales')").collect():
+            if r.layer != "bronze":
+                results.append((number, r.layer, r.rows_inserted, r.rows_updated, rows[r.layer, r.table_name]))
+    return spark.createDataFrame(
+        results, "delivery int, layer string, rows_inserted bigint, rows_updated bigint, row_count bigint")
+
+
 def warehouse_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The whole load into ``target`` (by default a new folder under the shared
     checkpoint folder), with row counts per written table."""

@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions import cleansing as fx
-from spokewise.operators import profile, quality
-from spokewise.plans.layers import Layers
+from spokewise.operators import merge, profile, quality, star
+from spokewise.plans.layers import Layers, sales_line_key
+from spokewise.plans.warehouse import CHECK_HISTORY, append_checks
+from spokewise.session import materialise, scratch_path
 from spokewise.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
+from spokewise.sources.store import TableStore
 
 SALES_OUTPUT = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
                 "sls_due_dt", "sls_sales", "sls_quantity", "sls_price", "dwh_batch_id"]
@@ -114,14 +117,38 @@ def dq_fact_checks(spark: SparkSession, folder: str) -> DataFrame:
         .select(quality.RESULT_COLUMNS)
 
 
-def dq_check_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """All nineteen checks as one run (not yet appended; see ``warehouse``)."""
+def dq_check_run(spark: SparkSession, folder: str, run_id: str | None = None, target: str | None = None) -> DataFrame:
+    """All nineteen checks as one run, appended to the check history of ``target``
+    (by default a new warehouse folder); critical failures only warn."""
     layers = Layers.of(spark, folder)
     out = quality.run_checks(layers.dim_customers, layers.dim_products, layers.fact_sales,
                              layers.as_of, run_id or str(uuid.uuid4()),
                              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    return out.select("run_id", "layer", "table_name", "check_name", "check_category",
-                      "severity", "failed_records", "status", "check_description", "executed_at")
+    return append_checks(TableStore(spark, target or scratch_path(spark, "warehouse")), out)
+
+
+def dq_check_trend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Failed records per check after each weekly sales extract, and their change.
+
+    The history holds one run per extract, as if the checks had followed every load.
+    """
+    layers = Layers.of(spark, folder)
+    lines = merge.line_state_per_batch(layers.timed_sales, sales_line_key())
+    facts = star.fact_lines(lines, layers.dim_customers, layers.dim_products, layers.run_ts,
+                            layers.calendar_start, layers.calendar_end, keep=("dwh_batch_id",))
+    results = materialise(quality.fact_checks_per_batch(facts), "check-runs")
+    # The dimensions are the same in every run: nine rows, repeated for each extract.
+    same = quality.customer_checks(layers.dim_customers, layers.as_of).unionByName(
+        quality.product_checks(layers.dim_products)).collect()
+    repeated = F.explode(F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in row.asDict().items()]) for row in same]))
+    results = results.unionByName(
+        results.select("dwh_batch_id").distinct().select("dwh_batch_id", repeated.alias("r")).select("dwh_batch_id", "r.*"))
+    run_id = F.col("dwh_batch_id").cast("string")
+    store = TableStore(spark, target or scratch_path(spark, "warehouse"))
+    append_checks(store, quality.as_run(results, run_id, F.try_to_timestamp(run_id, F.lit("yyyyMMdd"))), warn=False)
+    return quality.check_trend(store.read_log("meta", CHECK_HISTORY)).select(
+        F.col("run_id").cast("long").alias("dwh_batch_id"), "check_name", "table_name", "severity",
+        "failed_records", "status", "change")
 
 
 # -- validation probes ------------------------------------------------------

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spokewise.sources.schemas import ALL_SCHEMAS
 
@@ -32,6 +32,19 @@ def read_extracts(spark: SparkSession, folder: str, names=None) -> dict[str, Dat
     return {n: read_extract(spark, folder, n) for n in names}
 
 
+def read_csv_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of headed, comma-separated files, bound by position, good and bad.
+
+    Quote marks are ordinary characters, nothing is trimmed, an empty field is
+    NULL. ``rejected_line`` holds a line with too few or too many fields or a
+    value that does not fit its column (else NULL), ``file_name`` its file.
+    """
+    return (spark.read.schema(StructType([*schema.fields, StructField("rejected_line", StringType())]))
+            .option("header", True).option("enforceSchema", True).option("quote", "")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "rejected_line")
+            .csv(path).select("*", F.col("_metadata.file_path").alias("file_name")))
+
+
 def ingest_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load a headed, comma-separated file by position.
 

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.plans import warehouse
+from spokewise.operators import quality, risk
+from spokewise.plans import model_jobs, warehouse, warehouse_jobs
 from spokewise.plans.layers import Layers
 from spokewise.sources import schemas
-from spokewise.sources.extracts import ingest_csv
+from spokewise.sources.extracts import ingest_csv, read_csv_lines
 from spokewise.sources.store import TableStore
 
 
@@ -86,3 +87,51 @@ def test_csv_landing_keeps_spaces_and_nulls(spark, tmp_path):
     row = ingest_csv(spark, str(path), schemas.CRM_PRD_INFO).first()
     assert row.prd_nm == "Frame " and row.prd_line == "R " and row.prd_cost is None
     assert row.prd_end_dt is None and row.prd_id == 1
+
+
+def test_csv_lines_that_do_not_fit_are_kept_apart(spark, tmp_path):
+    path = tmp_path / "prd_info.csv"
+    # Made-up product rows for the test: two good ones, a comma too many, a field too few, no number.
+    good = ['1,A-1,"Frame" ,12.5,R ,2003-07-01,', "2,A-2,,,,2004-01-01,2005-01-01"]
+    bad = ["3,A-3,Frame, red,1,R,2003-07-01,", "4,A-4,Frame,1,R,2003-07-01", "x,A-5,Frame,1,R,2003-07-01,"]
+    path.write_text("\n".join(["id,key,nm,cost,line,start,end", *good, *bad]) + "\n")
+    lines = read_csv_lines(spark, str(path), schemas.CRM_PRD_INFO).cache()
+    assert sorted(r.rejected_line for r in lines.where("rejected_line is not null").collect()) == sorted(bad)
+    loaded = {r.prd_id: r for r in lines.where("rejected_line is null").collect()}
+    assert set(loaded) == {1, 2} and loaded[1].prd_nm == '"Frame" ' and loaded[1].prd_cost == 12.5
+    assert loaded[2].prd_nm is None and loaded[1].file_name.endswith("prd_info.csv")
+
+
+def test_check_runs_are_appended_and_the_trend_ends_with_them(spark, small_folder, tmp_path):
+    target = str(tmp_path / "wh")
+    for run in ("first", "second"):
+        results = warehouse_jobs.dq_check_run(spark, small_folder, run, target)
+    history = TableStore(spark, target).read_log("meta", warehouse.CHECK_HISTORY)
+    assert sorted(r.check_id for r in history.collect()) == list(range(1, 39))
+    assert {r.run_id for r in quality.latest_run(history).collect()} == {"second"}
+    columns = ["check_name", "table_name", "severity", "failed_records", "status"]
+    trend = warehouse_jobs.dq_check_trend(spark, small_folder).cache()
+    last = trend.agg(F.max("dwh_batch_id")).first()[0]
+    assert trend.where(F.col("dwh_batch_id") == last).select(columns).exceptAll(results.select(columns)).isEmpty()
+    # One earlier run, checked on the star built from the extracts up to it.
+    layers = Layers(spark, small_folder)
+    middle = trend.agg(F.percentile_approx("dwh_batch_id", 0.4)).first()[0]
+    earlier = Layers(spark, small_folder, extracts={
+        "crm_sales_details": layers.extract("crm_sales_details").where(F.col("dwh_batch_id") <= middle)})
+    expected = quality.fact_checks(earlier.fact_sales, earlier.dim_customers, earlier.dim_products).select(columns)
+    found = trend.where((F.col("dwh_batch_id") == middle) & (F.col("table_name") == "fact_sales")).select(columns)
+    assert found.count() == 10 and found.exceptAll(expected).isEmpty()
+
+
+def test_churn_results_are_stored_for_the_risk_reports(spark, small_folder, tmp_path):
+    target = str(tmp_path / "wh")
+    rows = {r.table_name: r for r in model_jobs.churn_refresh(spark, small_folder, target).collect()}
+    assert all(r.row_count == r.customers > 0 for r in rows.values())
+    store = TableStore(spark, target)
+    predictions = store.read("gold", "customer_churn_predictions")
+    scoring = store.read("gold", "customer_churn_scoring")
+    assert predictions.select("customer_id").exceptAll(scoring.select("customer_id")).isEmpty()
+    assert risk.risk_kpis(risk.risk_detail(predictions, scoring)).first() is not None
+    assert spark.table("churn_risk_detail").count() == rows["customer_churn_predictions"].row_count
+    counts = store.read_log("meta", "risk_tier_counts").agg(F.sum("count")).first()[0]
+    assert counts == predictions.count() and store.read("gold", "churn_feature_importance").count() > 0
