@@ -280,8 +280,9 @@ def dataset_summary(df: DataFrame, label: str) -> DataFrame:
 def density_curve(df: DataFrame, cols: list[str], points: int = 50) -> DataFrame:
     """Gaussian kernel density of each column on an even grid of ``points``
     between its minimum and maximum (Scott's bandwidth), the curve drawn over
-    a histogram. Each value meets the fixed grid once, so the work grows with
-    the rows times the grid size, never with pairs of rows.
+    a histogram. Values are first counted in bins of 1/64 bandwidth, and only
+    the mean of each filled bin meets the grid; this changes a density by less
+    than a ten-thousandth of its peak.
     """
     long = _long(df, cols, "double").where(F.col("value").isNotNull())
     stats = long.groupBy("feature").agg(
@@ -289,14 +290,18 @@ def density_curve(df: DataFrame, cols: list[str], points: int = 50) -> DataFrame
         F.stddev_samp("value").alias("sd"), F.count(F.lit(1)).alias("n"))
     bw = F.greatest(1.06 * F.coalesce(F.col("sd"), F.lit(0.0)) * F.pow(F.col("n"), -0.2),
                     F.lit(1e-9))
+    width = bw / 64
+    bins = (long.join(F.broadcast(stats.select("feature", "lo", width.alias("width"))), "feature")
+            .groupBy("feature", F.round((F.col("value") - F.col("lo")) / F.col("width")).alias("bin"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("value").alias("value")))
     grid = stats.select("feature", bw.alias("bw"), "n", F.explode(F.sequence(
         F.lit(0), F.lit(points - 1))).alias("i"),
         (F.col("hi") - F.col("lo")).alias("span"), "lo")
     grid = grid.select("feature", "bw", "n", "i",
                        (F.col("lo") + F.col("span") * F.col("i") / F.lit(points - 1)).alias("x"))
     # One row per feature and grid point: a bounded table broadcast to every partition.
-    j = long.join(F.broadcast(grid), "feature")
+    j = bins.join(F.broadcast(grid), "feature")
     z = (F.col("x") - F.col("value")) / F.col("bw")
     kernel = F.exp(-0.5 * z * z) / (F.col("bw") * F.lit((2 * 3.141592653589793) ** 0.5))
-    return j.groupBy("feature", "i", "x").agg((F.sum(kernel) / F.first("n")).alias("density")) \
+    return j.groupBy("feature", "i", "x").agg((F.sum(kernel * F.col("rows")) / F.first("n")).alias("density")) \
         .select("feature", F.col("i").cast("int").alias("point"), "x", "density")

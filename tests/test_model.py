@@ -107,3 +107,15 @@ def test_density_integrates_to_one(spark):
     curve = sorted((r.x, r.density) for r in profile.density_curve(df, ["v"], 200).collect())
     area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(curve, curve[1:]))
     assert 0.85 < area < 1.0
+
+
+def test_density_equals_the_sum_of_kernels(spark):
+    from spokewise.operators import profile
+    rnd = random.Random(3)
+    values = [rnd.gauss(50, 12) for _ in range(400)] + [60.0] * 100
+    mean = sum(values) / len(values)
+    width = 1.06 * math.sqrt(sum((v - mean) ** 2 for v in values) / (len(values) - 1)) * len(values) ** -0.2
+    curve = profile.density_curve(spark.createDataFrame([(v,) for v in values], "v double"), ["v"], 20).collect()
+    exact = {r.x: sum(math.exp(-0.5 * ((r.x - v) / width) ** 2) for v in values)
+             / (len(values) * width * math.sqrt(2 * math.pi)) for r in curve}
+    assert len(curve) == 20 and all(abs(r.density - exact[r.x]) < 1e-4 * max(exact.values()) for r in curve)
