@@ -7,7 +7,7 @@ documents by exact size, and seeded documents are taken for each size's count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd

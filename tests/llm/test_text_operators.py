@@ -1,7 +1,6 @@
 """Text operators on small made-up rows, compared with brute force."""
 
 import collections
-import os
 import re
 
 import numpy as np
