@@ -172,81 +172,94 @@ def _common_keys(docs: DataFrame, length: int) -> np.ndarray:
     return np.sort(np.array([row["key"] for row in common.select("key").collect()], np.int64).view(np.uint64))
 
 
+def _identity() -> list[Column]:
+    """``doc_id`` with a number for null, and ``version``, which tells apart the texts of one id."""
+    return [F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), F.xxhash64("doc_id", "text").alias("version")]
+
+
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id``, ``start`` and ``windows``: where windows begin that also start earlier.
+    """``doc_id``, ``version``, ``start`` and ``windows``: where windows begin that also start earlier.
 
-    Earlier is a smaller ``doc_id``, or the same and further left. Rows with
-    the same id and text are treated alike; a null id comes first.
+    Earlier is a smaller ``doc_id``, or the same and further left. A null id
+    comes first. Different texts with one id, or with none, are documents of
+    their own in the order of their ``version``; rows with the same id and text
+    are treated alike.
     """
     common = _common_keys(docs, length)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].fill_null(-(1 << 63)).to_numpy()
+            ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
             parts = list(_text_runs(batch["text"], length))
             text, start, count, key, content = (np.concatenate(column) for column in zip(*parts))
-            doc = ids[text]
+            doc, version = ids[text], versions[text]
             # Within a batch, equal runs after the first are settled at once: a common
             # passage leaves one row per batch.
-            order = np.lexsort((start, doc, content, key))
-            doc, start, count, key, content, text = (x[order] for x in (doc, start, count, key, content, text))
+            order = np.lexsort((start, version, doc, content, key))
+            doc, version, start, count, key, content, text = (
+                x[order] for x in (doc, version, start, count, key, content, text))
             new = np.ones(len(doc), bool)
             new[1:] = (key[1:] != key[:-1]) | (content[1:] != content[:-1])
             first = np.flatnonzero(new)[np.cumsum(new) - 1]
-            settled = (doc != doc[first]) | (start != start[first])
+            settled = (doc != doc[first]) | (version != version[first]) | (start != start[first])
             single = ~settled & np.isin(key, common)
             if single.any():
                 each = np.repeat(np.flatnonzero(single), count[single])
                 nth = np.arange(len(each)) - np.repeat(np.cumsum(count[single]) - count[single], count[single])
                 hashes = _window_hashes(batch["text"], text[each], start[each] + nth, length)
                 keep = ~single
-                doc, start = np.append(doc[keep], doc[each]), np.append(start[keep], start[each] + nth)
+                doc, version = np.append(doc[keep], doc[each]), np.append(version[keep], version[each])
+                start = np.append(start[keep], start[each] + nth)
                 count, settled = np.append(count[keep], np.ones(len(each), int)), np.append(
                     settled[keep], np.zeros(len(each), bool))
                 key, content = np.append(key[keep], hashes), np.append(content[keep], hashes)
             # Settled runs need no company: their key only spreads them.
             key = np.where(settled, content + start.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), key)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(doc), "start": pa.array(start, pa.int32()), "windows": pa.array(count, pa.int32()),
+                "doc_id": pa.array(doc), "version": pa.array(version),
+                "start": pa.array(start, pa.int32()), "windows": pa.array(count, pa.int32()),
                 "key": pa.array(key.view(np.int64)), "content": pa.array(np.where(settled, 0, content).view(np.int64))})
 
-    found = docs.select("doc_id", "text").mapInArrow(
-        runs, "doc_id bigint, start int, windows int, key bigint, content bigint")
-    by_content = Window.partitionBy("key", "content").orderBy("doc_id", "start")
+    found = docs.select(*_identity(), "text").mapInArrow(
+        runs, "doc_id bigint, version bigint, start int, windows int, key bigint, content bigint")
+    by_content = Window.partitionBy("key", "content").orderBy("doc_id", "version", "start")
     by_key = Window.partitionBy("key")
     marked = (found.withColumn("nth", F.rank().over(by_content))
               .withColumn("differ", F.min("content").over(by_key) != F.max("content").over(by_key))
               .withColumn("settled", (F.col("content") == 0) | (F.col("nth") > 1))
-              .where("settled or differ").select("doc_id", "start", "windows", "key", "settled"))
+              .where("settled or differ").select("doc_id", "version", "start", "windows", "key", "settled"))
     marked = stored(marked, "repeated-runs")
 
-    open_ = marked.where("not settled").groupBy(F.col("doc_id").alias("doc")).agg(
+    open_ = marked.where("not settled").groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("start", "windows", "key")).alias("runs"))
-    texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), "text").join(open_, "doc")
+    texts = docs.select(*_identity(), "text").join(open_, ["doc_id", "version"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = []
-            for doc, text, wanted in zip(batch["doc"].to_pylist(), batch["text"], batch["runs"].to_pylist()):
+            for doc, version, text, wanted in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(),
+                                                  batch["text"], batch["runs"].to_pylist()):
                 data = text.as_py().encode() if text.is_valid else b""
                 for run in wanted:
                     start, end = run["start"], run["start"] + run["windows"] - 1 + length
                     if end <= len(data):
-                        spans.append((run["key"], doc, start, data[start:end]))
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            columns = zip(*spans) if spans else [()] * 4
+                        spans.append((run["key"], doc, version, start, data[start:end]))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+            columns = zip(*spans) if spans else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
-                                             ["key", "doc_id", "start", "bytes"])
+                                             ["key", "doc_id", "version", "start", "bytes"])
 
-    segments = (texts.mapInArrow(cut, "key bigint, doc_id bigint, start int, bytes binary")
-                .repartition("key").sortWithinPartitions("key", "doc_id", "start"))
+    segments = (texts.mapInArrow(cut, "key bigint, doc_id bigint, version bigint, start int, bytes binary")
+                .repartition("key").sortWithinPartitions("key", "doc_id", "version", "start"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", 1 << 19):
-            doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-            order = np.lexsort((start, doc))
-            once = np.ones(len(order), bool)  # a row given twice is no repetition of itself
-            once[1:] = (doc[order[1:]] != doc[order[:-1]]) | (start[order[1:]] != start[order[:-1]])
+            doc, version, start = (table[name].to_numpy() for name in ("doc_id", "version", "start"))
+            order = np.lexsort((start, version, doc))
+            once = np.zeros(len(order), bool)  # a row given twice is no repetition of itself
+            once[:1] = True
+            for part in (doc, version, start):
+                once[1:] |= part[order[1:]] != part[order[:-1]]
             order = order[once]
             column = table["bytes"].take(pa.array(order)).to_pylist()
             repeated = repeated_windows([np.frombuffer(b, np.uint8) for b in column], length)
@@ -258,11 +271,12 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             first = np.flatnonzero(new)
             row = order[owner[hit[first]]]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(doc[row]), "start": pa.array(start[row] + nth[hit[first]], pa.int32()),
+                "doc_id": pa.array(doc[row]), "version": pa.array(version[row]),
+                "start": pa.array(start[row] + nth[hit[first]], pa.int32()),
                 "windows": pa.array(np.diff(np.append(first, len(hit))), pa.int32())})
 
-    closer = segments.mapInArrow(compare, "doc_id bigint, start int, windows int")
-    return marked.where("settled").select("doc_id", "start", "windows").union(closer)
+    closer = segments.mapInArrow(compare, "doc_id bigint, version bigint, start int, windows int")
+    return marked.where("settled").select("doc_id", "version", "start", "windows").union(closer)
 
 
 def _window_hashes(texts: pa.Array, text: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
@@ -309,9 +323,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
 
     A null text counts as empty. A column of that name is replaced.
     """
-    runs = repeated_runs(docs, length).groupBy(F.col("doc_id").alias("doc")).agg(
+    runs = repeated_runs(docs, length).groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("start", "windows")).alias("runs"))
-    rows = docs.select(F.struct(*[c for c in docs.columns if c != "repeats"]).alias("row"),
-                       F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"))
-    return rows.join(runs, "doc", "left").select(
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "repeats"]).alias("row"), *_identity())
+    return rows.join(runs, ["doc_id", "version"], "left").select(
         "row.*", remove_spans("row.text", "runs", length, as_text).alias("repeats"))

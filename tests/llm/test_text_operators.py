@@ -130,6 +130,15 @@ def test_repeated_passages_equal_brute_force(docs):
         assert found[row.doc_id].n_removed == sum(gone)
 
 
+def test_texts_that_share_an_id_or_have_none_are_cut_apart(spark):
+    passage, own = prose(60), [prose(300 - 50 * i) + str(i) for i in range(4)]
+    rows = [(None, own[0]), (None, own[1] + passage), (7, own[2]), (7, own[3] + passage), (8, passage)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.text: bytes(r.repeats.kept).decode() for r in substring_dedup.remove_repeats(table, 100).collect()}
+    assert found == {own[0]: own[0], own[1] + passage: own[1] + passage, own[2]: own[2],
+                     own[3] + passage: own[3], passage: ""}
+
+
 def test_budget_is_fitted_and_targets_are_limited(docs):
     taken = source_mixing.fit_budget(np.array([3, 5, 11]), np.array([4, 10, 7]), 68)
     assert taken @ np.array([3, 5, 11]) == 68 and (taken <= [4, 10, 7]).all()
