@@ -10,7 +10,9 @@ one anchor form a run, and a run's bytes travel together:
    breadth-first backward extension on their Burrows-Wheeler transform derives
    the common prefixes of neighbouring suffixes by increasing length up to
    ``length``, which tells the equal windows of different runs;
-3. each document loses the bytes of all its repeated windows.
+3. keys with more differing bytes than a task should join are settled window by
+   window, by hashes;
+4. each document loses the bytes of all its repeated windows.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ GRAM = 32
 PIECE = 8 << 20  # longer texts are read in overlapping pieces of this many bytes
 SAMPLED = 64  # one document in so many is looked at to find very common anchors
 COMMON = 0.01  # share of the documents from which an anchor counts as very common
+CROWDED = 4 << 20  # differing bytes of one anchor that a task joins at most
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -65,13 +68,18 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
             hasher.spans(start, start + count - 1 + length))
 
 
-def _text_runs(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _pieces(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First row, place in its text, bytes and offsets of pieces that together hold every window once."""
     for row, data, offsets in text_blocks(texts):
         for begin in range(0, max(1, len(data)), PIECE):
             piece = data[begin:begin + PIECE + length - 1]
-            bounds = offsets if len(data) <= PIECE else np.array([0, len(piece)])
-            text, start, count, key, content = window_runs(piece, bounds, length)
-            yield text + row, start + begin, count, key, content
+            yield row, begin, piece, offsets if len(data) <= PIECE else np.array([0, len(piece)])
+
+
+def _text_runs(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    for row, begin, piece, bounds in _pieces(texts, length):
+        text, start, count, key, content = window_runs(piece, bounds, length)
+        yield text + row, start + begin, count, key, content
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -172,6 +180,36 @@ def _common_keys(docs: DataFrame, length: int) -> np.ndarray:
     return np.sort(np.array([row["key"] for row in common.select("key").collect()], np.int64).view(np.uint64))
 
 
+def _crowded_windows(docs: DataFrame, crowded: np.ndarray, length: int) -> DataFrame:
+    """Repeated windows under the ``crowded`` anchors, apart from those in whole runs that occurred before."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
+            for row, begin, piece, bounds in _pieces(batch["text"], length):
+                text, start, count, key, content = window_runs(piece, bounds, length)
+                mine = np.flatnonzero(np.isin(key, crowded))
+                if not len(mine):
+                    continue
+                mine = mine[np.lexsort((start[mine], versions[text[mine] + row], ids[text[mine] + row], content[mine]))]
+                mine = mine[np.append(True, content[mine[1:]] != content[mine[:-1]])]
+                hasher = SpanHasher(piece)
+                for part in np.array_split(mine, -(-int(count[mine].sum()) // (1 << 16))):
+                    each = np.repeat(part, count[part])
+                    ends = np.cumsum(count[part])
+                    places = start[each] + np.arange(len(each)) - np.repeat(ends - count[part], count[part])
+                    at = bounds[text[each]] + places
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": pa.array(ids[text[each] + row]), "version": pa.array(versions[text[each] + row]),
+                        "start": pa.array(places + begin, pa.int32()),
+                        "content": pa.array(hasher.spans(at, at + length).view(np.int64))})
+
+    found = docs.select(*_identity(), "text").mapInArrow(
+        windows, "doc_id bigint, version bigint, start int, content bigint")
+    nth = F.rank().over(Window.partitionBy("content").orderBy("doc_id", "version", "start"))
+    return found.withColumn("nth", nth).where("nth > 1").select(
+        "doc_id", "version", "start", F.lit(1).alias("windows"))
+
+
 def _identity() -> list[Column]:
     """``doc_id`` with a number for null, and ``version``, which tells apart the texts of one id."""
     return [F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), F.xxhash64("doc_id", "text").alias("version")]
@@ -230,7 +268,18 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
               .where("settled or differ").select("doc_id", "version", "start", "windows", "key", "settled"))
     marked = stored(marked, "repeated-runs")
 
-    open_ = marked.where("not settled").groupBy("doc_id", "version").agg(
+    # There is at most one such key for every CROWDED bytes, so the driver can hold them.
+    crowded = (marked.where("not settled").groupBy("key").agg(F.sum(F.col("windows") + F.lit(length)).alias("bytes"))
+               .where(F.col("bytes") > CROWDED).select("key"))
+    crowded = np.array([row["key"] for row in crowded.collect()], np.int64)
+    settled, open_ = marked.where("settled"), marked.where("not settled")
+    settled = settled.select("doc_id", "version", "start", "windows")
+    if len(crowded):
+        settled = settled.union(_crowded_windows(docs, crowded.view(np.uint64), length))
+        keys = docs.sparkSession.createDataFrame(pa.table({"key": crowded}))
+        open_ = open_.join(F.broadcast(keys), "key", "left_anti")
+
+    open_ = open_.groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("start", "windows", "key")).alias("runs"))
     texts = docs.select(*_identity(), "text").join(open_, ["doc_id", "version"])
 
@@ -276,7 +325,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 "windows": pa.array(np.diff(np.append(first, len(hit))), pa.int32())})
 
     closer = segments.mapInArrow(compare, "doc_id bigint, version bigint, start int, windows int")
-    return marked.where("settled").select("doc_id", "version", "start", "windows").union(closer)
+    return settled.union(closer)
 
 
 def _window_hashes(texts: pa.Array, text: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
@@ -323,8 +372,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
 
     A null text counts as empty. A column of that name is replaced.
     """
-    runs = repeated_runs(docs, length).groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("start", "windows")).alias("runs"))
+    # Runs whose bytes touch are joined first: a long text can have very many.
+    before = Window.partitionBy("doc_id", "version").orderBy("start", "windows")
+    end = F.col("start") + F.col("windows")
+    reach = F.max(end).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (repeated_runs(docs, length)
+            .withColumn("apart", F.coalesce(F.col("start") >= reach + F.lit(length), F.lit(True)).cast("int"))
+            .withColumn("stretch", F.sum("apart").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "version", "stretch").agg(F.min("start").alias("start"), F.max(end).alias("end"))
+            .groupBy("doc_id", "version")
+            .agg(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("windows"))).alias("runs")))
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "repeats"]).alias("row"), *_identity())
     return rows.join(runs, ["doc_id", "version"], "left").select(
         "row.*", remove_spans("row.text", "runs", length, as_text).alias("repeats"))

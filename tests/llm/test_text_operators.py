@@ -116,7 +116,7 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {r.doc_id: r.component for r in found} == classes
 
 
-def test_repeated_passages_equal_brute_force(docs):
+def assert_repeats_are_cut(docs):
     found = {r.doc_id: r.repeats for r in substring_dedup.remove_repeats(docs, 100).collect()}
     seen = set()
     for row in docs.orderBy("doc_id").collect():
@@ -128,6 +128,27 @@ def test_repeated_passages_equal_brute_force(docs):
             seen.add(data[i:i + 100])
         assert bytes(found[row.doc_id].kept) == bytes(b for b, g in zip(data, gone) if not g)
         assert found[row.doc_id].n_removed == sum(gone)
+        assert found[row.doc_id].n_spans == len(re.findall(b"\1+", bytes(gone)))
+
+
+def test_repeated_passages_equal_brute_force(docs):
+    assert_repeats_are_cut(docs)
+
+
+def test_an_anchor_of_very_many_runs_is_not_joined_at_once(spark, monkeypatch):
+    """A made-up log with one template on every line, and some of its lines in other texts."""
+    compare = substring_dedup.repeated_windows
+
+    def limited(segments, length):
+        assert sum(map(len, segments)) < 150_000
+        return compare(segments, length)
+
+    monkeypatch.setattr(substring_dedup, "repeated_windows", limited)
+    monkeypatch.setattr(substring_dedup, "CROWDED", 2_000, raising=False)
+    lines = [f"{i * 7919 % 100_003:06} the request was handled by the usual worker without any delay or fault\n"
+             for i in range(3000)]
+    texts = ["".join(lines), "".join(lines[40:60]) + prose(50), prose(50) + "".join(lines[50:70]), prose(90)]
+    assert_repeats_are_cut(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
 def test_texts_that_share_an_id_or_have_none_are_cut_apart(spark):
