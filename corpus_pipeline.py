@@ -24,8 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each near-duplicate class."""
     limit_batches(spark)
-    classes = simhash_dedup.near_duplicates(docs, shingle_words=4, max_distance=4)
-    return docs.join(classes.where("component <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return simhash_dedup.one_per_class(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

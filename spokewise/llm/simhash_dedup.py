@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from spokewise.llm.groups import connected_components, forest, whole_groups
 from spokewise.llm.tables import stored
@@ -106,6 +106,41 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     """
     prints = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
     nodes = prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    return (prints.join(fingerprint_classes(nodes, max_distance, groups), "fingerprint", "left")
+            .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component")))
+
+
+def later_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups: int = GROUPS) -> DataFrame:
+    """``row_key``, ``first`` and ``copies`` of the rows that are not the only one to keep of their class.
+
+    The first of a near-duplicate class has the smallest ``doc_id``, then the
+    smallest ``row_key``, a hash of the whole row; rows without an id come last.
+    A first row is listed only if it was given more than once.
+    """
+    prints = stored(docs.select("doc_id", row_key(docs), fingerprint("text", shingle_words).alias("fingerprint")),
+                    "fingerprints")
+    nodes = prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    nth = F.row_number().over(Window.partitionBy("component").orderBy(F.asc_nulls_last("doc_id"), "row_key"))
+    return (prints.join(fingerprint_classes(nodes, max_distance, groups), "fingerprint").withColumn("nth", nth)
+            .groupBy("row_key").agg((F.min("nth") == 1).alias("first"), F.count("*").alias("copies"))
+            .where("not first or copies > 1"))
+
+
+def row_key(docs: DataFrame) -> Column:
+    return F.xxhash64(*docs.columns).alias("row_key")
+
+
+def one_per_class(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups: int = GROUPS) -> DataFrame:
+    """Exactly one row of each near-duplicate class; see ``later_copies`` for which."""
+    # Written down, so that Spark sees whether they are few enough to send to every task.
+    copies = stored(later_copies(docs, shingle_words, max_distance, groups), "copies")
+    keyed = docs.select("*", row_key(docs))
+    again = keyed.join(copies.where("first").select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return keyed.join(copies, "row_key", "left_anti").unionByName(again).select(*docs.columns)
+
+
+def fingerprint_classes(nodes: DataFrame, max_distance: int = 4, groups: int = GROUPS) -> DataFrame:
+    """``fingerprint`` and ``component``, the smallest reachable ``node``, for distinct fingerprints."""
     cells = nodes.select("fingerprint", "node", F.explode(_cells("fingerprint", max_distance, groups)).alias("cell"))
 
     # Large cells are cut into blocks, and every two blocks are compared.
@@ -124,7 +159,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
             yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
 
     components = connected_components(compared.mapInArrow(compare, "a bigint, b bigint"))
-    classes = nodes.join(components, "node", "left").select(
+    return nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component"))
-    return (prints.join(classes, "fingerprint", "left")
-            .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component")))

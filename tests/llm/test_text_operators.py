@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 import xxhash
 
+import corpus_pipeline
 from spokewise.llm import (byte_bpe, language_id, quality_classifier, quality_rules, sharding, simhash_dedup,
                            source_mixing, substring_dedup, url_filter, vector_search)
 from spokewise.llm.text_hashing import text_blocks
@@ -116,6 +117,15 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {r.doc_id: r.component for r in found} == classes
 
 
+def test_one_row_of_each_near_duplicate_class_is_kept(spark):
+    a, b, c, d = (prose(200) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (4, c), (3, c), (None, c), (5, d), (5, d + " "),
+            (None, d)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text.strip()) for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (3, c), (5, d)], key=str)
+
+
 def assert_repeats_are_cut(docs):
     found = {r.doc_id: r.repeats for r in substring_dedup.remove_repeats(docs, 100).collect()}
     seen = set()
