@@ -23,10 +23,11 @@ _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 @dataclass(frozen=True)
 class UrlRule:
-    """``verdict`` (``allow`` or ``block``) for addresses that fit ``pattern``."""
+    """``verdict`` (``allow`` or ``block``) for addresses that fit ``pattern``, in capitals too with ``any_case``."""
     name: str
     pattern: str
     verdict: str = "block"
+    any_case: bool = False
 
     def words(self) -> list[str]:
         """Words that every fitting address has: those with a boundary on both sides."""
@@ -38,11 +39,12 @@ class UrlRule:
         start = r"^(?:[^/]*\.)?" if self.pattern.startswith("||") else ""
         signs = {"*": ".*", "^": r"(?:^|$|[^A-Za-z0-9])"}
         parts = re.split(r"([*^])", self.pattern.removeprefix("||"))
-        return re.compile(start + "".join(signs.get(p, re.escape(p)) for p in parts), re.DOTALL)
+        return re.compile(start + "".join(signs.get(p, re.escape(p)) for p in parts),
+                          re.DOTALL | (re.IGNORECASE | re.ASCII if self.any_case else 0))
 
 
 # Words in a host or path that mark advertising, gambling, adult, drug and link-farm pages.
-UNWANTED = tuple(UrlRule(word, f"^{word}^") for word in (
+UNWANTED = tuple(UrlRule(word, f"^{word}^", any_case=True) for word in (
     "ad", "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "doubleclick", "escort", "gambling",
     "jackpot", "lottery", "pharmacy", "pills", "poker", "popunder", "porn", "sex", "slots", "spam", "torrent",
     "viagra", "warez", "xxx"))

@@ -195,6 +195,13 @@ def test_rules_are_found_by_their_rarest_word(spark):
     assert found == ["a.net/x/", "net/", None, "casino", None, None, None]
 
 
+def test_unwanted_words_are_found_in_capitals(spark):
+    table = spark.createDataFrame([("example.com/Casino/",), ("example.com/casino/",), ("example.com/Casinos/",)], "a string")
+    assert [r.j.rule for r in table.select(url_filter.judge("a", url_filter.UNWANTED, {}).alias("j")).collect()] == [
+        "casino", "casino", None]
+    assert not url_filter.UrlRule("x", "||example.com/de/").expression().search("example.com/DE/")
+
+
 def test_nearest_vectors_are_mostly_found(spark):
     vectors = RNG.normal(size=(1500, 16)).astype(np.float32)
     vectors[100:140] = vectors[100]
