@@ -176,7 +176,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, identity: str = "vec
         matrix = np.frombuffer(graph["vectors"][0].as_py(), np.float32).reshape(-1, width)
         edges = np.frombuffer(graph["edges"][0].as_py(), np.int32).reshape(-1, DEGREE)
         wanted = _matrix(asked["vector"]).astype(np.float64)
-        found = search_graph(matrix, edges, np.frombuffer(graph["entries"][0].as_py(), np.int32), wanted)
+        found = search_graph(matrix, edges, np.frombuffer(graph["entries"][0].as_py(), np.int32), wanted,
+                             max(QUERY_POOL, 4 * (k + 1)))
         found = found[:, :k + 1]
         scores = np.einsum("qd,qkd->qk", wanted, matrix[np.minimum(found, len(matrix) - 1)].astype(np.float64))
         rows = []

@@ -218,3 +218,9 @@ def test_nearest_vectors_are_mostly_found(spark):
         hits += len(set(best) & set(found[i]))
     assert len(found) == 75 and hits >= 0.9 * 750
     assert vector_search.nearest(table.limit(0), table, 10).count() == 0
+
+
+def test_many_neighbours_are_found_if_asked_for(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(400, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert vector_search.nearest(table, table.where("vec_id < 3"), 200).count() == 600
