@@ -1,17 +1,18 @@
 """Each operator applied to the whole of its table.
 
 Every function takes the session and a folder that holds the tables as Parquet
-(``documents``, ``labels``, ``embeddings``, ``pages``) and returns one row per
-document, page or found neighbour.
+(``documents``, ``labels``, ``embeddings``, ``pages``, ``benchmark``) and returns one row per
+document, page, or found neighbour or document.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spokewise.llm import (byte_bpe, language_id, quality_classifier, quality_rules, sharding,
-                           simhash_dedup, source_mixing, substring_dedup, url_filter,
-                           vector_search)
+from spokewise.llm import (byte_bpe, language_id, quality_classifier, quality_rules, ranked_search,
+                           secret_scan, sharding, simhash_dedup, source_mixing, substring_dedup,
+                           url_filter, vector_search)
+from spokewise.llm.tables import limit_batches
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -118,3 +119,26 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = _table(spark, folder, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number, places and checksum of the secrets in every document."""
+    limit_batches(spark)
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id", secret_scan.scan("text", secret_scan.common_words(docs)).alias("found"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("found", lambda s: s["kind"] != "value")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(places(known), 256).alias("base_sha256"), places(F.col("found")).alias("spans"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    limit_batches(spark)
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
