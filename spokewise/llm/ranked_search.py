@@ -106,10 +106,12 @@ class Index:
         """Numbers and scores of the ``k`` best documents that score ``floor`` or more, in no order."""
         terms = terms[self.bounds[terms] < self.bounds[terms + 1]]
         found, scores = np.empty(0, np.int64), np.empty(0, np.int64)
+        if not len(terms):
+            return found, scores
         low, high = self.bounds[terms][None], self.bounds[terms + 1][None]
         first = terms * self.n_docs
         place, most = self.largest(low, high)
-        bound, split = most.sum(axis=1), self.docs[place[[0], most.argmax(axis=1)]] if len(terms) else found
+        bound, split = most.sum(axis=1), self.docs[place[[0], most.argmax(axis=1)]]
         while len(bound):
             best = np.argpartition(-bound, AT_ONCE)[:AT_ONCE] if len(bound) > AT_ONCE else np.arange(len(bound))
             rest = np.ones(len(bound), bool)

@@ -22,6 +22,7 @@ from spokewise.llm.tables import stored
 MIN_GUESSES = 10.0  # decimal logarithm
 RAREST_SHARE = 1 / 50_000  # of all words; so a vocabulary has 50,000 words at most
 MAX_UNIT = 16  # characters of the longest unit whose repeats are recognised
+MAX_WALK = 32  # keys of the longest keyboard walk
 
 KINDS = ("assign", "access", "hex", "value")
 KNOWN_NAMES = r"(?ai:(password|passwd|secret|token|api_?key))"
@@ -62,16 +63,20 @@ def _character_guesses(character: str) -> float:
     return math.log10(26) if character.isascii() and character.isalpha() else math.log10(33 if character.isascii() else 100)
 
 
-def _walk_end(value: str, start: int) -> tuple[int, int]:
-    """End of the keyboard walk from ``start`` and how often it turns."""
-    end, turns, last = start + 1, 0, None
-    while end < len(value) and value[end - 1] in KEY_PLACES and value[end] in KEY_PLACES:
+def _walks(value: str, start: int) -> Iterator[tuple[int, float]]:
+    """Ends and guesses of the keyboard walks of three keys or more from ``start``."""
+    turns, last = 0, None
+    for end in range(start + 1, min(len(value), start + MAX_WALK)):
+        if value[end - 1] not in KEY_PLACES or value[end] not in KEY_PLACES:
+            return
         (x, y), (u, v) = KEY_PLACES[value[end - 1]], KEY_PLACES[value[end]]
-        if (u - x, v - y) not in KEY_STEPS:
-            break
-        turns += last not in (None, (u - x, v - y))
-        last, end = (u - x, v - y), end + 1
-    return end, turns
+        step = u - x, v - y
+        if step not in KEY_STEPS:
+            return
+        turns += last not in (None, step)
+        last = step
+        if end - start >= 2:
+            yield end + 1, math.log10(len(KEY_PLACES) * (end + 1 - start)) + turns * math.log10(len(KEY_STEPS))
 
 
 def guesses(value: str, words: Mapping[str, float], longest: int, enough: float = math.inf) -> float:
@@ -82,7 +87,6 @@ def guesses(value: str, words: Mapping[str, float], longest: int, enough: float
     size, lower = len(value), value.lower() if value.isascii() else value
     fewest, places = {0: 0.0}, [0]
     alike = [0] * (min(MAX_UNIT, size // 2) + 1)  # up to where the value equals itself one unit later
-    walked = 0
     while (start := heapq.heappop(places)) < size:
         if min(fewest.values()) >= enough:
             return min(fewest.values())
@@ -106,11 +110,7 @@ def guesses(value: str, words: Mapping[str, float], longest: int, enough: float
             if times := (same - start) // unit:
                 once = sum(map(_character_guesses, value[start:start + unit]))
                 pieces.append((start + unit * (times + 1), once + math.log10(times + 1)))
-        if start >= walked:  # walks are taken from their first key on
-            end, turns = _walk_end(lower, start)
-            walked = end - 1 if end - start > 1 else end
-            if end - start >= 3:
-                pieces.append((end, math.log10(len(KEY_PLACES) * (end - start)) + turns * math.log10(len(KEY_STEPS))))
+        pieces += _walks(lower, start)
         for end, cost in pieces:
             if end not in fewest:
                 heapq.heappush(places, end)
