@@ -289,6 +289,26 @@ SELECT c.n AS total_customers, CAST(f.s AS DECIMAL(38,2)) AS total_sales, f.o AS
 FROM (SELECT count(DISTINCT customer_key) AS n FROM dim_customers) c,
      (SELECT sum(sales_amount) AS s, count(DISTINCT order_number) AS o,
              CAST(sum(quantity) AS BIGINT) AS q FROM fact_sales) f""")
+SALES_MEASURES_REPORT_SQL = with_ctes(STAR + ["""
+attributed AS (
+  SELECT f.*, CAST(floor(f.order_date_key / 10000) AS INTEGER) AS order_year, p.category, c.country
+  FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+                    LEFT JOIN dim_customers c ON c.customer_key = f.customer_key)""", """
+grouped AS (
+  SELECT grouping(order_year) AS no_year, grouping(category) AS no_category, grouping(country) AS no_country,
+         order_year, category, country, CAST(sum(sales_amount) AS DECIMAL(38,2)) AS total_sales,
+         CAST(sum(quantity) AS BIGINT) AS total_quantity, count(DISTINCT order_number) AS total_orders
+  FROM attributed GROUP BY CUBE (order_year, category, country))""", """
+counted AS (
+  SELECT *, (SELECT count(*) FROM dim_customers c
+             WHERE g.no_country = 1 OR c.country IS NOT DISTINCT FROM g.country) AS total_customers
+  FROM grouped g)"""], """
+SELECT concat_ws(',', CASE WHEN no_year = 0 THEN 'order_year' END, CASE WHEN no_category = 0 THEN 'category' END,
+                 CASE WHEN no_country = 0 THEN 'country' END) AS grouped_by,
+       order_year, category, country, total_sales, total_quantity, total_orders, total_customers,
+       CAST(total_sales AS DOUBLE) / nullif(total_orders, 0) AS average_order_value,
+       CAST(total_orders AS DOUBLE) / nullif(total_customers, 0) AS orders_per_customer
+FROM counted""")
 AVERAGE_CUSTOMER_AGE_SQL = with_ctes(FEATURES, """
 SELECT count(age) AS customers_with_age, avg(age) AS average_age FROM scoring""")
 CUSTOMERS_BY_COUNTRY_SQL = with_ctes(STAR[:7], """

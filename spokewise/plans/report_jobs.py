@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators import customers, margin, measures
+from spokewise.operators import customers, margin, measure_report, measures
 from spokewise.plans.layers import Layers
 
 
@@ -13,6 +13,13 @@ def headline_sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return measures.headline_kpis(layers.fact_sales, layers.dim_customers)
 
 
+def sales_measures_report(spark: SparkSession, folder: str, by=("order_year", "category", "country"),
+                          where: dict | None = None) -> DataFrame:
+    """The sales measures for every subset of the attributes ``by``, under the conditions ``where``."""
+    layers = Layers.of(spark, folder)
+    return measure_report.sales_measures(layers.fact_sales, layers.dim_customers, layers.dim_products, by, where)
+
+
 def average_customer_age(spark: SparkSession, folder: str) -> DataFrame:
     return measures.average_age(Layers.of(spark, folder).scoring_set)
 

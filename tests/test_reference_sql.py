@@ -31,6 +31,7 @@ CASES = [
     (churn_jobs.churn_rate_by_country, R.CHURN_RATE_BY_COUNTRY_SQL),
     (churn_jobs.feature_numeric_summary, R.FEATURE_NUMERIC_SUMMARY_SQL),
     (report_jobs.headline_sales_kpis, R.HEADLINE_SALES_KPIS_SQL),
+    (report_jobs.sales_measures_report, R.SALES_MEASURES_REPORT_SQL),
     (report_jobs.sales_by_product_level, R.SALES_BY_PRODUCT_LEVEL_SQL),
     (report_jobs.monthly_sales_trend, R.MONTHLY_SALES_TREND_SQL),
     (report_jobs.customer_growth, R.CUSTOMER_GROWTH_SQL),
