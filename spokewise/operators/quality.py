@@ -1,152 +1,85 @@
-"""Data-quality rules for the gold tables, validation probes and key constraints.
+"""Data-quality checks of the gold tables, validation probes and key constraints.
 
-The row rules of one table are fused into a single aggregate (one scan), and
-each rule is one ``count_if``. Uniqueness rules count duplicated groups with a
-partial aggregate; referential rules are anti-joins of counted keys. Each
-result is unpivoted as a whole into one row per check.
+The nineteen checks are rules like those that users keep (see
+:mod:`spokewise.operators.rules`).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import cleansing as fx
+from spokewise.operators.rules import (CRITICAL, FAIL, PASS, WARNING, Rule, apply_rules, duplicate_groups,
+                                       failing, orphans, result_rows)
 from spokewise.operators.star import prefer_source
 
-CRITICAL, WARNING = "CRITICAL", "WARNING"
-PASS, FAIL = "PASS", "FAIL"
 GENDERS = ["Male", "Female", "n/a"]
 PRODUCT_LINES = ["Mountain", "Road", "Other Sales", "Touring", "n/a"]
 
 RESULT_COLUMNS = ["check_name", "table_name", "check_category", "severity",
                   "failed_records", "status"]
 
-
-@dataclass(frozen=True)
-class Check:
-    name: str
-    category: str
-    severity: str
-    description: str
-
-
-def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
-
-
-def _rows(table: str, checks: list[Check], *counts: DataFrame) -> DataFrame:
-    """One row per check from one-row frames of counts.
-
-    The column ``c3`` holds the count of the fourth check. Every frame is
-    unpivoted as a whole, so it is computed once for all its checks. Other
-    columns are kept.
-    """
-    names = [f"c{i}" for i in range(len(checks))]
-
-    def unpivoted(frame: DataFrame) -> DataFrame:
-        others = [c for c in frame.columns if c not in names]
-        items = [F.struct(F.lit(c.name).alias("check_name"), F.lit(table).alias("table_name"),
-                          F.lit(c.category).alias("check_category"), F.lit(c.severity).alias("severity"),
-                          F.col(f"c{i}").cast("bigint").alias("failed_records"),
-                          F.lit(c.description).alias("check_description"))
-                 for i, c in enumerate(checks) if f"c{i}" in frame.columns]
-        return frame.select(*others, F.explode(F.array(*items)).alias("r")).select(*others, "r.*")
-
-    return reduce(DataFrame.unionByName, map(unpivoted, counts)).withColumn(
-        "status", F.when(F.col("failed_records") == 0, PASS).otherwise(FAIL))
-
-
-def duplicate_groups(df: DataFrame, keys: list, out: str = "c") -> DataFrame:
-    """Number of key values held by more than one row (NULL keys group together)."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.count_if(F.col("_n") > 1).alias(out)))
-
-
-def orphans(df: DataFrame, key: str, dim: DataFrame, out: str = "c") -> DataFrame:
-    """Number of rows whose non-NULL key is absent from the dimension.
-
-    Rows are counted per key first, so a frequent key is one row of the join.
-    """
-    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .join(dim.select(key), key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(out)))
-
-
 CUSTOMER_CHECKS = [
-    Check("Duplicate customer_id", "Uniqueness", CRITICAL, "customer_id held by several rows"),
-    Check("Missing customer_number", "Completeness", WARNING, "customer_number NULL or blank"),
-    Check("Invalid gender value", "Validity", WARNING, "gender not Male, Female or n/a"),
-    Check("Future birthdate", "Validity", WARNING, "birth_date after the run date"),
-    Check("Missing country", "Completeness", WARNING, "country NULL or n/a"),
+    Rule(1, "dim_customers", "Duplicate customer_id", "unique", ["customer_id"], (), "Uniqueness", CRITICAL,
+         "customer_id held by several rows"),
+    Rule(2, "dim_customers", "Missing customer_number", "present", ["customer_number"], [""], "Completeness",
+         description="customer_number NULL or blank"),
+    Rule(3, "dim_customers", "Invalid gender value", "one_of", ["gender"], GENDERS,
+         description="gender not Male, Female or n/a"),
+    Rule(4, "dim_customers", "Future birthdate", "compared", ["birth_date"], ["<=", "as_of"],
+         description="birth_date after the run date", nulls_pass=True),
+    Rule(5, "dim_customers", "Missing country", "present", ["country"], [fx.NOT_AVAILABLE], "Completeness",
+         description="country NULL or n/a"),
 ]
 
-
-def customer_checks(customers: DataFrame, as_of) -> DataFrame:
-    rules = customers.agg(
-        F.count_if(_blank(F.col("customer_number"))).alias("c1"),
-        F.count_if(F.col("gender").isNull() | ~F.col("gender").isin(GENDERS)).alias("c2"),
-        F.count_if(F.col("birth_date") > F.lit(as_of)).alias("c3"),
-        F.count_if(F.col("country").isNull() | (F.col("country") == fx.NOT_AVAILABLE)).alias("c4"))
-    return _rows("dim_customers", CUSTOMER_CHECKS, duplicate_groups(customers, ["customer_id"], "c0"), rules)
-
-
 PRODUCT_CHECKS = [
-    Check("Duplicate product_id", "Uniqueness", CRITICAL, "product_id held by several rows"),
-    Check("Negative product_cost", "Validity", CRITICAL, "product_cost below zero"),
-    Check("Missing product_name", "Completeness", WARNING, "product_name NULL or blank"),
-    Check("Invalid product_line", "Validity", WARNING, "product_line not a known line"),
+    Rule(6, "dim_products", "Duplicate product_id", "unique", ["product_id"], (), "Uniqueness", CRITICAL,
+         "product_id held by several rows"),
+    Rule(7, "dim_products", "Negative product_cost", "compared", ["product_cost"], [">=", "0"], severity=CRITICAL,
+         description="product_cost below zero", nulls_pass=True),
+    Rule(8, "dim_products", "Missing product_name", "present", ["product_name"], [""], "Completeness",
+         description="product_name NULL or blank"),
+    Rule(9, "dim_products", "Invalid product_line", "one_of", ["product_line"], PRODUCT_LINES,
+         description="product_line not a known line"),
 ]
 
-
-def product_checks(products: DataFrame) -> DataFrame:
-    rules = products.agg(
-        F.count_if(F.col("product_cost") < 0).alias("c1"),
-        F.count_if(_blank(F.col("product_name"))).alias("c2"),
-        F.count_if(F.col("product_line").isNull() | ~F.col("product_line").isin(PRODUCT_LINES)).alias("c3"))
-    return _rows("dim_products", PRODUCT_CHECKS, duplicate_groups(products, ["product_id"], "c0"), rules)
-
-
 FACT_CHECKS = [
-    Check("Orphaned customer_key", "Referential Integrity", CRITICAL,
-          "customer_key not found in dim_customers"),
-    Check("Orphaned product_key", "Referential Integrity", CRITICAL,
-          "product_key not found in dim_products"),
-    Check("Unmatched customer lookup", "Completeness", WARNING, "customer_key is NULL"),
-    Check("Unmatched product lookup", "Completeness", WARNING, "product_key is NULL"),
-    Check("Non-positive sales_amount", "Validity", CRITICAL, "sales_amount zero, negative or NULL"),
-    Check("Non-positive quantity", "Validity", CRITICAL, "quantity zero, negative or NULL"),
-    Check("sales_amount <> quantity x price", "Consistency", WARNING,
-          "sales_amount differs from quantity x price by more than 0.01"),
-    Check("Duplicate order line", "Uniqueness", CRITICAL,
-          "(order_number, product_key) held by several rows"),
-    Check("shipping_date before order_date", "Validity", WARNING, "shipped before ordered"),
-    Check("due_date before order_date", "Validity", WARNING, "due before ordered"),
+    Rule(10, "fact_sales", "Orphaned customer_key", "found_in", ["customer_key"], ["dim_customers", "customer_key"],
+         "Referential Integrity", CRITICAL, "customer_key not found in dim_customers"),
+    Rule(11, "fact_sales", "Orphaned product_key", "found_in", ["product_key"], ["dim_products", "product_key"],
+         "Referential Integrity", CRITICAL, "product_key not found in dim_products"),
+    Rule(12, "fact_sales", "Unmatched customer lookup", "present", ["customer_key"], (), "Completeness",
+         description="customer_key is NULL"),
+    Rule(13, "fact_sales", "Unmatched product lookup", "present", ["product_key"], (), "Completeness",
+         description="product_key is NULL"),
+    Rule(14, "fact_sales", "Non-positive sales_amount", "compared", ["sales_amount"], [">", "0"], severity=CRITICAL,
+         description="sales_amount zero, negative or NULL"),
+    Rule(15, "fact_sales", "Non-positive quantity", "compared", ["quantity"], [">", "0"], severity=CRITICAL,
+         description="quantity zero, negative or NULL"),
+    Rule(16, "fact_sales", "sales_amount <> quantity x price", "product", ["sales_amount", "quantity", "price"], ["0.01"],
+         "Consistency", description="sales_amount differs from quantity x price by more than 0.01"),
+    Rule(17, "fact_sales", "Duplicate order line", "unique", ["order_number", "product_key"], (), "Uniqueness", CRITICAL,
+         "(order_number, product_key) held by several rows"),
+    Rule(18, "fact_sales", "shipping_date before order_date", "in_order", ["order_date_key", "shipping_date_key"],
+         description="shipped before ordered"),
+    Rule(19, "fact_sales", "due_date before order_date", "in_order", ["order_date_key", "due_date_key"],
+         description="due before ordered"),
 ]
 
 
-def fact_rules() -> dict[str, Column]:
-    """The fact checks that a line fails or passes on its own, by their place in FACT_CHECKS."""
-    zero = F.lit(0).cast("decimal(18,2)")
-    sales = F.coalesce(F.col("sales_amount"), zero)
-    expected = F.coalesce(F.col("quantity"), F.lit(0)).cast("decimal(18,2)") * F.coalesce(F.col("price"), zero)
-    return {
-        "c2": F.col("customer_key").isNull(),
-        "c3": F.col("product_key").isNull(),
-        "c4": F.col("sales_amount").isNull() | (F.col("sales_amount") <= 0),
-        "c5": F.col("quantity").isNull() | (F.col("quantity") <= 0),
-        "c6": F.abs(sales - expected) > F.lit(0.01),
-        "c8": F.col("shipping_date_key") < F.col("order_date_key"),
-        "c9": F.col("due_date_key") < F.col("order_date_key")}
+def customer_checks(customers: DataFrame, as_of) -> DataFrame:
+    return apply_rules({"dim_customers": customers}, CUSTOMER_CHECKS, {"as_of": as_of})
+
+
+def product_checks(products: DataFrame) -> DataFrame:
+    return apply_rules({"dim_products": products}, PRODUCT_CHECKS)
 
 
 def fact_checks(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    return _rows("fact_sales", FACT_CHECKS,
-                 orphans(fact, "customer_key", customers, "c0"), orphans(fact, "product_key", products, "c1"),
-                 fact.agg(*[F.count_if(fails).alias(name) for name, fails in fact_rules().items()]),
-                 duplicate_groups(fact, ["order_number", "product_key"], "c7"))
+    return apply_rules({"fact_sales": fact, "dim_customers": customers, "dim_products": products}, FACT_CHECKS)
 
 
 def fact_checks_per_batch(lines: DataFrame, batch: str = "dwh_batch_id") -> DataFrame:
@@ -157,7 +90,7 @@ def fact_checks_per_batch(lines: DataFrame, batch: str = "dwh_batch_id") -> Data
     line changes a check's count only in a batch that delivers it, so the counts
     are running sums of those changes, from one pass over all batches.
     """
-    rules = {name: F.coalesce(fails, F.lit(False)).cast("int") for name, fails in fact_rules().items()}
+    rules = {f"r{rule.rule_id}": fails.cast("int") for rule in FACT_CHECKS if (fails := failing(rule, lines)) is not None}
     lines = lines.select(batch, "order_number", "product_key", F.upper("product_number").alias("_pn"),
                          *[fails.alias(name) for name, fails in rules.items()])
     states = Window.partitionBy("order_number", "_pn").orderBy(batch)
@@ -167,12 +100,12 @@ def fact_checks_per_batch(lines: DataFrame, batch: str = "dwh_batch_id") -> Data
     # An order line's key becomes a duplicate when the second line with it arrives.
     arrivals = Window.partitionBy("order_number", "product_key").orderBy(batch)
     doubled = (changes.where("arrived").withColumn("nth", F.row_number().over(arrivals)).where(F.col("nth") == 2)
-               .groupBy(batch).agg(F.count(F.lit(1)).alias("c7")))
+               .groupBy(batch).agg(F.count(F.lit(1)).alias("r17")))
     per_batch = changes.groupBy(batch).agg(*[F.sum(name).alias(name) for name in rules]).join(doubled, batch, "left")
     so_far = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)  # one row per batch
-    return _rows("fact_sales", FACT_CHECKS, per_batch.select(
-        batch, F.lit(0).alias("c0"), F.lit(0).alias("c1"),
-        *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in (*rules, "c7")]))
+    return result_rows(FACT_CHECKS, per_batch.select(
+        batch, F.lit(0).alias("r10"), F.lit(0).alias("r11"),
+        *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in (*rules, "r17")]))
 
 
 def run_checks(customers: DataFrame, products: DataFrame, fact: DataFrame, as_of,

@@ -501,6 +501,19 @@ DQ_FACT_CHECKS_SQL = with_ctes(STAR, _checks_sql([
            "SELECT count(*) FROM fact_sales WHERE due_date_key < order_date_key"),
 ]))
 
+QUALITY_RULE_RUN_SQL = with_ctes(STAR[:7], """
+SELECT rule_id, table_name, n AS failed_records, CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM (
+  SELECT 1 AS rule_id, 'erp_cust_az12' AS table_name, count(*) AS n FROM (
+    SELECT cid FROM silver_demographics GROUP BY cid HAVING count(*) > 1)
+  UNION ALL SELECT 2, 'crm_sales_details', count(*) FROM silver_sales_state WHERE sls_cust_id IS NULL
+  UNION ALL SELECT 3, 'crm_cust_info', count(*) FROM silver_customers
+    WHERE cst_gndr IS NULL OR cst_gndr NOT IN ('Male', 'Female')
+  UNION ALL SELECT 4, 'crm_prd_info', count(*) FROM silver_products WHERE prd_cost IS NULL OR prd_cost <= 0
+  UNION ALL SELECT 5, 'crm_sales_details', count(*) FROM silver_sales_state WHERE sls_ship_dt < sls_order_dt
+  UNION ALL SELECT 6, 'crm_sales_details', count(*) FROM silver_sales_state
+    WHERE sls_cust_id IS NOT NULL AND sls_cust_id NOT IN (SELECT cst_id FROM silver_customers)
+  UNION ALL SELECT 7, 'crm_sales_details', count(*) FROM silver_sales_state
+    WHERE abs(coalesce(sls_sales, 0) - coalesce(CAST(sls_quantity AS BIGINT), 0) * coalesce(sls_price, 0)) > 0.01)""")
 GENDER_RESOLUTION_PREVIEW_SQL = with_ctes([SILVER_CUSTOMERS_CTE, SILVER_DEMOGRAPHICS_CTE], """
 SELECT DISTINCT c.cst_gndr AS crm_gender, d.gen AS erp_gender,
        coalesce(nullif(c.cst_gndr, 'n/a'), d.gen) AS resolved_gender

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions import cleansing as fx
-from spokewise.operators import merge, profile, quality, star
+from spokewise.operators import merge, profile, quality, rules, star
 from spokewise.plans.layers import Layers, sales_line_key
 from spokewise.plans.warehouse import CHECK_HISTORY, append_checks
 from spokewise.session import materialise, scratch_path
@@ -130,7 +130,8 @@ def dq_check_run(spark: SparkSession, folder: str, run_id: str | None = None, ta
 def dq_check_trend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Failed records per check after each weekly sales extract, and their change.
 
-    The history holds one run per extract, as if the checks had followed every load.
+    One run per extract is added to the history of ``target``, as if the checks had
+    followed every load; the runs of earlier calls stay and are not read.
     """
     layers = Layers.of(spark, folder)
     lines = merge.line_state_per_batch(layers.timed_sales, sales_line_key())
@@ -143,14 +144,55 @@ def dq_check_trend(spark: SparkSession, folder: str, target: str | None = None)
     repeated = F.explode(F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in row.asDict().items()]) for row in same]))
     results = results.unionByName(
         results.select("dwh_batch_id").distinct().select("dwh_batch_id", repeated.alias("r")).select("dwh_batch_id", "r.*"))
-    run_id = F.col("dwh_batch_id").cast("string")
+    batch, series = F.col("dwh_batch_id").cast("string"), f"extracts-{uuid.uuid4()}"
     store = TableStore(spark, target or scratch_path(spark, "warehouse"))
-    append_checks(store, quality.as_run(results, run_id, F.try_to_timestamp(run_id, F.lit("yyyyMMdd"))), warn=False)
-    return quality.check_trend(store.read_log("meta", CHECK_HISTORY)).select(
-        F.col("run_id").cast("long").alias("dwh_batch_id"), "check_name", "table_name", "severity",
+    append_checks(store, quality.as_run(results, F.concat_ws("/", F.lit(series), batch),
+                                        F.try_to_timestamp(batch, F.lit("yyyyMMdd"))), warn=False)
+    own = store.read_log("meta", CHECK_HISTORY).where(F.startswith("run_id", F.lit(f"{series}/")))
+    return quality.check_trend(own).select(
+        F.substring_index("run_id", "/", -1).cast("long").alias("dwh_batch_id"), "check_name", "table_name", "severity",
         "failed_records", "status", "change")
 
 
+SILVER_RULES = [
+    rules.Rule(1, "erp_cust_az12", "Repeated cid", "unique", ["cid"], (), "Uniqueness"),
+    rules.Rule(2, "crm_sales_details", "Missing customer", "present", ["sls_cust_id"], (), "Completeness"),
+    rules.Rule(3, "crm_cust_info", "Unknown gender", "one_of", ["cst_gndr"], ["Male", "Female"]),
+    rules.Rule(4, "crm_prd_info", "No product cost", "compared", ["prd_cost"], [">", "0"]),
+    rules.Rule(5, "crm_sales_details", "Shipped before ordered", "in_order", ["sls_order_dt", "sls_ship_dt"]),
+    rules.Rule(6, "crm_sales_details", "Unknown customer", "found_in", ["sls_cust_id"], ["crm_cust_info", "cst_id"],
+               "Referential Integrity"),
+    rules.Rule(7, "crm_sales_details", "Sales are not quantity x price", "product",
+               ["sls_sales", "sls_quantity", "sls_price"], ["0.01"], "Consistency"),
+]
+RULE_TABLE = "quality_rules"
+
+
+def quality_rule_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Run the rules of the table ``meta.quality_rules`` of ``target`` on the silver tables.
+
+    ``SILVER_RULES`` fill the table if there is none; users add and change rows. The results
+    join the check history, and failing rows go to ``quality.<table>`` with rule and run.
+    """
+    layers = Layers.of(spark, folder)
+    store = TableStore(spark, target or scratch_path(spark, "warehouse"))
+    if not store.exists("meta", RULE_TABLE):
+        rows = [tuple(getattr(rule, name) for name in rule.__dataclass_fields__) for rule in SILVER_RULES]
+        store.replace("meta", RULE_TABLE, spark.createDataFrame(rows, rules.RULE_SCHEMA))
+    kept = rules.read_rules(store.read("meta", RULE_TABLE))
+    tables = {
+        "crm_cust_info": layers.silver_customers, "crm_prd_info": layers.silver_products,
+        "crm_sales_details": materialise(layers.silver_sales_state, "lines"), "erp_cust_az12": layers.silver_demographics,
+        "erp_loc_a101": layers.silver_locations, "erp_px_cat_g1v2": layers.silver_categories}
+    results = materialise(rules.apply_rules(tables, kept, {"as_of": layers.as_of}), "rule-results")
+    run_id, now = str(uuid.uuid4()), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    append_checks(store, quality.as_run(results, F.lit(run_id), F.lit(now), "silver"), warn=False)
+    for name in dict.fromkeys(rule.table_name for rule in kept):
+        store.append("quality", name, rules.failing_rows(tables, kept, name, {"as_of": layers.as_of})
+                     .select(F.lit(run_id).alias("run_id"), "*"))
+    return results.select("rule_id", "table_name", "failed_records", "status")
+
+
 # -- validation probes ------------------------------------------------------
 
 def gender_resolution_preview(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,7 +110,10 @@ def test_check_runs_are_appended_and_the_trend_ends_with_them(spark, small_folde
     assert sorted(r.check_id for r in history.collect()) == list(range(1, 39))
     assert {r.run_id for r in quality.latest_run(history).collect()} == {"second"}
     columns = ["check_name", "table_name", "severity", "failed_records", "status"]
-    trend = warehouse_jobs.dq_check_trend(spark, small_folder).cache()
+    # The history has other runs by now, and the trend is asked for twice.
+    first = warehouse_jobs.dq_check_trend(spark, small_folder, target).count()
+    trend = warehouse_jobs.dq_check_trend(spark, small_folder, target).cache()
+    assert first == trend.count() == trend.select("dwh_batch_id", "check_name").distinct().count()
     last = trend.agg(F.max("dwh_batch_id")).first()[0]
     assert trend.where(F.col("dwh_batch_id") == last).select(columns).exceptAll(results.select(columns)).isEmpty()
     # One earlier run, checked on the star built from the extracts up to it.
