@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
@@ -359,6 +359,31 @@ def cross_validate(df: DataFrame, build, weighted: bool, k: int = 5,
         return list(pool.map(one, range(k)))
 
 
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The boosted model of the first ``n`` trees, as if boosting had stopped there."""
+    context, whole = SparkSession.active().sparkContext, model._java_obj
+    package, new_array = context._jvm.org.apache.spark.ml, context._gateway.new_array
+    trees, weights = new_array(package.regression.DecisionTreeRegressionModel, n), new_array(context._jvm.double, n)
+    for i in range(n):
+        trees[i], weights[i] = whole.trees()[i], whole.treeWeights()[i]
+    part = package.classification.GBTClassificationModel(f"{model.uid}_{n}", trees, weights)
+    return GBTClassificationModel(part.setFeaturesCol(model.getFeaturesCol()))
+
+
+def staged_f1(train: DataFrame, test: DataFrame, classifier, stages: list[int], label: str = LABEL) -> dict[int, float]:
+    """Churn-class F1 on ``test`` after each number of trees in ``stages``, from one fit of the most."""
+    model = fit_pipeline(train, classifier, weighted=False)
+    boosted, encoded = model.stages[-1], PipelineModel(model.stages[:-1]).transform(test).select(label, FEATURES_COL)
+    encoded = materialise(encoded, "encoded")
+    found = {}
+    for n in stages:
+        hit = (F.col("prediction") == 1).cast("long")
+        right, guessed, true = first_trees(boosted, n).transform(encoded).agg(
+            F.sum(hit * F.col(label)), F.sum(hit), F.sum(label)).first()
+        found[n] = 2 * (right or 0) / (guessed + true) if guessed or true else 0.0
+    return found
+
+
 def summarize_folds(spark, model_name: str, results: list[dict]) -> DataFrame:
     rows = [(model_name, m, float(r[m]) if r[m] is not None else None, i)
             for i, r in enumerate(results) for m in ("accuracy", "precision", "recall", "f1",

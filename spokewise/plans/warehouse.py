@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import merge, quality, star
@@ -110,14 +110,13 @@ def _stored(store: TableStore, layer: str, name: str) -> DataFrame | None:
 
 
 def _current_count(store: TableStore, layer: str, name: str) -> int:
-    return store.spark.read.parquet(store.current_path(layer, name)).count()
+    return store.read(layer, name).count()
 
 
-def _write_counted(store: TableStore, layer: str, name: str, df: DataFrame,
-                   partition_by=None) -> int:
+def _write_counted(store: TableStore, layer: str, name: str, df: DataFrame) -> int:
     """Replace a table and return its committed row count (from the Parquet
     footers of the new version, so the data is not scanned again)."""
-    path = store.replace(layer, name, df, partition_by)
+    path = store.replace(layer, name, df)
     return store.spark.read.parquet(path).count()
 
 
@@ -263,15 +262,14 @@ def upsert_lines(current: DataFrame | None, layers: Layers) -> DataFrame:
         "dwh_create_date", F.when(F.col("action") == merge.INSERT, created).otherwise(F.col("dwh_create_date")))
 
 
-def _publish(store: TableStore, layer: str, name: str, df: DataFrame, log: LoadLog,
-             partition_by=None) -> tuple:
+def _publish(store: TableStore, layer: str, name: str, df: DataFrame, log: LoadLog) -> tuple:
     """Write an already materialised table as the next version and log its counts."""
     started = _now()
     with log.watching(name, layer):
         counts = {r["action"]: r["count"] for r in df.groupBy("action").count().collect()}
         # A table whose merge changed nothing keeps its current version.
         rows = (_current_count(store, layer, name) if _unchanged(store, layer, name, counts)
-                else _write_counted(store, layer, name, df.drop("action"), partition_by))
+                else _write_counted(store, layer, name, df.drop("action")))
     log.record(name, layer, "SUCCESS", counts.get(merge.INSERT, 0), counts.get(merge.UPDATE, 0), started)
     return (layer, name, rows)
 
@@ -323,26 +321,91 @@ FACT_TRACKED = ["customer_key", "product_key", "order_date_key", "shipping_date_
                 "due_date_key", "quantity", "price", "sales_amount"]
 
 
-def upsert_fact(current: DataFrame | None, lines: DataFrame, run_ts) -> DataFrame:
+def upsert_fact(current: DataFrame | None, lines: DataFrame, run_ts, top: int | None = None) -> DataFrame:
     """Lines keep their sales key; changed lines are updated; new lines get keys
-    above the previous maximum; nothing is deleted."""
+    above ``top``, by default the maximum of ``current``; nothing is deleted."""
     if current is None:
         return star.assign_dense_keys(lines, "sales_key", star.fact_line_key(), by_range=False) \
             .withColumn("action", F.lit(merge.INSERT))
-    src = lines.withColumn("_pn", F.upper("product_number"))
+    src = lines.drop("created_at", "updated_at").withColumn("_pn", F.upper("product_number"))
     cur = current.withColumn("_pn", F.upper("product_number"))
     merged = merge.upsert(cur, src, ["order_number", "_pn"], FACT_TRACKED, run_ts,
                           updated_col="updated_at")
     merged = merged.withColumn(
         "created_at", F.when(F.col("action") == merge.INSERT, F.lit(run_ts).cast("timestamp"))
         .otherwise(F.col("created_at")))
-    top = current.agg(F.max("sales_key")).first()[0] or 0
+    if top is None:
+        top = current.agg(F.max("sales_key")).first()[0] or 0
     inserts = star.assign_dense_keys(merged.where(F.col("action") == merge.INSERT).drop("sales_key"),
                                      "sales_key", [F.col("order_number"), F.col("_pn")],
                                      start=top + 1, by_range=False)
     return merged.where(F.col("action") != merge.INSERT).unionByName(inserts).drop("_pn")
 
 
+def with_order_year(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("order_year", F.floor(F.col("order_date_key") / 10000).cast("int"))
+
+
+def merge_fact(current: DataFrame | None, lines: DataFrame, run_ts, delta: bool = False) -> DataFrame:
+    """``upsert_fact`` with each line's ``order_year`` and the ``left_year`` that it moved away from.
+
+    With ``delta``, ``lines`` are only those that a delivery touched. Stored lines are then
+    looked up by them, and the result leaves out all others.
+    """
+    if current is None:
+        return with_order_year(upsert_fact(None, lines, run_ts)).withColumn("left_year", F.lit(None).cast("int"))
+    top = current.agg(F.max("sales_key")).first()[0] or 0
+    if delta:
+        touched = lines.select(F.col("order_number").alias("_order"), F.upper("product_number").alias("_product"))
+        current = current.join(touched, current["order_number"].eqNullSafe(touched["_order"])
+                               & F.upper(current["product_number"]).eqNullSafe(touched["_product"]), "left_semi")
+    merged = with_order_year(upsert_fact(current.withColumnRenamed("order_year", "_was"), lines, run_ts, top))
+    moved = (F.col("action") == merge.UPDATE) & ~F.col("_was").eqNullSafe(F.col("order_year"))
+    # A line without a date leaves the year "none", written as 0.
+    return merged.withColumn("left_year", F.when(moved, F.coalesce("_was", F.lit(0)))).drop("_was")
+
+
+def fact_changes_by_year(merged: DataFrame) -> DataFrame:
+    """Lines of ``merge_fact`` that were inserted, updated or moved away, per order year.
+
+    ``rewritten`` says whether the year's stored lines change at all.
+    """
+    def count(action: str) -> Column:
+        return F.count_if(F.col("action") == action)
+
+    now = merged.groupBy("order_year").agg(count(merge.INSERT).alias("rows_inserted"), count(merge.UPDATE).alias("rows_updated"),
+                                           F.lit(0).cast("long").alias("rows_left"))
+    left = merged.where("left_year is not null").groupBy(F.nullif("left_year", F.lit(0)).alias("order_year")).agg(
+        F.lit(0).cast("long").alias("rows_inserted"), F.lit(0).cast("long").alias("rows_updated"), F.count("*").alias("rows_left"))
+    total = [F.sum(c).alias(c) for c in ("rows_inserted", "rows_updated", "rows_left")]
+    return now.unionByName(left).groupBy("order_year").agg(*total).withColumn(
+        "rewritten", F.col("rows_inserted") + F.col("rows_updated") + F.col("rows_left") > 0)
+
+
+def publish_fact(store: TableStore, merged: DataFrame, log: LoadLog, delta: bool = False) -> list[Row]:
+    """Write the order years that ``merged`` changes; the others keep their stored files.
+
+    ``merged`` is a written result of ``merge_fact`` with the same ``delta``. Returns
+    ``fact_changes_by_year``, one row per year.
+    """
+    started = _now()
+    with log.watching("fact_sales", "gold"):
+        changes = fact_changes_by_year(merged).collect()
+        years = [row["order_year"] for row in changes if row["rewritten"]]
+        if years:
+            def in_years(lines: DataFrame) -> DataFrame:
+                return lines.where(reduce(lambda a, b: a | b, [F.col("order_year").eqNullSafe(F.lit(y)) for y in years]))
+
+            rows = in_years(merged).drop("action", "left_year")
+            if delta and (current := _stored(store, "gold", "fact_sales")) is not None:
+                others = in_years(current).join(merged.select("sales_key"), "sales_key", "left_anti")
+                rows = others.unionByName(rows)
+            store.replace_parts("gold", "fact_sales", rows, "order_year", years)
+    log.record("fact_sales", "gold", "SUCCESS", sum(row["rows_inserted"] for row in changes),
+               sum(row["rows_updated"] for row in changes), started)
+    return changes
+
+
 def load_gold(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
     """Dates, customers and products, then the fact against the merged keys, all
     from the stored silver tables; constraints are checked before anything is published."""
@@ -365,10 +428,7 @@ def load_gold(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
     with log.watching("fact_sales", "gold"):
         lines = star.fact_lines(silver("crm_sales_details"), customers, products, layers.run_ts,
                                 layers.calendar_start, layers.calendar_end)
-        old_fact = current("fact_sales")
-        if old_fact is not None:
-            old_fact = old_fact.drop("order_year")
-        fact = layers._cut(upsert_fact(old_fact, lines, layers.run_ts))
+        fact = layers._cut(merge_fact(current("fact_sales"), lines, layers.run_ts))
         quality.enforce_constraints(quality.constraint_report(
             customers.drop("action"), products.drop("action"), fact.drop("action")))
     with log.watching("dim_dates", "gold"):
@@ -378,9 +438,9 @@ def load_gold(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
     log.record("dim_dates", "gold", "SUCCESS", None, None, _now())
     written.append(_publish(store, "gold", "dim_customers", customers, log))
     written.append(_publish(store, "gold", "dim_products", products, log))
-    fact_out = fact.withColumn("order_year", F.floor(F.col("order_date_key") / 10000).cast("int"))
     # The fact is stored by order year, so readers filtering on a year prune files.
-    written.append(_publish(store, "gold", "fact_sales", fact_out, log, ["order_year"]))
+    publish_fact(store, fact, log)
+    written.append(("gold", "fact_sales", _current_count(store, "gold", "fact_sales")))
     return written
 
 
@@ -488,6 +548,33 @@ def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=No
     return spark.createDataFrame(written, "layer string, table_name string, row_count bigint")
 
 
+def load_sales_delta(layers: Layers, store: TableStore, log: LoadLog) -> DataFrame:
+    """Load newly delivered sales batches into a warehouse that holds the earlier ones.
+
+    ``layers`` has the delivered rows as its sales extract. Only the lines they touch are
+    looked up and merged in gold, and only the order years they change are written. The
+    silver lines are published last: a load that stopped before can simply be repeated.
+    Returns one row per order year with lines before or after.
+    """
+    silver = store.read("silver", "crm_sales_details")
+    state = layers._cut(merge.advance_line_state(silver, layers.timed_sales, sales_line_key()))
+    fact = _stored(store, "gold", "fact_sales")
+    lines = star.fact_lines(state, store.read("gold", "dim_customers"), store.read("gold", "dim_products"), layers.run_ts,
+                            layers.calendar_start, layers.calendar_end)
+    merged = layers._cut(merge_fact(fact, lines, layers.run_ts, delta=True))
+    changes = {row["order_year"]: row for row in publish_fact(store, merged, log, delta=True)}
+    with log.watching("crm_sales_details", "silver"):
+        if not state.isEmpty():
+            _publish(store, "silver", "crm_sales_details", layers._cut(upsert_lines(silver, layers)), log)
+    log.flush()
+    counts = {row["order_year"]: row["count"] for row in
+              store.read("gold", "fact_sales").groupBy("order_year").count().collect()}
+    rows = [(year, counts.get(year, 0), *((change["rows_inserted"], change["rows_updated"], change["rows_left"], change["rewritten"])
+                                          if (change := changes.get(year)) else (0, 0, 0, False))) for year in {*counts, *changes}]
+    return layers.spark.createDataFrame(rows, "order_year int, row_count bigint, rows_inserted bigint, rows_updated bigint, "
+                                              "rows_left bigint, rewritten boolean")
+
+
 def load_deliveries(spark: SparkSession, folders: list[str], target: str) -> DataFrame:
     """Load deliveries one after another and report what each did to the order lines.
 

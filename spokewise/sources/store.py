@@ -4,16 +4,25 @@ A replaced table is written as a new version directory; Spark's commit
 protocol writes ``_SUCCESS`` only after every task has committed, and readers
 always take the newest version that has it. A failed or interrupted write
 therefore never hides the previous table, and readers never see it empty.
+A table stored in parts by one column has versions that only list its folders, so
+parts that did not change keep their files from version to version.
 Append-only tables (load log, quality history) are plain appends.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 SUCCESS = "_SUCCESS"
+LISTED = "-parts"  # ends the names of versions that list the folders of their parts
+WRITTEN = "_written"  # the partition column that tells the writes of one part apart
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableStore:
@@ -59,7 +68,16 @@ class TableStore:
         path = self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name}")
-        return self.spark.read.parquet(path)
+        if not path.endswith(LISTED):
+            return self.spark.read.parquet(path)
+        listed = self.spark.read.parquet(path).collect()  # one row per part
+        schema = StructType.fromJson(json.loads(listed[0]["schema"]))
+        folders = [f"{self._parts_path(layer, name)}/{row['folder']}" for row in listed if row["folder"]]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        stored = StructType([*schema.fields]).add(WRITTEN, StringType())
+        return (self.spark.read.schema(stored).option("basePath", self._parts_path(layer, name))
+                .parquet(*folders).select(schema.names))
 
     def replace(self, layer: str, name: str, df: DataFrame,
                 partition_by: list[str] | None = None) -> str:
@@ -72,6 +90,38 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    # -- tables in parts --------------------------------------------------
+    def _parts_path(self, layer: str, name: str) -> str:
+        return f"{self.table_path(layer, name)}/parts"
+
+    def part_folders(self, layer: str, name: str) -> dict[str, str]:
+        """Folder of each part of the current version, by the value of its column as text."""
+        path = self.current_path(layer, name)
+        if path is None or not path.endswith(LISTED):
+            return {}
+        return {row["value"]: row["folder"] for row in self.spark.read.parquet(path).collect() if row["folder"]}
+
+    def replace_parts(self, layer: str, name: str, df: DataFrame, by: str, values: Iterable | None = None) -> list[str]:
+        """Write the parts of a table whose column ``by`` has one of ``values``; the others keep their files.
+
+        ``df`` holds these parts in full; without ``values``, or if the table was not stored in
+        parts, it holds the whole table. ``by`` must have few values. Readers see the
+        previous version until all parts are written. Returns the folders written.
+        """
+        kept = {} if values is None else self.part_folders(layer, name)
+        for value in values or ():
+            kept.pop(NO_VALUE if value is None else str(value), None)
+        stamp = "w" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        base = self._parts_path(layer, name)
+        df.withColumn(WRITTEN, F.lit(stamp)).write.mode("append").partitionBy(by, WRITTEN).parquet(base)
+        new = {d.partition("=")[2]: f"{d}/{WRITTEN}={stamp}" for d in self._list_dirs(base)
+               if d.startswith(f"{by}=") and self._exists(f"{base}/{d}/{WRITTEN}={stamp}")}
+        ordered = StructType([f for f in df.schema.fields if f.name != by] + [df.schema[by]]).json()
+        rows = [(value, folder, ordered) for value, folder in {**kept, **new}.items()] or [(None, None, ordered)]
+        self.spark.createDataFrame(rows, "value string, folder string, schema string").coalesce(1).write.parquet(
+            f"{self.table_path(layer, name)}/v={stamp[1:]}{LISTED}")
+        return sorted(new.values())
+
     # -- append-only tables -----------------------------------------------
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(f"{self.table_path(layer, name)}/log")

@@ -6,9 +6,13 @@ All rows here are made up for the tests.
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators import model as ml
+from spokewise.operators import risk
+from spokewise.plans import model_jobs
+from spokewise.sources.store import TableStore
 
 
 def _customers(spark, n=600, seed=7):
@@ -119,3 +123,48 @@ def test_density_equals_the_sum_of_kernels(spark):
     exact = {r.x: sum(math.exp(-0.5 * ((r.x - v) / width) ** 2) for v in values)
              / (len(values) * width * math.sqrt(2 * math.pi)) for r in curve}
     assert len(curve) == 20 and all(abs(r.density - exact[r.x]) < 1e-4 * max(exact.values()) for r in curve)
+
+
+def test_first_trees_equal_a_shorter_fit(spark):
+    rows = _customers(spark, 200)
+
+    def scores(model):
+        return [round(r.p, 9) for r in ml.churn_probability(model, rows, "p").orderBy("customer_id").collect()]
+
+    long, short = (ml.fit_pipeline(rows, ml.gradient_boosting(3, n, 2, 0.1, 1, 0.8), False) for n in (6, 3))
+    long.stages[-1] = ml.first_trees(long.stages[-1], 3)
+    assert scores(long) == scores(short)
+
+
+def test_a_search_goes_on_where_it_stopped(spark, small_folder, tmp_path, monkeypatch):
+    grid = {"max_iter": [1, 3], "step_size": [0.1], "max_depth": [2], "min_instances_per_node": [1], "subsampling_rate": [1.0]}
+    staged, fits = ml.staged_f1, []
+
+    def second_fit_fails(*args):
+        if len(fits) == 1:
+            fits.append("stopped")
+            raise RuntimeError("stopped")
+        fits.append("fitted")
+        return staged(*args)
+
+    monkeypatch.setattr(ml, "staged_f1", second_fit_fails)
+    with pytest.raises(RuntimeError):
+        model_jobs.churn_hyperparameter_search(spark, small_folder, grid, 2, str(tmp_path))
+    found = model_jobs.churn_hyperparameter_search(spark, small_folder, grid, 2, str(tmp_path)).collect()
+    assert fits == ["fitted", "stopped", "fitted"] and len(found) == 2
+    assert [r.best for r in found].count(True) == 1 and max(found, key=lambda r: r.mean_f1).mean_f1 == next(r.mean_f1 for r in found if r.best)
+
+
+def test_rejected_requests_are_kept_with_reasons(spark, small_folder, tmp_path):
+    checked = model_jobs.whatif_validation(spark, small_folder, str(tmp_path))
+    kept = TableStore(spark, str(tmp_path)).read("quality", model_jobs.REJECTED_REQUESTS)
+    assert kept.count() == checked.where("not valid").count() > 0 and "recency_days" in kept.columns
+    assert kept.select("request_id", "reasons").exceptAll(checked.select("request_id", "reasons")).isEmpty()
+
+
+def test_probabilities_fall_in_the_bin_between_its_edges(spark):
+    values = spark.range(0, 101).selectExpr("cast(id / 100 as decimal(5, 4)) as churn_probability")
+    for bins in (20, 50, 100):
+        for row in risk.probability_histogram(values, bins).collect():
+            inside = [i for i in range(101) if row.lower <= i / 100 < row.upper or (i == 100 and row.bin == bins)]
+            assert row.customers == len(inside)

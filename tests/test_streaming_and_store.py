@@ -5,6 +5,7 @@ The order lines are made up for the tests.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators import cleanse, merge
@@ -55,3 +56,30 @@ def test_failed_replace_keeps_previous_version(spark, tmp_path):
     except Exception:
         pass
     assert store.read("gold", "t").count() == 3
+
+
+@pytest.mark.parametrize("stop_after", ["sales_stream_state", "weekly_sales_totals"])
+def test_a_replayed_batch_changes_nothing(spark, tmp_path, stop_after):
+    """The stream stops after one of its writes, and the micro-batch comes again."""
+    def line(order, day, batch, quantity):
+        return (order, "P-1", 1, day, None, None, 10 * quantity, quantity, 10, batch, dt.datetime(2024, 1, 1))
+
+    stream, replace = SalesStream(spark, str(tmp_path)), TableStore.replace
+    stream.apply(spark.createDataFrame([line("A", 20231201, 20240101, 1), line("B", 20231201, 20240101, 1)],
+                                       schemas.CRM_SALES_DETAILS), 0)
+    moved = spark.createDataFrame([line("A", 20231220, 20240108, 2), line("C", 20231220, 20240108, 1)], schemas.CRM_SALES_DETAILS)
+
+    def stopping(layer, name, df, *more):
+        path = replace(stream.store, layer, name, df, *more)
+        if name == stop_after:
+            raise RuntimeError("stopped")
+        return path
+
+    stream.store.replace = stopping
+    with pytest.raises(RuntimeError):
+        stream.apply(moved, 1)
+    del stream.store.replace
+    stream.apply(moved, 1)
+    totals = {str(r.week_start): (r.lines, r.sales, r.quantity, r.orders) for r in stream.totals().collect()}
+    assert totals == {"2023-11-27": (1, 10, 1, 1), "2023-12-18": (2, 30, 3, 2)}
+    assert {r.batch_id: (r.rows_inserted, r.rows_updated) for r in stream.batch_counts().collect()} == {0: (2, 0), 1: (1, 1)}
