@@ -33,6 +33,7 @@ _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(rf" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 CACHED_WORDS = 250_000
 CACHED_PAIRS = 500_000
+CACHED_LENGTH = 200  # characters of the longest word that is remembered
 DECODED_IDS = 1 << 18
 
 
@@ -169,7 +170,7 @@ class PrefixEncoding:
 
 
 class TextEncoder:
-    """Encodes texts by their words; recent words are remembered, in bounded number."""
+    """Encodes texts by their words; recent words are remembered, in bounded number and length."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -183,7 +184,10 @@ class TextEncoder:
             self.words = dict(islice(self.words.items(), len(self.words) // 2, None))
             new = set(chain.from_iterable(words)).difference(self.words)
         self.learn(new)
-        return [b"".join(map(self.words.__getitem__, found)) for found in words]
+        coded = [b"".join(map(self.words.__getitem__, found)) for found in words]
+        for word in [word for word in new if len(word) > CACHED_LENGTH]:
+            del self.words[word]
+        return coded
 
     def learn(self, words: set[str]) -> None:
         """Encode words in alphabetical order: each shares a prefix with the last."""

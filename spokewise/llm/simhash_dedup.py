@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from spokewise.llm.groups import connected_components, forest, whole_groups
 from spokewise.llm.tables import stored
@@ -120,9 +120,11 @@ def later_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,
     prints = stored(docs.select("doc_id", row_key(docs), fingerprint("text", shingle_words).alias("fingerprint")),
                     "fingerprints")
     nodes = prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
-    nth = F.row_number().over(Window.partitionBy("component").orderBy(F.asc_nulls_last("doc_id"), "row_key"))
-    return (prints.join(fingerprint_classes(nodes, max_distance, groups), "fingerprint").withColumn("nth", nth)
-            .groupBy("row_key").agg((F.min("nth") == 1).alias("first"), F.count("*").alias("copies"))
+    rows = (prints.join(fingerprint_classes(nodes, max_distance, groups), "fingerprint")
+            .groupBy("component", "doc_id", "row_key").agg(F.count("*").alias("copies")))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    firsts = rows.groupBy("component").agg(F.min(order).alias("least")).select("component", F.col("least.row_key").alias("kept"))
+    return (rows.join(firsts, "component").select("row_key", (F.col("row_key") == F.col("kept")).alias("first"), "copies")
             .where("not first or copies > 1"))
 
 
@@ -134,9 +136,9 @@ def one_per_class(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
     """Exactly one row of each near-duplicate class; see ``later_copies`` for which."""
     # Written down, so that Spark sees whether they are few enough to send to every task.
     copies = stored(later_copies(docs, shingle_words, max_distance, groups), "copies")
-    keyed = docs.select("*", row_key(docs))
+    keyed = docs.select(F.struct("*").alias("row"), row_key(docs))  # any column names of the documents will do
     again = keyed.join(copies.where("first").select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return keyed.join(copies, "row_key", "left_anti").unionByName(again).select(*docs.columns)
+    return keyed.join(copies, "row_key", "left_anti").unionByName(again).select("row.*")
 
 
 def fingerprint_classes(nodes: DataFrame, max_distance: int = 4, groups: int = GROUPS) -> DataFrame:

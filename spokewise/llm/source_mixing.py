@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from spokewise.llm.tables import stored
 
 MAX_PASSES = 3
+CLOSE = 200_000  # the largest gap that the knapsack closes, which bounds its memory
+BLOCK = 10_000  # repeated rows that a task writes out at once
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], limit: float = MAX_PASSES) -> list[float]:
@@ -43,8 +45,9 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
 
     Every size gives its proportional share first and the largest sizes fill up
     most of the rest. A bounded knapsack over the documents left then closes the
-    remaining gap, which is at most a few times the largest size, exactly or as
-    closely from below as they allow.
+    remaining gap exactly or as closely from below as they allow. The gap is at most a
+    few times the largest size, or ``CLOSE`` if texts are very long and shorter ones
+    are there to reach it.
     """
     sizes, counts = sizes.astype(object), counts.astype(object)
     total = int((sizes * counts).sum())
@@ -53,7 +56,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     taken = np.maximum(counts * budget // total - 2, 0)  # a few are held back to close the gap with
     gap = int(budget - (sizes * taken).sum())
     order = np.argsort(-sizes.astype(np.int64), kind="stable")
-    close = 2 * int(sizes.max())
+    close = min(2 * int(sizes.max()), CLOSE)
     for i in order:
         if gap > close and sizes[i]:
             more = min(counts[i] - taken[i], (gap - close) // sizes[i])
@@ -84,12 +87,12 @@ def mix_sources(docs: DataFrame, size: str, source: str, weights: Sequence[float
 
     The sources, in code-point order with null last, take their weights from
     ``weights`` in turn. A null size counts as 0. Documents are drawn by the
-    hash of ``doc_id``, so reruns agree. One row per source passes through the
-    driver. Columns with the new names are replaced.
+    hash of the whole row, so reruns agree; rows may lack an id or be repeated. One row
+    per source passes through the driver. Columns with the new names are replaced.
     """
     spark = docs.sparkSession
     others = [c for c in docs.columns if c not in ("source_size", "target", "times")]
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    draw = F.xxhash64(F.lit(seed), *others)
     slim = stored(docs.select(F.col(source).alias("source"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
                               draw.alias("draw")), "mix-sizes")
 
@@ -116,17 +119,33 @@ def mix_sources(docs: DataFrame, size: str, source: str, weights: Sequence[float
               .groupBy("place").applyInPandas(fit, "place int, size long, wanted long"))
     before = F.sum("count").over(Window.partitionBy("place", "size").orderBy("part")) - F.col("count")
     open_ = (parts.join(wanted, ["place", "size"]).withColumn("still", F.col("wanted") - before)
-             .where(F.col("still") > 0))
-    # The last document taken from each part sets the limit for the others.
-    nth = F.row_number().over(Window.partitionBy("place", "size", "part").orderBy("draw"))
-    limits = (slim.withColumn("part", part).join(open_, ["place", "size", "part"])
-              .withColumn("nth", nth).where(F.col("nth") == F.least("still", "count"))
-              .select("place", "size", "part", F.col("draw").alias("limit")))
+             .where(F.col("still") > 0).drop("count"))
+    # The last draw taken from each part sets the limit for the others; repeated rows share a draw.
+    draws = (slim.withColumn("part", part).join(open_, ["place", "size", "part"])
+             .groupBy("place", "size", "part", "still", "draw").agg(F.count("*").alias("ties")))
+    in_order = Window.partitionBy("place", "size", "part").orderBy("draw")
+    left = F.col("still") - (F.sum("ties").over(in_order) - F.col("ties"))
+    last = F.row_number().over(Window.partitionBy("place", "size", "part").orderBy(F.desc("draw")))
+    limits = stored(draws.withColumn("left", left).where("left > 0").withColumn("last", last).where("last = 1")
+                    .select("place", "size", "part", F.col("draw").alias("limit"), F.least("left", "ties").alias("left"), "ties"),
+                    "mix-limits")
 
     rows = (docs.select(F.struct(*others).alias("row"), F.col(source).alias("source"),
                         F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"), draw.alias("draw"))
             .withColumn("part", part))
     rows = rows.join(F.broadcast(plan), rows["source"].eqNullSafe(plan["source"])).drop("source")
-    return (rows.join(limits, ["place", "size", "part"], "left")
-            .select("row.*", "source_size", "target",
-                    (F.col("passes") + F.coalesce((F.col("draw") <= F.col("limit")).cast("int"), F.lit(0))).alias("times")))
+    rows = rows.join(limits, ["place", "size", "part"], "left")
+    more = F.coalesce((F.col("draw") <= F.col("limit")).cast("int"), F.lit(0))
+    result = ["row.*", "source_size", "target"]
+    tied = F.coalesce((F.col("draw") == F.col("limit")) & (F.col("left") < F.col("ties")), F.lit(False))
+    mixed = rows.where(~tied).select(*result, (F.col("passes") + more).alias("times"))
+    if limits.where("left < ties").isEmpty():
+        return mixed
+    # Of rows that are all alike any will do: they are counted, and written out again in blocks.
+    alike = rows.where(tied).groupBy("draw").agg(*[F.first(c).alias(c) for c in (
+        "row", "source_size", "target", "passes", "left", "ties")])
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("ties") - 1, F.lit(BLOCK).cast("long"))).alias("start")
+    blocks = alike.select("*", starts).repartition("draw", "start")
+    nth = F.explode(F.sequence("start", F.least(F.col("start") + BLOCK, "ties") - 1)).alias("nth")
+    return mixed.unionByName(blocks.select("*", nth).select(
+        *result, (F.col("passes") + (F.col("nth") < F.col("left")).cast("int")).alias("times")))
