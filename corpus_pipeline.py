@@ -17,8 +17,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Drop the documents that the quality rules reject."""
     limit_batches(spark)
     model = quality_rules.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return (docs.withColumn("verdict", quality_rules.judge("text", model))
-            .where("verdict.kept").select(*docs.columns))
+    return (docs.select(F.struct("*").alias("row"), quality_rules.judge("text", model).alias("verdict"))
+            .where("verdict.kept").select("row.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,19 +28,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that an earlier document has."""
+    """Cut passages of 100 bytes or more that an earlier document has; texts left without a word go."""
     limit_batches(spark)
-    return (substring_dedup.remove_repeats(docs, 100, as_text=True).withColumn("text", F.col("repeats.kept"))
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
+    cut = substring_dedup.remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"), 100, as_text=True)
+    text = F.col("repeats.kept")
+    row = F.col("row").withField("text", text).withField("n_chars", F.char_length(text).cast("long"))
+    # As an array of one or no row, so that each text is cut once for both the test and the result.
+    kept = F.filter(F.array(row), lambda r: r["text"].rlike(WORD))
+    return cut.select(F.explode(kept).alias("row")).select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the target weights of the sources ask for."""
     limit_batches(spark)
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    mixed = source_mixing.mix_sources(docs.withColumn("size", words), "size", "source", (1, 2, 3))
-    return (mixed.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
-            .select(*docs.columns))
+    sized = docs.select(F.struct("*").alias("row"), "source", words.alias("size"))
+    mixed = source_mixing.mix_sources(sized, "size", "source", (1, 2, 3)).where("times > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
