@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from spokewise.llm.sampling import among_lowest
 from spokewise.llm.text_hashing import SpanHasher, mix, span_sums, text_blocks, word_spans
 
 # Buckets of all n-grams of a block of texts, and where each text's run lies.
@@ -125,7 +126,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     The same documents are taken in every run: those whose ids hash lowest.
     """
     order = F.xxhash64("doc_id")
-    picked = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    picked = (known.where(among_lowest(order, max_rows, known.count()))
               .select("doc_id", F.col(label).cast("double").alias("label"), order.alias("place"))
               .orderBy("place", "label").limit(max_rows))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("place", "label", "text")

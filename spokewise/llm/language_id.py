@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from spokewise.llm.sampling import fit_in_one_task
+from spokewise.llm.sampling import among_lowest, fit_in_one_task
 from spokewise.llm.text_hashing import mix, span_sums, text_blocks
 
 UNDETERMINED = "und"
@@ -190,7 +190,11 @@ def train(docs: DataFrame, language: str = "lang", max_texts: int = 400) -> Lang
     """
     known = docs.where(F.col(language).isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     place = F.xxhash64("doc_id")
+    sizes = known.groupBy(F.col(language).alias("language")).agg(F.count("*").alias("texts"))
+    # The models hold every language, so their sizes fit into a broadcast as well.
     picked = (known.select("doc_id", F.col(language).alias("language"), place.alias("place"))
+              .join(F.broadcast(sizes), "language")
+              .where(among_lowest(F.col("place"), max_texts, F.col("texts")))
               .withColumn("nth", F.row_number().over(Window.partitionBy("language").orderBy("place")))
               .where(F.col("nth") <= max_texts).select("doc_id", "language", "place"))
     sample = known.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
