@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import merge, quality, star
 from spokewise.plans.layers import Layers, delivery_fingerprint, sales_line_key
-from spokewise.session import materialise, run_timestamp, scratch_path
+from spokewise.session import materialise, run_date, run_timestamp, scratch_path
+from spokewise.sources import catalogue
 from spokewise.sources.extracts import read_csv_lines, read_extract
 from spokewise.sources.schemas import SOURCE_SCHEMAS
 from spokewise.sources.store import TableStore
@@ -471,9 +472,11 @@ def _publish_views(store: TableStore) -> None:
     for name in ("dim_customers", "dim_products", "dim_dates", "fact_sales"):
         if store.exists("gold", name):
             store.read("gold", name).createOrReplaceTempView(f"gold_{name}")
+    catalogue.refresh_names(store.spark, store.root)
 
 
 STAGES = ["bronze", "silver", "gold", "quality"]
+GOLD_TABLES = ["dim_dates", "dim_customers", "dim_products", "fact_sales"]
 
 
 def init_warehouse(spark: SparkSession, store: TableStore) -> None:
@@ -506,7 +509,8 @@ def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=No
             fail_at: str | None = None, land=load_bronze) -> DataFrame:
     """Run bronze, silver, gold and quality in order; resume an unfinished refresh.
 
-    Every layer is built from the stored one before it. ``land`` loads the
+    Every layer is built from the stored one before it. If the last refresh of the same
+    day ended with this very delivery, only the checks run again. ``land`` loads the
     delivery into bronze: ``load_bronze`` or ``load_bronze_csv``. Returns one row
     per written table: layer, table_name, row_count. ``fail_at`` names a stage
     to stop before, for exercising restarts.
@@ -517,6 +521,12 @@ def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=No
     delivery = hashlib.sha256(repr(delivery_fingerprint(spark, folder)).encode()).hexdigest()
     refresh_id, done = _resume_point(store, delivery)
     log = LoadLog(store, refresh_id)
+    if as_of is None and not done and _just_loaded(store, delivery):
+        done = set(STAGES[:-1])
+        for layer in done - {"bronze"}:
+            for name in store.tables(layer):
+                if name in (*SOURCE_SCHEMAS, *GOLD_TABLES):
+                    log.record(name, layer, "SUCCESS", 0, 0, _now())
     written = []
     for stage in STAGES:
         if stage in done:
@@ -541,7 +551,7 @@ def refresh(spark: SparkSession, folder: str, target: str, as_of=None, run_ts=No
     _publish_views(store)
     for layer, names in (("bronze", list(SOURCE_SCHEMAS)),
                          ("silver", list(SOURCE_SCHEMAS)),
-                         ("gold", ["dim_dates", "dim_customers", "dim_products", "fact_sales"])):
+                         ("gold", GOLD_TABLES)):
         for n in names:
             if store.exists(layer, n):
                 written.append((layer, n, store.read(layer, n).count()))
@@ -598,6 +608,28 @@ def warehouse_refresh(spark: SparkSession, folder: str, target: str | None = Non
     return refresh(spark, folder, target or scratch_path(spark, "warehouse"))
 
 
+def warehouse_attach(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the warehouse, then let a second session name its tables and count them by name."""
+    target = target or scratch_path(spark, "warehouse")
+    refresh(spark, folder, target)
+    second, prefix = spark.newSession(), f"warehouse_{uuid.uuid4().hex[:8]}"
+    objects = catalogue.attach(second, target, prefix).collect()
+    counts = [(*o, second.table(f"{catalogue.database(prefix, o.layer)}.{o.object_name}").count()) for o in objects
+              if o.object_name in (*SOURCE_SCHEMAS, *GOLD_TABLES, *catalogue.STAR_VIEWS)]
+    return spark.createDataFrame(counts, "layer string, object_name string, kind string, row_count bigint")
+
+
+def _just_loaded(store: TableStore, delivery: str) -> bool:
+    """Whether the last refresh finished today and loaded the same files, so their tables stand.
+
+    The day matters because birth dates after the run date are dropped.
+    """
+    if not store.has_log("meta", "refresh_stages"):
+        return False
+    last = store.read_log("meta", "refresh_stages").orderBy(F.desc("finished_at")).first()
+    return (last["stage"], last["delivery"], last["finished_at"].date()) == (STAGES[-1], delivery, run_date())
+
+
 def _resume_point(store: TableStore, delivery: str) -> tuple[str, set]:
     """The refresh to resume, if the last one left this delivery unfinished, or a new one."""
     if store.has_log("meta", "refresh_stages"):

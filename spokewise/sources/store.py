@@ -61,6 +61,13 @@ class TableStore:
         v = self.versions(layer, name)
         return f"{self.table_path(layer, name)}/{v[-1]}" if v else None
 
+    def tables(self, layer: str) -> list[str]:
+        """Names of the replaced tables of a layer."""
+        return [name for name in self._list_dirs(f"{self.root}/{layer}") if self.exists(layer, name)]
+
+    def in_parts(self, layer: str, name: str) -> bool:
+        return (self.current_path(layer, name) or "").endswith(LISTED)
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
 
@@ -72,11 +79,11 @@ class TableStore:
             return self.spark.read.parquet(path)
         listed = self.spark.read.parquet(path).collect()  # one row per part
         schema = StructType.fromJson(json.loads(listed[0]["schema"]))
-        folders = [f"{self._parts_path(layer, name)}/{row['folder']}" for row in listed if row["folder"]]
+        folders = [f"{self.parts_path(layer, name)}/{row['folder']}" for row in listed if row["folder"]]
         if not folders:
             return self.spark.createDataFrame([], schema)
         stored = StructType([*schema.fields]).add(WRITTEN, StringType())
-        return (self.spark.read.schema(stored).option("basePath", self._parts_path(layer, name))
+        return (self.spark.read.schema(stored).option("basePath", self.parts_path(layer, name))
                 .parquet(*folders).select(schema.names))
 
     def replace(self, layer: str, name: str, df: DataFrame,
@@ -91,7 +98,7 @@ class TableStore:
         return path
 
     # -- tables in parts --------------------------------------------------
-    def _parts_path(self, layer: str, name: str) -> str:
+    def parts_path(self, layer: str, name: str) -> str:
         return f"{self.table_path(layer, name)}/parts"
 
     def part_folders(self, layer: str, name: str) -> dict[str, str]:
@@ -112,7 +119,7 @@ class TableStore:
         for value in values or ():
             kept.pop(NO_VALUE if value is None else str(value), None)
         stamp = "w" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        base = self._parts_path(layer, name)
+        base = self.parts_path(layer, name)
         df.withColumn(WRITTEN, F.lit(stamp)).write.mode("append").partitionBy(by, WRITTEN).parquet(base)
         new = {d.partition("=")[2]: f"{d}/{WRITTEN}={stamp}" for d in self._list_dirs(base)
                if d.startswith(f"{by}=") and self._exists(f"{base}/{d}/{WRITTEN}={stamp}")}
