@@ -268,5 +268,6 @@ def encode_and_decode(text: Column | str, ranks: bytes) -> Column:
         for texts in batches:
             ids = encode_texts(texts, encoder)
             yield pa.StructArray.from_arrays([ids, decode_ids(ids, encoder.vocabulary)], ["ids", "decoded"])
+            pa.default_memory_pool().release_unused()
 
     return coded(text)

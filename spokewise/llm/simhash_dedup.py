@@ -123,8 +123,9 @@ def later_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,
     rows = (prints.join(fingerprint_classes(nodes, max_distance, groups), "fingerprint")
             .groupBy("component", "doc_id", "row_key").agg(F.count("*").alias("copies")))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    firsts = rows.groupBy("component").agg(F.min(order).alias("least")).select("component", F.col("least.row_key").alias("kept"))
-    return (rows.join(firsts, "component").select("row_key", (F.col("row_key") == F.col("kept")).alias("first"), "copies")
+    # Joined by row, not by class: one class may hold a large part of all rows.
+    firsts = rows.groupBy("component").agg(F.min(order).alias("least")).select("least.row_key", F.lit(True).alias("first"))
+    return (rows.join(firsts, "row_key", "left").select("row_key", F.coalesce("first", F.lit(False)).alias("first"), "copies")
             .where("not first or copies > 1"))
 
 

@@ -9,9 +9,9 @@ from spokewise.session import scratch_path
 BATCH_ROWS = 2000
 
 
-def limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
     """Let Python receive fewer rows at once than Spark's default, as texts can be long."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
 
 
 def stored(table: DataFrame, name: str) -> DataFrame:
