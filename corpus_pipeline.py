@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    limit_batches(spark)
+    limit_batches(spark, 500)  # ids and decoded bytes come back with each batch
     text = F.coalesce("text", F.lit("")).cast("binary")
     return (docs.withColumn("coded", byte_bpe.encode_and_decode("text", byte_bpe.read_ranks()))
             .select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"),
