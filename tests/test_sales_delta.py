@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from spokewise.operators import quality
 from spokewise.plans import warehouse
 from spokewise.plans.layers import Layers
 from spokewise.sources.store import TableStore
@@ -57,3 +58,22 @@ def test_a_delta_touches_only_its_years_and_equals_a_full_load(spark, small_fold
 
     again = warehouse.load_sales_delta(later, store, warehouse.LoadLog(store, "again"))
     assert again.where("rewritten").isEmpty() and store.part_folders("gold", "fact_sales") == after
+
+
+def test_a_fact_that_breaks_a_constraint_is_not_published(spark, warehouse_before, monkeypatch):
+    """Every line of the made-up merge comes twice."""
+    store, later = warehouse_before
+    before = {name: store.versions("gold", name) for name in store.tables("gold")}
+
+    def twice(current, *_):
+        rows = current.withColumns({"action": F.lit("UPDATE"), "left_year": F.lit(None).cast("int")})
+        return rows.unionByName(rows)
+
+    monkeypatch.setattr(warehouse, "merge_fact", twice)
+    log = warehouse.LoadLog(store, "refused")
+    with pytest.raises(quality.ConstraintViolation, match="order line unique"):
+        warehouse.load_gold(later, store, log)
+    log.flush()
+    assert before == {name: store.versions("gold", name) for name in store.tables("gold")}
+    failed = store.read_log("meta", "load_log").where("run_id = 'refused' and status = 'FAILED'").collect()
+    assert [r.table_name for r in failed] == ["fact_sales"] and "constraints violated" in failed[0].error_message
