@@ -57,11 +57,24 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, parts, 1), _LETTERS, _LETTERS.lower()), F.regexp_extract(url, parts, 2)
 
 
+def read_rules(table: DataFrame) -> list[UrlRule]:
+    """The rules in the rows of ``table``: ``pattern`` and, if given, ``name``, ``verdict`` and ``any_case``.
+
+    Every task gets all rules, so a list must fit into its memory. Rows without a pattern are
+    ignored. The rules are ordered by pattern, so that reruns agree on equally long ones.
+    """
+    defaults = {"name": F.col("pattern"), "verdict": F.lit("block"), "any_case": F.lit(False)}
+    columns = [F.coalesce(F.col(c), other).alias(c) if c in table.columns else other.alias(c) for c, other in defaults.items()]
+    rows = table.where("pattern is not null").select("pattern", *columns).distinct().collect()
+    return [UrlRule(**row.asDict()) for row in sorted(rows, key=lambda r: (r["pattern"], r["verdict"], r["name"], r["any_case"]))]
+
+
 def word_counts(addresses: DataFrame, address: str, rules: Sequence[UrlRule]) -> dict[str, int]:
     """How many addresses have each of the words in ``rules``."""
-    words = sorted({word for rule in rules for word in rule.words()})
+    words = pa.table({"word": pa.array(sorted({word for rule in rules for word in rule.words()}), pa.string())})
     found = F.array_distinct(F.regexp_extract_all(F.lower(address), F.lit("([a-z0-9]+)")))
-    counts = (addresses.select(F.explode(F.array_intersect(found, F.array(*map(F.lit, words)))).alias("word"))
+    counts = (addresses.select(F.explode(found).alias("word"))
+              .join(F.broadcast(addresses.sparkSession.createDataFrame(words)), "word", "left_semi")
               .groupBy("word").count())
     return {row["word"]: row["count"] for row in counts.collect()}
 
