@@ -23,7 +23,7 @@ from spokewise.llm.groups import connected_components, forest, whole_groups
 from spokewise.llm.tables import stored
 
 SEED = 42
-GROUPS = 6
+CELL = 64  # fingerprints that a grid cell may hold on average before the grid is made finer
 BLOCK = 4096  # fingerprints of one cell that a task compares with each other
 _ODD = 0x5555555555555555
 
@@ -75,6 +75,18 @@ def _cells(fingerprint_: str, max_distance: int, groups: int) -> Column:
     return F.array(*cells)
 
 
+def grid_groups(fingerprints: int, max_distance: int) -> int:
+    """Into how many groups to cut the segments, so that cells stay small for this many fingerprints.
+
+    A count of two random bits carries 1.5 bits, so cells over k segments tell about
+    ``2 ** (1.5 * k)`` places apart. Every number of groups finds the same pairs.
+    """
+    groups = max_distance + 2
+    while groups < 2 * max_distance and fingerprints > CELL * 2 ** (1.5 * 32 * (groups - max_distance) / groups):
+        groups += 1
+    return groups
+
+
 def _links(cells: np.ndarray, prints: np.ndarray, nodes: np.ndarray, max_distance: int) -> tuple:
     """Links that connect all close fingerprints of each cell; rows are sorted by cell."""
     counts = prints - ((prints >> np.uint64(1)) & np.uint64(_ODD))
@@ -96,13 +108,14 @@ def _links(cells: np.ndarray, prints: np.ndarray, nodes: np.ndarray, max_distanc
     return nodes[linked], nodes[labels[linked]]
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups: int = GROUPS) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups: int | None = None) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component``, the smallest reachable ``doc_id``.
 
     Documents are linked if their fingerprints differ in at most
     ``max_distance`` bits. Equal fingerprints are compared once. Documents with
     a null id get a fingerprint but no component. More ``groups`` make smaller
-    cells, but more of them per fingerprint.
+    cells, but more of them per fingerprint; by default their number follows from
+    that of the fingerprints.
     """
     prints = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
     nodes = prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
@@ -110,7 +123,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
             .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component")))
 
 
-def later_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups: int = GROUPS) -> DataFrame:
+def later_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups: int | None = None) -> DataFrame:
     """``row_key``, ``first`` and ``copies`` of the rows that are not the only one to keep of their class.
 
     The first of a near-duplicate class has the smallest ``doc_id``, then the
@@ -133,7 +146,7 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(*docs.columns).alias("row_key")
 
 
-def one_per_class(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups: int = GROUPS) -> DataFrame:
+def one_per_class(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups: int | None = None) -> DataFrame:
     """Exactly one row of each near-duplicate class; see ``later_copies`` for which."""
     # Written down, so that Spark sees whether they are few enough to send to every task.
     copies = stored(later_copies(docs, shingle_words, max_distance, groups), "copies")
@@ -142,8 +155,9 @@ def one_per_class(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
     return keyed.join(copies, "row_key", "left_anti").unionByName(again).select("row.*")
 
 
-def fingerprint_classes(nodes: DataFrame, max_distance: int = 4, groups: int = GROUPS) -> DataFrame:
+def fingerprint_classes(nodes: DataFrame, max_distance: int = 4, groups: int | None = None) -> DataFrame:
     """``fingerprint`` and ``component``, the smallest reachable ``node``, for distinct fingerprints."""
+    groups = groups or grid_groups(nodes.count(), max_distance)
     cells = nodes.select("fingerprint", "node", F.explode(_cells("fingerprint", max_distance, groups)).alias("cell"))
 
     # Large cells are cut into blocks, and every two blocks are compared.

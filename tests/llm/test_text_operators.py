@@ -195,6 +195,54 @@ def test_rules_are_found_by_their_rarest_word(spark):
     assert found == ["a.net/x/", "net/", None, "casino", None, None, None]
 
 
+def test_thousands_of_rules_from_a_table_judge_like_trying_each(spark):
+    """The rules and addresses are made up: hosts, paths and words from one small vocabulary."""
+    words = [f"w{i}" for i in range(400)]
+
+    def word():
+        return str(RNG.choice(words))
+
+    patterns = {f(word(), word()) for _ in range(1500) for f in (
+        lambda a, b: f"||{a}.com/", lambda a, b: f"||{a}.com/{b}/", lambda a, b: f"^{a}^{b}^", lambda a, b: f"/{a}*{b}.")}
+    rows = [(p, "allow" if i % 7 == 0 else None) for i, p in enumerate(sorted(patterns))] + [(None, "block")]
+    rules = url_filter.read_rules(spark.createDataFrame(rows * 2, "pattern string, verdict string"))
+    assert len(rules) == len(patterns) > 4000
+    addresses = [f"{word()}.{word()}.com/{word()}/{word()}.html" for _ in range(150)] + [None, "", "w1.com/"]
+    table = spark.createDataFrame([(a,) for a in addresses], "address string")
+    counts = url_filter.word_counts(table, "address", rules)
+    assert counts["w1"] == sum("w1" in re.findall(r"[a-z0-9]+", a or "") for a in addresses)
+    found = [r.j for r in table.select(url_filter.judge("address", rules, counts).alias("j")).collect()]
+    tried = [(rule, rule.expression()) for rule in rules]
+    for address, own in zip(addresses, found):
+        fits = [rule for rule, expression in tried if expression.search(address or "")]
+        best = max(fits, key=lambda rule: len(rule.pattern), default=None)
+        assert (own.rule, own.verdict) == ((best.name, best.verdict) if best else (None, None))
+    assert sum(own.rule is not None for own in found) > 20
+    assert url_filter.read_rules(spark.createDataFrame([], "pattern string")) == []
+
+
+def test_finer_grids_find_the_same_near_duplicates(spark):
+    """Chains of made-up fingerprints that differ in a few bits, among random ones."""
+    prints = [int(x) for x in RNG.integers(-1 << 63, 1 << 63, 600)]
+    for _ in range(400):
+        changed = prints[int(RNG.integers(len(prints)))]
+        for bit in RNG.choice(63, int(RNG.integers(1, 7)), replace=False):
+            changed ^= 1 << int(bit)
+        prints.append(changed)
+    prints = sorted(set(prints))
+    label = list(range(len(prints)))
+    unsigned = np.array(prints, np.int64).view(np.uint64)
+    for i in range(len(prints)):
+        for j in np.flatnonzero(np.bitwise_count(unsigned ^ unsigned[i]) <= 4):
+            low, high = sorted((label[i], label[j]))
+            label = [low if x == high else x for x in label] if low != high else label
+    nodes = spark.createDataFrame(list(zip(prints, range(len(prints)))), "fingerprint long, node long")
+    for groups in (None, 7, 8):
+        found = simhash_dedup.fingerprint_classes(nodes, 4, groups).collect()
+        assert {r.fingerprint: r.component for r in found} == dict(zip(prints, label))
+    assert [simhash_dedup.grid_groups(n, 4) for n in (0, 10**6, 10**8, 10**10)] == [6, 6, 8, 8]
+
+
 def test_unwanted_words_are_found_in_capitals(spark):
     table = spark.createDataFrame([("example.com/Casino/",), ("example.com/casino/",), ("example.com/Casinos/",)], "a string")
     assert [r.j.rule for r in table.select(url_filter.judge("a", url_filter.UNWANTED, {}).alias("j")).collect()] == [
