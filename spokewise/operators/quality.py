@@ -209,24 +209,50 @@ def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
                  F.sum(F.col("_n") - 1).alias("surplus")))
 
 
+def _violations(table: str, counts: DataFrame, **constraints: str) -> DataFrame:
+    """One row per constraint, from the single row of ``counts`` and the column named for it."""
+    items = [F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
+                      F.coalesce(F.col(count), F.lit(0)).cast("bigint").alias("violations"))
+             for count, name in constraints.items()]
+    return counts.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+
+
+def _key_constraints(table: str, df: DataFrame, key: str) -> DataFrame:
+    return _violations(table, key_violations(df, [key]), missing=f"{key} not null", surplus=f"{key} unique")
+
+
+def _line_constraints(fact: DataFrame, customers: DataFrame, products: DataFrame) -> list[DataFrame]:
+    lines = fact.withColumn("_pn", F.upper("product_number"))
+    return [
+        _violations("fact_sales", key_violations(lines, ["order_number", "_pn"]), surplus="order line unique"),
+        _violations("fact_sales", orphans(fact, "customer_key", customers, "c"), c="customer_key references dim_customers"),
+        _violations("fact_sales", orphans(fact, "product_key", products, "c"), c="product_key references dim_products")]
+
+
 def constraint_report(customers: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
     """Violations per declared constraint of the three gold tables."""
-    def rows(table: str, counts: DataFrame, **constraints: str) -> DataFrame:
-        items = [F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                          F.coalesce(F.col(count), F.lit(0)).cast("bigint").alias("violations"))
-                 for count, name in constraints.items()]
-        return counts.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+    parts = [
+        _key_constraints("dim_customers", customers, "customer_key"),
+        _key_constraints("dim_products", products, "product_key"),
+        _key_constraints("fact_sales", fact, "sales_key"),
+        _violations("dim_customers", key_violations(customers, ["customer_id"]), surplus="customer_id unique"),
+        _violations("dim_products", key_violations(products, ["product_number"]), surplus="product_number unique"),
+        *_line_constraints(fact, customers, products)]
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("violations") == 0)
 
-    lines = fact.withColumn("_pn", F.upper("product_number"))
-    parts = [rows(table, key_violations(df, [key]), missing=f"{key} not null", surplus=f"{key} unique")
-             for table, df, key in (("dim_customers", customers, "customer_key"),
-                                    ("dim_products", products, "product_key"), ("fact_sales", fact, "sales_key"))]
-    parts += [
-        rows("dim_customers", key_violations(customers, ["customer_id"]), surplus="customer_id unique"),
-        rows("dim_products", key_violations(products, ["product_number"]), surplus="product_number unique"),
-        rows("fact_sales", key_violations(lines, ["order_number", "_pn"]), surplus="order line unique"),
-        rows("fact_sales", orphans(fact, "customer_key", customers, "c"), c="customer_key references dim_customers"),
-        rows("fact_sales", orphans(fact, "product_key", products, "c"), c="product_key references dim_products")]
+
+def changed_lines_report(changed: DataFrame, stored: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact's part of ``constraint_report`` once ``changed`` lines replace those of the same order line.
+
+    ``stored`` holds its constraints, so only its lines with a changed line's sales key are
+    looked at. The dimensions are those that it refers to.
+    """
+    new = changed.select("sales_key", "order_number", F.upper("product_number").alias("_pn"))
+    lines = new.select(F.col("order_number").alias("_order"), F.col("_pn").alias("_product"))
+    old = (stored.select("sales_key", "order_number", F.upper("product_number").alias("_pn"))
+           .join(new.select("sales_key"), "sales_key", "left_semi"))
+    kept = old.join(lines, old["order_number"].eqNullSafe(lines["_order"]) & old["_pn"].eqNullSafe(lines["_product"]), "left_anti")
+    parts = [_key_constraints("fact_sales", new.unionByName(kept), "sales_key"), *_line_constraints(changed, customers, products)]
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("violations") == 0)
 
 

@@ -562,16 +562,19 @@ def load_sales_delta(layers: Layers, store: TableStore, log: LoadLog) -> DataFra
     """Load newly delivered sales batches into a warehouse that holds the earlier ones.
 
     ``layers`` has the delivered rows as its sales extract. Only the lines they touch are
-    looked up and merged in gold, and only the order years they change are written. The
+    looked up, checked and merged in gold, and only the order years they change are written. The
     silver lines are published last: a load that stopped before can simply be repeated.
     Returns one row per order year with lines before or after.
     """
     silver = store.read("silver", "crm_sales_details")
     state = layers._cut(merge.advance_line_state(silver, layers.timed_sales, sales_line_key()))
     fact = _stored(store, "gold", "fact_sales")
-    lines = star.fact_lines(state, store.read("gold", "dim_customers"), store.read("gold", "dim_products"), layers.run_ts,
-                            layers.calendar_start, layers.calendar_end)
-    merged = layers._cut(merge_fact(fact, lines, layers.run_ts, delta=True))
+    customers, products = store.read("gold", "dim_customers"), store.read("gold", "dim_products")
+    lines = star.fact_lines(state, customers, products, layers.run_ts, layers.calendar_start, layers.calendar_end)
+    with log.watching("fact_sales", "gold"):
+        merged = layers._cut(merge_fact(fact, lines, layers.run_ts, delta=True))
+        quality.enforce_constraints(quality.changed_lines_report(
+            merged, merged.limit(0) if fact is None else fact, customers, products))
     changes = {row["order_year"]: row for row in publish_fact(store, merged, log, delta=True)}
     with log.watching("crm_sales_details", "silver"):
         if not state.isEmpty():

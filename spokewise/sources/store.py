@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructType
 SUCCESS = "_SUCCESS"
 LISTED = "-parts"  # ends the names of versions that list the folders of their parts
 WRITTEN = "_written"  # the partition column that tells the writes of one part apart
+FIND_BLOCK = 8 << 20  # bytes of a row group in tables that are searched for single values
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -87,11 +88,20 @@ class TableStore:
                 .parquet(*folders).select(schema.names))
 
     def replace(self, layer: str, name: str, df: DataFrame,
-                partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version; it becomes current once committed."""
+                partition_by: list[str] | None = None, find_by: str | None = None) -> str:
+        """Write ``df`` as the next version; it becomes current once committed.
+
+        With ``find_by``, rows are sorted by that column and its values get Bloom filters, so
+        a filter on a few of them reads only the row groups that may hold one.
+        """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         path = f"{self.table_path(layer, name)}/v={stamp}"
+        if find_by:
+            df = df.repartitionByRange(find_by).sortWithinPartitions(find_by)
         writer = df.write.mode("errorifexists")
+        if find_by:
+            writer = (writer.option(f"parquet.bloom.filter.enabled#{find_by}", "true")
+                      .option("parquet.block.size", FIND_BLOCK))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

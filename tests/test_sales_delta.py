@@ -77,3 +77,35 @@ def test_a_fact_that_breaks_a_constraint_is_not_published(spark, warehouse_befor
     assert before == {name: store.versions("gold", name) for name in store.tables("gold")}
     failed = store.read_log("meta", "load_log").where("run_id = 'refused' and status = 'FAILED'").collect()
     assert [r.table_name for r in failed] == ["fact_sales"] and "constraints violated" in failed[0].error_message
+
+
+def test_changed_lines_are_checked_like_the_whole_fact(spark):
+    """Made-up lines: the changes repeat a line, take a stored line's key, lack a key and refer to nobody."""
+    kind = "sales_key long, order_number string, product_number string, customer_key long, product_key long"
+    stored = spark.createDataFrame([(1, "A", "x", 1, 1), (2, "A", "y", 1, None), (3, None, "x", 2, 1)], kind)
+    customers = spark.createDataFrame([(1, 10), (2, 20)], "customer_key long, customer_id long")
+    products = spark.createDataFrame([(1, "x")], "product_key long, product_number string")
+    for rows in ([], [(1, "A", "X", 2, 1), (4, "B", "x", None, 1), (3, None, "x", 1, 1)],
+                 [(4, "B", "x", 1, 1), (5, "B", "X", 1, 1), (2, "C", "x", 9, 1), (None, "D", "x", 1, 7)]):
+        changed = spark.createDataFrame(rows, kind)
+        replaced = {(order, product.upper()) for _, order, product, *_ in rows}
+        rest = [tuple(r) for r in stored.collect() if (r.order_number, r.product_number.upper()) not in replaced]
+        whole = quality.constraint_report(customers, products, spark.createDataFrame(rest + rows, kind))
+        found = quality.changed_lines_report(changed, stored, customers, products)
+        assert sorted(found.collect()) == sorted(whole.where("table_name = 'fact_sales'").collect())
+        assert found.where("not passed").isEmpty() == (len(rows) < 4)
+
+
+def test_a_delta_that_breaks_a_constraint_changes_nothing(spark, warehouse_before, monkeypatch):
+    """Every touched line of the made-up merge gets the sales key of another line."""
+    store, later = warehouse_before
+    before = {(layer, name): store.versions(layer, name) for layer in ("silver", "gold") for name in store.tables(layer)}
+
+    def one_key(current, lines, run_ts, delta):
+        rows = current.limit(2).withColumns({"action": F.lit("UPDATE"), "left_year": F.lit(None).cast("int")})
+        return rows.withColumn("sales_key", F.lit(1).cast("long"))
+
+    monkeypatch.setattr(warehouse, "merge_fact", one_key)
+    with pytest.raises(quality.ConstraintViolation, match="sales_key unique"):
+        warehouse.load_sales_delta(later, store, warehouse.LoadLog(store, "refused delta"))
+    assert before == {(layer, name): store.versions(layer, name) for layer, name in before}
