@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import merge, quality, star
@@ -263,16 +263,24 @@ def upsert_lines(current: DataFrame | None, layers: Layers) -> DataFrame:
         "dwh_create_date", F.when(F.col("action") == merge.INSERT, created).otherwise(F.col("dwh_create_date")))
 
 
-def _publish(store: TableStore, layer: str, name: str, df: DataFrame, log: LoadLog) -> tuple:
-    """Write an already materialised table as the next version and log its counts."""
+def write_merge(merged: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """A merge written under the shared folder, and its rows per action, counted while they are written."""
+    counts = Observation()
+    actions = (merge.INSERT, merge.UPDATE, merge.RESTAMPED, merge.UNCHANGED, merge.RETAINED)
+    counted = merged.observe(counts, *[F.count_if(F.col("action") == a).alias(a) for a in actions])
+    return materialise(counted, "merge"), counts.get
+
+
+def _publish(store: TableStore, layer: str, name: str, written: tuple[DataFrame, dict[str, int]], log: LoadLog) -> tuple:
+    """Make a merge from ``write_merge`` the next version of its table and log its counts."""
     started = _now()
+    df, counts = written
     with log.watching(name, layer):
-        counts = {r["action"]: r["count"] for r in df.groupBy("action").count().collect()}
         # A table whose merge changed nothing keeps its current version.
-        rows = (_current_count(store, layer, name) if _unchanged(store, layer, name, counts)
-                else _write_counted(store, layer, name, df.drop("action")))
-    log.record(name, layer, "SUCCESS", counts.get(merge.INSERT, 0), counts.get(merge.UPDATE, 0), started)
-    return (layer, name, rows)
+        if not _unchanged(store, layer, name, counts):
+            store.replace(layer, name, df.drop("action"))
+    log.record(name, layer, "SUCCESS", counts[merge.INSERT], counts[merge.UPDATE], started)
+    return (layer, name, sum(counts.values()))
 
 
 def load_silver(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
@@ -286,11 +294,11 @@ def load_silver(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
                 log.record(name, "silver", "SUCCESS", new, 0, started)
                 written.append(("silver", name, rows))
                 continue
-            merged = layers._cut(upsert_silver(_stored(store, "silver", name), source, SILVER_KEYS[name], layers.run_ts))
+            merged = write_merge(upsert_silver(_stored(store, "silver", name), source, SILVER_KEYS[name], layers.run_ts))
         written.append(_publish(store, "silver", name, merged, log))
     name = "crm_sales_details"
     with log.watching(name, "silver"):
-        lines = layers._cut(upsert_lines(_stored(store, "silver", name), layers))
+        lines = write_merge(upsert_lines(_stored(store, "silver", name), layers))
     written.append(_publish(store, "silver", name, lines, log))
     return written
 
@@ -417,21 +425,21 @@ def load_gold(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
         return store.read("silver", name)
 
     with log.watching("dim_customers", "gold"):
-        customers = layers._cut(upsert_customer_dimension(
+        customers = write_merge(upsert_customer_dimension(
             current("dim_customers"),
             star.customer_members(silver("crm_cust_info"), silver("erp_cust_az12"), silver("erp_loc_a101"),
                                   layers.run_ts), layers.run_ts))
     with log.watching("dim_products", "gold"):
-        products = layers._cut(upsert_product_dimension(
+        products = write_merge(upsert_product_dimension(
             current("dim_products"),
             star.product_members(silver("crm_prd_info"), silver("erp_px_cat_g1v2"), layers.run_ts),
             layers.run_ts))
     with log.watching("fact_sales", "gold"):
-        lines = star.fact_lines(silver("crm_sales_details"), customers, products, layers.run_ts,
+        lines = star.fact_lines(silver("crm_sales_details"), customers[0], products[0], layers.run_ts,
                                 layers.calendar_start, layers.calendar_end)
         fact = layers._cut(merge_fact(current("fact_sales"), lines, layers.run_ts))
         quality.enforce_constraints(quality.constraint_report(
-            customers.drop("action"), products.drop("action"), fact.drop("action")))
+            customers[0].drop("action"), products[0].drop("action"), fact.drop("action")))
     with log.watching("dim_dates", "gold"):
         dates = (_current_count(store, "gold", "dim_dates") if store.exists("gold", "dim_dates")
                  else _write_counted(store, "gold", "dim_dates", layers.dim_dates))
@@ -578,7 +586,7 @@ def load_sales_delta(layers: Layers, store: TableStore, log: LoadLog) -> DataFra
     changes = {row["order_year"]: row for row in publish_fact(store, merged, log, delta=True)}
     with log.watching("crm_sales_details", "silver"):
         if not state.isEmpty():
-            _publish(store, "silver", "crm_sales_details", layers._cut(upsert_lines(silver, layers)), log)
+            _publish(store, "silver", "crm_sales_details", write_merge(upsert_lines(silver, layers)), log)
     log.flush()
     counts = {row["order_year"]: row["count"] for row in
               store.read("gold", "fact_sales").groupBy("order_year").count().collect()}

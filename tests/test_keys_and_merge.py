@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import keys, merge, quality, profile
 from spokewise.operators.stats import exact_percentiles, exact_percentiles_by
+from spokewise.plans import warehouse
 
 
 def test_dense_keys_equal_global_row_number(spark):
@@ -103,3 +104,14 @@ def test_percentiles_of_mostly_equal_values(spark):
     for group, own in (("a", [v for i, v in enumerate(values) if i % 3]), (None, values[::3])):
         assert found[(group,)] == pytest.approx(np.percentile(own, [100 * p for p in levels]))
     assert exact_percentiles(table.limit(0), "v", [0.5]) == [None]
+
+
+def test_a_merge_is_counted_while_it_is_written(spark):
+    kind = "id int, name string"
+    stored = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], kind)
+    source = spark.createDataFrame([(1, "a"), (2, "B"), (4, "d"), (5, "e")], kind)
+    written, counts = warehouse.write_merge(merge.upsert(stored, source, ["id"], ["name"]))
+    assert counts == {"INSERT": 2, "UPDATE": 1, "RESTAMPED": 0, "UNCHANGED": 1, "RETAINED": 1}
+    assert {r.action: r["count"] for r in written.groupBy("action").count().collect()} == {a: n for a, n in counts.items() if n}
+    written, counts = warehouse.write_merge(merge.upsert(stored.limit(0), source.limit(0), ["id"], ["name"]))
+    assert written.isEmpty() and set(counts.values()) == {0}
