@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from spokewise.operators import model as ml
@@ -105,6 +106,19 @@ def test_planted_signal_and_reload(spark, tmp_path):
     assert ml.churn_probability(model, odd).count() == 1
 
 
+def _observe_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+
+
+def test_a_fitted_forest_scores_after_an_observed_query(spark):
+    _observe_a_query(spark)
+    rows = _customers(spark, 100)
+    model = ml.fit_pipeline(rows, ml.random_forest(1, trees=2, depth=2))
+    assert ml.churn_probability(model, rows).where("probability_churn between 0 and 1").count() == 100
+
+
 def test_density_integrates_to_one(spark):
     from spokewise.operators import profile
     df = spark.createDataFrame([(float(i % 17),) for i in range(500)], "v double")
