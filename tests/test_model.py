@@ -119,6 +119,21 @@ def test_a_fitted_forest_scores_after_an_observed_query(spark):
     assert ml.churn_probability(model, rows).where("probability_churn between 0 and 1").count() == 100
 
 
+def test_classifiers_share_the_encoding_of_each_fold(spark, monkeypatch):
+    prepared, encodings = ml.preprocessing_stages, []
+    monkeypatch.setattr(ml, "preprocessing_stages", lambda *args: encodings.append(1) or prepared(*args))
+    _observe_a_query(spark)
+    folds = ml.materialise(ml.stratified_folds(_customers(spark, 200), k=2).coalesce(1), "folds")
+    compared = [ml.Candidate("logistic_regression", True, lambda: ml.logistic_regression(200)),
+                ml.Candidate("gradient_boosting", False, lambda: ml.gradient_boosting(1, 3, 3))]
+    found = ml.cross_validate(folds, compared, 2)
+    assert len(encodings) == 2 and [len(found[c.name]) for c in compared] == [2, 2]
+    for c in compared:
+        model = ml.fit_pipeline(folds.where("fold != 0"), c.build(), c.weighted)
+        alone = ml.fold_metrics(ml.churn_probability(model, folds.where("fold = 0")))
+        assert found[c.name][0] == pytest.approx(alone)
+
+
 def test_density_integrates_to_one(spark):
     from spokewise.operators import profile
     df = spark.createDataFrame([(float(i % 17),) for i in range(500)], "v double")
