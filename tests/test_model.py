@@ -134,6 +134,12 @@ def test_classifiers_share_the_encoding_of_each_fold(spark, monkeypatch):
         assert found[c.name][0] == pytest.approx(alone)
 
 
+def test_a_backtest_scores_after_an_observed_query(spark, small_folder, tmp_path):
+    _observe_a_query(spark)
+    row = model_jobs.churn_backtest(spark, small_folder, (365,), target=str(tmp_path)).first()
+    assert row.train_customers > 0 and 0 <= row.roc_auc <= 1
+
+
 def test_density_integrates_to_one(spark):
     from spokewise.operators import profile
     df = spark.createDataFrame([(float(i % 17),) for i in range(500)], "v double")
