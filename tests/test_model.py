@@ -140,6 +140,12 @@ def test_a_backtest_scores_after_an_observed_query(spark, small_folder, tmp_path
     assert row.train_customers > 0 and 0 <= row.roc_auc <= 1
 
 
+def test_a_comparison_scores_after_an_observed_query(spark, small_folder):
+    _observe_a_query(spark)
+    found = model_jobs.churn_model_comparison(spark, small_folder, 2, ["logistic_regression"]).collect()
+    assert len(found) == 5 and all(0 <= row["mean"] <= 1 for row in found)
+
+
 def test_density_integrates_to_one(spark):
     from spokewise.operators import profile
     df = spark.createDataFrame([(float(i % 17),) for i in range(500)], "v double")
