@@ -74,6 +74,23 @@ def test_line_state_follows_batches(spark):
     assert got == {("SO1", "P"): (2, 300, 2), ("SO2", "Q"): (5, 200, 0), (None, "R"): (7, 100, 0)}
 
 
+def test_line_state_takes_one_shuffle_and_one_sort(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [(f"SO{i % 40}", "pP"[i % 2], i, 100 + i % 3, t) for i in range(200)]
+    df = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string, sls_quantity int, "
+                                     "dwh_batch_id long, dwh_extracted_at timestamp")
+    key = [F.col("sls_ord_num"), F.upper("sls_prd_key")]
+    state, numbered = merge.latest_line_state(df, key), merge.numbered_line_state(df, key, "line")
+    for result in (state, numbered):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+    keyed = keys.dense_from_partitions(numbered, "line", "k")
+    assert sorted(r.k for r in keyed.collect()) == list(range(1, 41))
+    assert not state.exceptAll(keyed.drop("k")).count() and state.count() == 40
+    assert not keyed.exceptAll(keys.dense_from_partitions(numbered, "line", "k")).count()
+    assert keys.dense_from_partitions(numbered.limit(0), "line", "k").isEmpty()
+
+
 def test_duplicate_groups_and_surplus(spark):
     df = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "k int")
     assert quality.duplicate_groups(df, ["k"]).first()[0] == 2
