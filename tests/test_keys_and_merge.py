@@ -91,6 +91,17 @@ def test_line_state_takes_one_shuffle_and_one_sort(spark):
     assert keys.dense_from_partitions(numbered.limit(0), "line", "k").isEmpty()
 
 
+def test_rows_are_dealt_before_they_are_sorted(spark):
+    df = spark.range(300).selectExpr("id % 100 as k", "id as v", "cast(id % 7 as string) as t")
+    first = keys.first_per_key(df, ["k"], ["v"])
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange ")  # the root comes first
+    assert {(r.k, r.v) for r in first.collect()} == {(i, i) for i in range(100)}
+    written = keys.write_dense_keys(df, "n", [F.col("k"), F.col("v")], start=11)
+    lazy = keys.assign_dense_keys(df, "n", ["k", "v"], start=11, by_range=False)
+    assert written.count() == 300 and not written.exceptAll(lazy).count()
+
+
 def test_duplicate_groups_and_surplus(spark):
     df = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "k int")
     assert quality.duplicate_groups(df, ["k"]).first()[0] == 2
