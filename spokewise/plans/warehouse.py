@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spokewise.operators import merge, quality, star
 from spokewise.operators.keys import write_dense_keys
 from spokewise.plans.layers import Layers, delivery_fingerprint, sales_line_key
-from spokewise.session import materialise, run_date, run_timestamp, scratch_path
+from spokewise.session import materialise, partitions_for, run_date, run_timestamp, scratch_path
 from spokewise.sources import catalogue
 from spokewise.sources.extracts import read_csv_lines, read_extract
 from spokewise.sources.schemas import SOURCE_SCHEMAS
@@ -298,7 +298,7 @@ def load_silver(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
             merged = write_merge(upsert_silver(_stored(store, "silver", name), source, SILVER_KEYS[name], layers.run_ts))
         written.append(_publish(store, "silver", name, merged, log))
     name = "crm_sales_details"
-    with log.watching(name, "silver"):
+    with log.watching(name, "silver"), partitions_for(layers.timed_sales):
         lines = write_merge(upsert_lines(_stored(store, "silver", name), layers))
     written.append(_publish(store, "silver", name, lines, log))
     return written
@@ -435,7 +435,7 @@ def load_gold(layers: Layers, store: TableStore, log: LoadLog) -> list[tuple]:
             current("dim_products"),
             star.product_members(silver("crm_prd_info"), silver("erp_px_cat_g1v2"), layers.run_ts),
             layers.run_ts))
-    with log.watching("fact_sales", "gold"):
+    with log.watching("fact_sales", "gold"), partitions_for(silver("crm_sales_details")):
         lines = star.fact_lines(silver("crm_sales_details"), customers[0], products[0], layers.run_ts,
                                 layers.calendar_start, layers.calendar_end)
         fact = layers._cut(merge_fact(current("fact_sales"), lines, layers.run_ts))

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spokewise import session
 from spokewise.operators import keys, merge, quality, profile
 from spokewise.operators.stats import exact_percentiles, exact_percentiles_by
 from spokewise.plans import warehouse
+from spokewise.plans.layers import Layers
+from spokewise.sources.schemas import SOURCE_SCHEMAS
 
 
 def test_dense_keys_equal_global_row_number(spark):
@@ -143,3 +146,19 @@ def test_a_merge_is_counted_while_it_is_written(spark):
     assert {r.action: r["count"] for r in written.groupBy("action").count().collect()} == {a: n for a, n in counts.items() if n}
     written, counts = warehouse.write_merge(merge.upsert(stored.limit(0), source.limit(0), ["id"], ["name"]))
     assert written.isEmpty() and set(counts.values()) == {0}
+
+
+def test_shuffles_get_partitions_for_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PART", 10)
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    lines = [(f"SO{i}", "P1", 1, 20240101, 20240108, 20240113, 5, 1, 5, 20240108, None) for i in range(990)]
+    sales = spark.createDataFrame(lines, SOURCE_SCHEMAS["crm_sales_details"])
+    others = {n: spark.createDataFrame([], s) for n, s in SOURCE_SCHEMAS.items() if n != "crm_sales_details"}
+    fact = Layers(spark, "", extracts={**others, "crm_sales_details": sales}).fact_sales
+    assert {r.sales_key for r in fact.collect()} == set(range(1, 991))
+    assert len(fact.inputFiles()) > 50 and spark.conf.get(name) == before
+    with pytest.raises(ValueError), session.partitions_for(sales):
+        assert spark.conf.get(name) == "99"
+        raise ValueError
+    assert spark.conf.get(name) == before
